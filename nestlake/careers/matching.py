@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from nestlake.careers.lists import batting_rows
 from nestlake.functions.text import folded_name, matches_whole
+from nestlake.operators.joins import salted_join
 from nestlake.operators.latest import latest_per_key
-from nestlake.operators.partitioning import salted_join
 from nestlake.operators.similarity import within_one_edit
 from nestlake.sources import ball_csv, tables
 from nestlake.workspace import stage

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nestlake.functions import scoring
 from nestlake.operators import graphs
-from nestlake.operators.partitioning import salted_join
+from nestlake.operators.joins import salted_join
 from nestlake.sources import grains, tables
 from nestlake.workspace import stage
 

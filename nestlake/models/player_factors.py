@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestlake.models.holdout import FIRST_HELD_OUT_SEASON
+from nestlake.operators.joins import repeated_join
 from nestlake.sources import ball_csv, tables
 from nestlake.workspace import stage
 
@@ -14,6 +15,9 @@ PRIOR_RUNS = 100
 
 MOST_RUNS_PER_BALL = 6.0
 
+# How many iterations run as one plan before their result is stored.
+_ITERATIONS_PER_STAGE = 3
+
 
 @dataclass(frozen=True)
 class Factors:
@@ -34,7 +38,7 @@ def fit_factors(pairs: DataFrame, iterations: int, prior_runs: float = PRIOR_RUN
     """Fit all batting factors against the bowling factors and then the reverse, ``iterations`` times.
 
     A factor is a player's runs over the runs to expect against the opponents met. Only totals per
-    pair are read, never deliveries.
+    pair are read, never deliveries, and those stay in place while the factors come to them.
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
@@ -45,12 +49,16 @@ def fit_factors(pairs: DataFrame, iterations: int, prior_runs: float = PRIOR_RUN
         factor = (F.sum("runs") + prior_runs) / (expected + prior_runs)
         return met.groupBy(player).agg(F.sum("deliveries").alias("deliveries"), factor.alias("factor"))
 
-    bowlers_met = pairs.withColumn("factor", F.lit(1.0))
-    for _ in range(iterations):
-        batting = stage(refit("striker", bowlers_met))
-        bowling = stage(refit("bowler", pairs.join(batting.drop("deliveries"), "striker")))
-        bowlers_met = pairs.join(bowling.drop("deliveries"), "bowler")
-    return Factors(mean, batting, bowling)
+    bowling = None
+    with repeated_join(pairs, ["striker"]) as with_strikers, repeated_join(pairs, ["bowler"]) as with_bowlers:
+        for remaining in reversed(range(iterations)):
+            is_first = bowling is None
+            met = pairs.withColumn("factor", F.lit(1.0)) if is_first else with_bowlers(bowling.drop("deliveries"))
+            batting = refit("striker", met)
+            if remaining % _ITERATIONS_PER_STAGE == 0:
+                batting = stage(batting)
+            bowling = refit("bowler", with_strikers(batting.drop("deliveries")))
+        return Factors(mean, batting, stage(bowling))
 
 
 def rate_players(rows: DataFrame, iterations: int = 10) -> DataFrame:

@@ -8,9 +8,10 @@ flows into one node is combined before the shuffle.
 import itertools
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nestlake.operators.joins import repeated_join
 from nestlake.workspace import scratch_folder, stage, stage_and_measure
 
 
@@ -24,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     remaining = stage(edges.select("src", "dst").distinct())
     for step in itertools.count():
-        least = F.least(*(F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("id")) for end in ("src", "dst")))
+        least = F.least(_by_hash("src", step), _by_hash("dst", step))
         ends = remaining.select(F.explode(F.array("src", "dst")).alias("node"), least.alias("least"))
         merges.append(stage(ends.groupBy("node").agg(F.min("least")["id"].alias("root"))))
         renamed = remaining.join(merges[-1].toDF("src", "a"), "src").join(merges[-1].toDF("dst", "b"), "dst")
@@ -77,13 +78,18 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     ends = edges.select("dst", "weight", zero).union(edges.select("src", zero, "weight")).toDF("node", "into", "out")
     degrees = ends.groupBy("node").agg(F.sum("into").alias("weight_in"), F.sum("out").alias("weight_out"))
     nodes, node_count = stage_and_measure(degrees.withColumn("inflow", F.lit(0.0)), F.count("*"))
+    sums = [F.sum(name).alias(name) for name in ("weight_in", "weight_out", "inflow")]
     score = F.lit(1 / max(node_count, 1))
-    for _ in range(iterations if node_count else 0):
-        senders = nodes.where(F.col("weight_out") > 0)
-        per_weight = senders.select(F.col("node").alias("src"), (score / F.col("weight_out")).alias("per_weight"))
-        flows = edges.join(per_weight, "src").select("dst", zero, zero, F.col("weight") * F.col("per_weight"))
-        together = nodes.withColumn("inflow", F.lit(0.0)).union(flows)
-        summed = together.groupBy("node").agg(*(F.sum(name).alias(name) for name in nodes.columns[1:]))
-        nodes, flowed = stage_and_measure(summed, F.sum("inflow"))
-        score = (1 - damping * flowed) / node_count + damping * F.col("inflow")
+    with repeated_join(edges, ["src"]) as along_edges:
+        for _ in range(iterations if node_count else 0):
+            shares = nodes.select(F.col("node").alias("src"), F.try_divide(score, "weight_out").alias("share"))
+            flows = along_edges(shares).select("dst", zero, zero, F.col("weight") * F.col("share"))
+            summed = nodes.withColumn("inflow", F.lit(0.0)).union(flows).groupBy("node").agg(*sums)
+            nodes, flowed = stage_and_measure(summed, F.sum("inflow"))
+            score = (1 - damping * flowed) / node_count + damping * F.col("inflow")
     return nodes.select("node", "weight_in", "weight_out", score.alias("score"))
+
+
+def _by_hash(node: str, seed: int) -> Column:
+    """The node's ``id`` in a form that sorts in an order which ``seed`` picks at random."""
+    return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("id"))

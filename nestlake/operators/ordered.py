@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nestlake.operators.partitioning import salted_join
+from nestlake.operators.joins import salted_join
 from nestlake.workspace import stage
 
 

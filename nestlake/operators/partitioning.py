@@ -1,29 +1,25 @@
-"""Keeping all cores busy: on small inputs, and on keys that hold much of a large one."""
+"""Keeping all cores busy, and keeping them from doing the same work twice."""
 
-import math
-from collections.abc import Sequence
-from typing import Literal
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestlake.operators.columns import quoted
-
-# Any key outside this many hottest holds under 1% of the rows and is joined the ordinary way.
-HOT_KEYS_TO_SALT = 100
-
 
 def partition_count(scan: DataFrame) -> int:
     return scan.rdd.getNumPartitions()
 
 
-def spread(scan: DataFrame, unique_key: str) -> DataFrame:
-    """Deal the rows of a scan over all cores if it has fewer partitions than there are cores.
+def task_count(spark: SparkSession) -> int:
+    """The full width of a shuffle: the session's number of shuffle partitions, and at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def spread(scan: DataFrame, unique_key: str, unless_per_core: int = 1) -> DataFrame:
+    """Deal the rows of a scan evenly over all cores, unless it has so many partitions per core already.
 
     Worth a shuffle only ahead of heavy work per row. A large scan is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, unique_key) if partition_count(scan) < cores else scan
+    return scan.repartition(cores, unique_key) if partition_count(scan) < cores * unless_per_core else scan
 
 
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
@@ -33,42 +29,3 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     filter on a generator's output below that generator.
     """
     return rows.select("*", F.explode_outer(F.array(costly)).alias(name))
-
-
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: Literal["inner", "left"] = "inner",
-    spread_by: Sequence[str] | None = None,
-    rows_per_task: int = 1_000_000,
-    multiplies: bool = False,
-) -> DataFrame:
-    """An equi-join that splits the keys with more than ``rows_per_task`` left rows over many tasks.
-
-    One pre-aggregated pass over the left keys finds the hottest, so ``left`` should be cheap to
-    compute. Their left rows are dealt into shards by a hash of ``spread_by`` (by default the whole
-    row), which a retried task repeats exactly, and their right rows are copied to every shard. The
-    result is that of the plain join, which is what runs when no key is hot.
-
-    A join that ``multiplies`` its rows keeps its shards apart even where they are few bytes, which
-    Spark would otherwise pack into one task.
-    """
-    key = F.xxhash64(*keys)
-    sizes = left.groupBy(key.alias("key")).count().where(F.col("count") > rows_per_task)
-    hottest = sizes.orderBy(F.desc("count")).limit(HOT_KEYS_TO_SALT).collect()
-    if not hottest:
-        return left.join(right, list(keys), how)
-
-    shards_by_key = F.map_from_arrays(
-        F.lit([hot_key for hot_key, _ in hottest]).cast("array<bigint>"),
-        F.lit([math.ceil(size / rows_per_task) for _, size in hottest]),
-    )
-    shards = F.coalesce(F.try_element_at(shards_by_key, key), F.lit(1))
-    row_hash = F.xxhash64(*map(quoted, spread_by or left.columns))
-    dealt = left.withColumn("_shard", F.pmod(row_hash, shards).cast("int"))
-    copied = right.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    if multiplies:
-        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        dealt, copied = (side.repartition(tasks, *keys, "_shard") for side in (dealt, copied))
-    return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")

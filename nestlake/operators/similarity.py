@@ -5,12 +5,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestlake.operators.partitioning import salted_join
+from nestlake.operators.joins import multiplying_join
 from nestlake.workspace import stage
 
-# A key with more members than this is paired up by several tasks.
-_MEMBERS_PER_TASK = 200
-
 
 def similar_sets(sets: DataFrame, threshold: float, bands: int = 32, hashes_per_band: int = 7) -> DataFrame:
     """Pairs ``id_a`` < ``id_b`` of ``sets`` whose exact Jaccard ``similarity`` reaches ``threshold``.
@@ -29,7 +26,7 @@ def similar_sets(sets: DataFrame, threshold: float, bands: int = 32, hashes_per_
 
     keys = _band_keys(F.col("items"), bands, hashes_per_band)
     banded = stage(distinct.select("digest", F.explode(keys).alias("band")))
-    proposed = _pair_up(side(banded, "a", "digest"), side(banded, "b", "digest"), "band")
+    proposed = multiplying_join(side(banded, "a", "digest"), side(banded, "b", "digest"), ["band"])
     candidates = proposed.where(F.col("digest_a") < F.col("digest_b")).select("digest_a", "digest_b").distinct()
 
     for suffix in "ab":
@@ -38,10 +35,10 @@ def similar_sets(sets: DataFrame, threshold: float, bands: int = 32, hashes_per_
     similarity = common / (F.array_size("items_a") + F.array_size("items_b") - common)
     measured = candidates.select("digest_a", "digest_b", similarity.alias("similarity"))
     equal = distinct.where(F.col("copies") > 1).select("digest", "digest", F.lit(1.0))
-    pairs = measured.where(F.col("similarity") >= threshold).union(equal)
+    pairs = stage(measured.where(F.col("similarity") >= threshold).union(equal))
 
     for suffix in "ab":
-        pairs = _pair_up(side(staged.drop("items"), suffix, "id", "digest"), pairs, f"digest_{suffix}")
+        pairs = multiplying_join(side(staged.drop("items"), suffix, "id", "digest"), pairs, [f"digest_{suffix}"])
     return pairs.where((F.col("digest_a") != F.col("digest_b")) | (F.col("id_a") < F.col("id_b"))).select(
         F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), "similarity"
     )
@@ -66,10 +63,6 @@ def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     return measured.where(F.col("distance") >= 0).distinct()
 
 
-def _pair_up(members: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    return salted_join(members, others, [key], rows_per_task=_MEMBERS_PER_TASK, multiplies=True)
-
-
 def _band_keys(items: Column, bands: int, hashes_per_band: int) -> Column:
     """For each band, one number made from its MinHashes of ``items``, which must be well mixed."""
     generator = np.random.default_rng(0)

@@ -7,7 +7,7 @@ deliveries.
 from pyspark.sql import DataFrame, SparkSession
 
 from nestlake.plans.bronze import flatten_files
-from nestlake.plans.silver import FILE_ORDER, innings_facts, join_sections, match_info
+from nestlake.plans.silver import innings_facts, join_sections, match_info
 from nestlake.sinks.folders import create_folder, require_unused
 from nestlake.sinks.lake import Lake
 from nestlake.sources import landing, match_json
@@ -22,7 +22,7 @@ def load_sections(spark: SparkSession, source: str, target: str, quarantine: str
     parsed = match_json.scan_files(spark, source, quarantine)
     facts = innings_facts(flatten_files(parsed, "innings"))
     info = match_info(flatten_files(parsed, "info"), without=OMITTED_INFO)
-    return create_folder(join_sections(facts, info).sortWithinPartitions(*FILE_ORDER), target)
+    return create_folder(join_sections(facts, info), target)
 
 
 def direct_section_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

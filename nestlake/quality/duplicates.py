@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestlake.functions import arrays, matches
-from nestlake.operators.partitioning import salted_join
+from nestlake.operators.joins import salted_join
 from nestlake.operators.similarity import similar_sets
 from nestlake.sinks.folders import overwrite_folder
 from nestlake.sinks.lake import Lake

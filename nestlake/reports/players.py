@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestlake.functions import arrays, matches, scoring
+from nestlake.operators.joins import salted_join
 from nestlake.operators.ordered import scan_groups
-from nestlake.operators.partitioning import salted_join
 from nestlake.reports.scorecards import BATTING_FIELDS, batter_rows
 from nestlake.sources import ball_csv, grains, tables
 

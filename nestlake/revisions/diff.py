@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from nestlake.functions.paths import file_stem
 from nestlake.operators.flatten import explode_numbered
-from nestlake.operators.partitioning import salted_join
+from nestlake.operators.joins import salted_join
 from nestlake.sources import match_json, tables
 
 COMPARED_FIELDS = ("batter", "bowler", "runs.total")
 
+# A row of this join is a whole file, so a few hundred already make a match hot.
+_FILES_PER_SHARD = 200
+
 
 def diff_deliveries(docs: DataFrame, files: DataFrame) -> DataFrame:
     """One row per readable file and place at which a delivery was added, removed or changed.
@@ -20,7 +23,8 @@ def diff_deliveries(docs: DataFrame, files: DataFrame) -> DataFrame:
     archived = docs.select("match_id", _compared(F.col("innings")).alias("old"))
     keyed = files.withColumn("match_id", file_stem(F.col("file_path")))
     # Parquet hides how large both sides are, so neither may be broadcast on its stored size.
-    known = salted_join(keyed, archived.hint("shuffle_merge"), ["match_id"], spread_by=["file_path"])
+    archived = archived.hint("shuffle_merge")
+    known = salted_join(keyed, archived, ["match_id"], spread_by=["file_path"], rows_per_shard=_FILES_PER_SHARD)
     pairs = match_json.readable(match_json.parse_files(known)).select(
         "file_path", "match_id", F.struct("old", _compared(F.col("innings")).alias("new")).alias("pair")
     )

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from nestlake.operators.columns import quoted
+from nestlake.session import session_settings
 from nestlake.storage import Location
 
 
@@ -51,14 +52,19 @@ def drop_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"DROP DATABASE {quoted(database)} RESTRICT")
 
 
-def overwrite_table(rows: DataFrame, table: Table, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the rows and schema of ``table``, creating what is missing; returns it as read by name."""
+def overwrite_table(rows: DataFrame, table: Table, partition_by: Sequence[str] = (), open_files: int = 32) -> DataFrame:
+    """Replace the rows and schema of ``table``, creating what is missing; returns it as read by name.
+
+    A task writes straight to the files of its partitions, and only has to sort its rows by partition
+    once it has ``open_files`` of them.
+    """
     spark = rows.sparkSession
     create_database(spark, table.database, table.database_folder)
     writer = rows.write.options(overwriteSchema=True, partitionOverwriteMode="static").partitionBy(*partition_by)
     if table.folder:
         writer = writer.option("path", str(Location(spark, table.folder)))
-    writer.saveAsTable(table.identifier, format=table.file_format, mode="overwrite")
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(open_files)}):
+        writer.saveAsTable(table.identifier, format=table.file_format, mode="overwrite")
     return read_table(spark, table)
 
 

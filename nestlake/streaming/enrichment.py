@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from nestlake.functions import matches
-from nestlake.operators.partitioning import salted_join
+from nestlake.operators.joins import salted_join
 from nestlake.sinks.batches import BatchTable
 from nestlake.sinks.lake import Lake
 from nestlake.sources import tables

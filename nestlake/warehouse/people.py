@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestlake.functions import arrays, matches
+from nestlake.operators.joins import salted_join
 from nestlake.operators.ordered import count_preceding
-from nestlake.operators.partitioning import salted_join
 from nestlake.sinks.folders import overwrite_folder
 from nestlake.sinks.lake import Lake
 from nestlake.sources import tables

@@ -1,7 +1,7 @@
 """Working data in the cluster's shared folder, where it outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -61,6 +61,24 @@ def staged_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def staged_in_buckets(rows: DataFrame, keys: Sequence[str], buckets: int) -> Iterator[DataFrame]:
+    """Stage ``rows`` for the length of the block so that joins on ``keys`` need not shuffle them.
+
+    Only the catalog can record buckets, so the table is entered there under an unused name.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "buckets")
+    name = folder.name.replace("-", "_")
+    try:
+        writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+        writer.saveAsTable(name, format="parquet", path=str(folder))
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        folder.remove()
+
+
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
