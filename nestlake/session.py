@@ -1,19 +1,29 @@
 """Spark sessions and their settings."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# The code that Spark generates for a table of fifty columns is longer than the JVM compiles by default.
+_COMPILE_WIDE_ROWS = "-XX:-DontCompileHugeMethods -XX:ReservedCodeCacheSize=512m"
+
+# Batch work in a single JVM needs throughput, not short pauses.
+_LOCAL_HEAP = "-XX:+UseParallelGC -XX:+UseCondCardMark -XX:+UseTransparentHugePages -Xmn1500m"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.executor.defaultJavaOptions": _COMPILE_WIDE_ROWS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Match files are small and Parquet packs them thirtyfold, so the stock cost of 4 MB per file
     # gives too many tasks for the former and too few for the latter.
     "spark.sql.files.openCostInBytes": "256k",
+    # A row may be a whole file or match, of which the stock 4,096 per batch take hundreds of megabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,6 +40,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def local_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session on ``cores`` of this machine, by default all, with shuffles sized to match."""
+    cores = cores or os.cpu_count()
+    sized = {
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": f"{_COMPILE_WIDE_ROWS} {_LOCAL_HEAP}",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.buffer.pageSize": "4m",
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(f"local[{cores}]", sized | dict(settings or {}))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of the block, then restore the earlier values."""
