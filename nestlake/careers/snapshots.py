@@ -27,9 +27,9 @@ class CareerTable:
     number of times. Players who drop off the lists stay.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, period_days: int = 30):
         self._spark = spark
-        self._table = MergeTable(spark, path, StructType.fromDDL(_STORED_COLUMNS), CAREER_KEY, buckets)
+        self._table = MergeTable(spark, path, StructType.fromDDL(_STORED_COLUMNS), CAREER_KEY, "last_seen", period_days)
 
     def merge(self, pages: DataFrame) -> None:
         sightings = batting_rows(pages).select(
@@ -53,12 +53,13 @@ class CareerTable:
 
 
 def career_snapshot_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the fetched batting lists, in two batches, into one current row per player and format."""
+    """Merge the earlier and then the later fetches of the batting lists into one row per player and format."""
     careers = CareerTable(spark, Lake(spark, out_dir).folder("careers"))
     pages = tables.stat_pages(spark, data_dir)
-    (middle,) = pages.agg(F.percentile_approx("page_id", 0.5)).first()
-    careers.merge(pages.where(F.col("page_id") <= F.lit(middle)))
-    careers.merge(pages.where(F.col("page_id") > F.lit(middle)))
+    (middle,) = pages.agg(F.percentile_approx("fetched_at", 0.5).cast("string")).first()
+    is_later = F.col("fetched_at") > F.lit(middle).cast("timestamp_ntz")
+    careers.merge(pages.where(~is_later))
+    careers.merge(pages.where(is_later))
     return careers.read()
 
 

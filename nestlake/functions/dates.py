@@ -1,4 +1,4 @@
-"""Calendar dates out of dirty text."""
+"""Calendar dates out of dirty text, and UTC times whatever the session's time zone."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,3 +19,17 @@ def earliest_date(texts: Column) -> Column:
 def latest_date(texts: Column) -> Column:
     """The latest valid date in a list of texts, null if there is none."""
     return F.array_max(F.transform(texts, iso_date))
+
+
+def as_instant(utc_time: Column) -> Column:
+    """The instant that a zoneless timestamp stands for in UTC."""
+    return F.timestamp_seconds((utc_time - _epoch()).cast("decimal(20, 6)"))
+
+
+def as_utc_time(instant: Column) -> Column:
+    """What a clock in UTC shows at ``instant``, as a zoneless timestamp."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

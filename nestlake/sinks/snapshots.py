@@ -92,37 +92,44 @@ class SnapshotTable:
 
 
 class MergeTable:
-    """A snapshot table in hash buckets, of which a merge reads and rewrites only those it touches.
+    """A snapshot table partitioned by periods of time, of which a merge rewrites only those it touches.
 
-    The number of ``buckets`` is fixed by the first merge; it defaults to the number of cores.
+    Changes nearly always concern recent rows, so a merge writes a period or two however long the
+    table's history is; of the other periods it reads only the ``keys``. A row's period is that of its
+    column ``time``. The first merge fixes the ``period_days``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, bucket_by: Sequence[str], buckets: int | None = None
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], time: str, period_days: int
     ):
-        self._table = SnapshotTable(spark, path, StructType(list(schema)).add("bucket", "integer"), "bucket")
-        self._bucket_by = bucket_by
-        self._buckets = self._table.properties.get("buckets") or buckets or spark.sparkContext.defaultParallelism
+        self._table = SnapshotTable(spark, path, StructType(list(schema)).add("period", "integer"), "period")
+        self._keys = list(keys)
+        self._period_days = self._table.properties.get("period_days", period_days)
+        self._period = F.floor(F.unix_date(F.to_date(time)) / self._period_days).cast("int")
 
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        return self._table.read(buckets).drop("bucket")
+    def read(self, periods: Collection[int] | None = None) -> DataFrame:
+        return self._table.read(periods).drop("period")
 
     def merge(
         self, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch_id: int | None = None
     ) -> DataFrame:
-        """Store ``reduce`` of the stored rows together with ``changes``; returns the touched buckets.
+        """Store ``reduce`` of the stored rows together with ``changes``; returns the touched periods.
 
-        ``changes`` is read twice, and ``reduce`` may only combine rows that agree in the bucket
-        columns. Changes that must not be applied twice come with an increasing ``batch_id``; one
-        that was merged before is skipped.
+        ``changes`` is read more than once. ``reduce`` may only combine rows of the same keys, and
+        must give each result the time of one of them. Changes that must not be applied twice come
+        with an increasing ``batch_id``; one that was merged before is skipped.
         """
-        touched = [bucket for (bucket,) in self._bucketed(changes).select("bucket").distinct().collect()]
+        touched = self._touched_periods(changes)
         progress = {} if batch_id is None else {"batch_id": batch_id}
         is_replay = batch_id is not None and batch_id <= self._table.properties.get("batch_id", -1)
         if touched and not is_replay:
-            merged = reduce(self.read(touched).unionByName(changes))
-            self._table.replace(self._bucketed(merged), touched, buckets=self._buckets, **progress)
+            merged = reduce(self.read(touched).unionByName(changes)).withColumn("period", self._period)
+            self._table.replace(merged, touched, period_days=self._period_days, **progress)
         return self.read(touched)
 
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(*self._bucket_by), F.lit(self._buckets)).cast("int"))
+    def _touched_periods(self, changes: DataFrame) -> list[int]:
+        """The periods of ``changes``, and those that hold a row of one of their keys."""
+        places = self._table.read().select(*self._keys, "period").distinct()
+        holding = places.join(changes.select(self._keys).distinct(), self._keys, "left_semi")
+        periods = holding.select("period").union(changes.select(self._period)).distinct()
+        return [period for (period,) in periods.collect()]

@@ -12,9 +12,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestlake.functions.dates import as_utc_time
 from nestlake.functions.paths import is_hidden
 from nestlake.sources import tables
 from nestlake.storage import Location, ScratchFolder
@@ -132,16 +133,12 @@ def _as_file_rows(scan: DataFrame, source: str) -> DataFrame:
     root = str(_root_and_start(scan.sparkSession, source)[0]).rstrip("/")
     files = scan.where(F.col("length") > 0).select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        _utc_clock_time(F.col("modificationTime")).alias("modified_at"),
+        as_utc_time(F.col("modificationTime")).alias("modified_at"),
         F.col("content").cast("string"),
     )
     return files.where(~is_hidden(F.col("file_path")))
 
 
-def _utc_clock_time(instant: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
-
-
 def _open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's client for a Hadoop URI, and the path within it."""
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))

@@ -1,8 +1,9 @@
 """Alerts on wickets that fall in quick succession."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from nestlake.sinks.batches import BatchTable
@@ -11,7 +12,7 @@ from nestlake.sources import tables
 from nestlake.streaming import feed
 from nestlake.streaming.job import StreamJob
 
-ALERT_WITHIN_SECONDS = 300
+ALERT_WITHIN = timedelta(minutes=5)
 
 _MICROS_PER_SECOND = 1_000_000
 _ALERT_COLUMNS = (
@@ -27,26 +28,30 @@ class WicketAlerts(StreamJob):
     meets those in its own slot and the next, so the state of a busy innings is spread over tasks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, late_limit: str | None = None):
         super().__init__(spark, folder)
+        self._late_limit = late_limit
         self._alerts = BatchTable(spark, f"{folder}/alerts", StructType.fromDDL(_ALERT_COLUMNS))
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        reach = ALERT_WITHIN_SECONDS * _MICROS_PER_SECOND
-        micros = F.timestamp_diff("MICROSECOND", F.lit("0001-01-01").cast("timestamp_ntz"), "bowled_at")
+    def transform(self, stream: DataFrame) -> DataFrame:
         reports = stream.where(feed.is_timed_first_report() & feed.is_wicket())
-        wickets = feed.once_each(reports.select("event_id", "match_id", "innings_no", "player_out", micros.alias("at")))
-        slot = F.call_function("div", F.col("at"), F.lit(reach))
+        narrow = reports.select("event_id", "match_id", "innings_no", "player_out", "bowled_at")
+        wickets = feed.once_each(narrow, "bowled_at", self._late_limit).drop("bowled_at")
+        slot = F.floor(F.unix_seconds("clock") / ALERT_WITHIN.seconds)
 
-        def side(name: str, *slots) -> DataFrame:
+        def side(name: str, *slots: Column) -> DataFrame:
             return wickets.withColumn("slot", F.explode(F.array(*slots))).withColumnsRenamed(
-                {"event_id": f"{name}_event_id", "player_out": f"{name}_out", "at": f"{name}_at"}
+                {"event_id": f"{name}_event_id", "player_out": f"{name}_out", "clock": f"{name}_at"}
             )
 
-        gap = F.col("second_at") - F.col("first_at")
-        pairs = side("first", slot, slot + 1).join(side("second", slot), ["match_id", "innings_no", "slot"])
-        alerts = pairs.where((gap > 0) & (gap <= reach)).withColumn("gap_seconds", F.floor(gap / _MICROS_PER_SECOND))
-        return alerts.writeStream.foreachBatch(self.apply_batch)
+        first_at, second_at = F.col("first_at"), F.col("second_at")
+        gap_micros = F.unix_micros(second_at) - F.unix_micros(first_at)
+        return (
+            side("first", slot, slot + 1)
+            .join(side("second", slot), ["match_id", "innings_no", "slot"])
+            .where((second_at > first_at) & (second_at <= first_at + F.lit(ALERT_WITHIN)))
+            .withColumn("gap_seconds", F.floor(gap_micros / _MICROS_PER_SECOND))
+        )
 
     def apply_batch(self, alerts: DataFrame, batch_id: int) -> None:
         self._alerts.append(alerts, batch_id)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from nestlake.operators.latest import latest_per_key
@@ -54,15 +53,12 @@ class CurrentBalls(StreamJob):
 
     The merge keeps a maximum, so repeats, replays and the order of arrival make no difference. A
     withdrawn ball is deleted for readers but stays as a tombstone, which an older report cannot
-    displace. A batch rewrites only the buckets of the innings that it mentions.
+    displace. A batch rewrites only the days on which its innings were reported.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str, period_days: int = feed.LIVE_PERIOD_DAYS):
         super().__init__(spark, folder)
-        self._balls = MergeTable(spark, f"{folder}/balls", schemas.BALL_FEED, INNINGS_KEY, buckets)
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.apply_batch)
+        self._balls = MergeTable(spark, f"{folder}/balls", schemas.BALL_FEED, INNINGS_KEY, "sent_at", period_days)
 
     def apply_batch(self, messages: DataFrame, batch_id: int) -> None:
         self._balls.merge(messages, current_messages)
@@ -77,14 +73,11 @@ class LiveScores(StreamJob):
     Scores are summed anew from the current balls, so a correction takes back what it replaces.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str, period_days: int = feed.LIVE_PERIOD_DAYS):
         super().__init__(spark, folder)
-        self._balls = MergeTable(spark, f"{folder}/balls", schemas.BALL_FEED, INNINGS_KEY, buckets)
+        self._balls = MergeTable(spark, f"{folder}/balls", schemas.BALL_FEED, INNINGS_KEY, "sent_at", period_days)
         self.published = BatchTable(spark, f"{folder}/scores", StructType.fromDDL(_SCORE_COLUMNS))
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.apply_batch)
-
     def apply_batch(self, messages: DataFrame, batch_id: int) -> None:
         scores = innings_scores(self._balls.merge(messages, current_messages))
         mentioned = messages.select(*INNINGS_KEY).distinct()
@@ -96,11 +89,11 @@ class LiveScores(StreamJob):
 
 def stream_ball_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a table of current deliveries from the live feed, applying corrections and withdrawals."""
-    job = CurrentBalls(spark, Lake(spark, out_dir).folder("live/current_balls"))
+    job = CurrentBalls(spark, Lake(spark, out_dir).folder("live/current_balls"), feed.REPLAY_PERIOD_DAYS)
     return feed.replay(job, tables.ball_feed(spark, data_dir))
 
 
 def stream_live_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the live score of every innings, taking back what corrections replace."""
-    job = LiveScores(spark, Lake(spark, out_dir).folder("live/scores"))
+    job = LiveScores(spark, Lake(spark, out_dir).folder("live/scores"), feed.REPLAY_PERIOD_DAYS)
     return feed.replay(job, tables.ball_feed(spark, data_dir))

@@ -4,7 +4,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from nestlake.functions import matches
@@ -31,8 +30,9 @@ class EnrichedFeed(StreamJob):
     batch is split over tasks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, docs: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, docs: DataFrame, late_limit: str | None = None):
         super().__init__(spark, folder)
+        self._late_limit = late_limit
         self._messages = BatchTable(spark, f"{folder}/messages", StructType.fromDDL(_MESSAGE_COLUMNS))
         self._details = docs.select(
             "match_id",
@@ -42,10 +42,10 @@ class EnrichedFeed(StreamJob):
             matches.event_stage().alias("event_stage"),
         )
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def transform(self, stream: DataFrame) -> DataFrame:
+        narrow = stream.select("event_id", "match_id", "batter", "bowled_at", "sent_at", feed.runs().alias("runs"))
         is_late = F.col("sent_at") > F.col("bowled_at") + F.lit(LATE_AFTER)
-        flagged = stream.select("event_id", "match_id", "batter", "bowled_at", feed.runs().alias("runs"), is_late.alias("is_late"))
-        return feed.once_each(flagged).writeStream.foreachBatch(self.apply_batch)
+        return feed.once_each(narrow, "sent_at", self._late_limit).withColumn("is_late", is_late).drop("sent_at", "clock")
 
     def apply_batch(self, messages: DataFrame, batch_id: int) -> None:
         with staged_briefly(self.spark, messages) as fresh:

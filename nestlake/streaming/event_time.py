@@ -4,9 +4,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from nestlake.functions.dates import as_utc_time
 from nestlake.sinks.batches import BatchTable
 from nestlake.sinks.lake import Lake
 from nestlake.sinks.snapshots import MergeTable
@@ -33,21 +33,22 @@ _SESSION_COLUMNS = (
 class TeamRunWindows(StreamJob):
     """Keeps each team's deliveries, runs and wickets per sliding window, and publishes every change."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str, late_limit: str | None = None):
         super().__init__(spark, folder)
+        self._late_limit = late_limit
         self.published = BatchTable(spark, f"{folder}/windows", StructType.fromDDL(_WINDOW_COLUMNS))
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def transform(self, stream: DataFrame) -> DataFrame:
         reports = stream.where(feed.is_timed_first_report() & F.col("batting_team").isNotNull()).select(
             "event_id", "batting_team", "bowled_at", feed.runs().alias("runs"), feed.is_wicket().alias("is_wicket")
         )
-        windows = (
-            feed.once_each(reports)
-            .groupBy("batting_team", F.window("bowled_at", WINDOW_LENGTH, WINDOW_SLIDE))
-            .agg(F.count("*").alias("deliveries"), F.sum("runs").alias("runs"), F.count_if("is_wicket").alias("wickets"))
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        fresh = feed.once_each(reports, "bowled_at", self._late_limit)
+        windows = fresh.groupBy("batting_team", F.window("clock", WINDOW_LENGTH, WINDOW_SLIDE)).agg(
+            F.count("*").alias("deliveries"), F.sum("runs").alias("runs"), F.count_if("is_wicket").alias("wickets")
         )
-        return windows.writeStream.outputMode("update").foreachBatch(self.apply_batch)
+        return windows.withColumns({f"window_{end}": as_utc_time(F.col("window")[end]) for end in ("start", "end")})
 
     def apply_batch(self, windows: DataFrame, batch_id: int) -> None:
         self.published.append(windows, batch_id)
@@ -65,15 +66,18 @@ class PlaySessions(StreamJob):
     per gap of the clock, however many messages it has.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, late_limit: str | None = None, period_days: int = feed.LIVE_PERIOD_DAYS
+    ):
         super().__init__(spark, folder)
+        self._late_limit = late_limit
         schema = StructType.fromDDL(_SESSION_COLUMNS)
-        self._sessions = MergeTable(spark, f"{folder}/sessions", schema, ["match_id"], buckets)
+        self._sessions = MergeTable(spark, f"{folder}/sessions", schema, ["match_id"], "session_start", period_days)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
+    def transform(self, stream: DataFrame) -> DataFrame:
         reports = stream.where(feed.is_timed_first_report())
         narrow = reports.select("event_id", "match_id", "bowled_at", feed.runs().alias("runs"))
-        return feed.once_each(narrow).writeStream.foreachBatch(self.apply_batch)
+        return feed.once_each(narrow, "bowled_at", self._late_limit)
 
     def apply_batch(self, reports: DataFrame, batch_id: int) -> None:
         stretches = reports.groupBy("match_id", F.window("bowled_at", f"{SESSION_GAP.seconds} seconds")).agg(
@@ -115,5 +119,5 @@ def stream_team_run_windows(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def stream_play_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cut each match's live feed into sessions of unbroken play."""
-    job = PlaySessions(spark, Lake(spark, out_dir).folder("live/play_sessions"))
+    job = PlaySessions(spark, Lake(spark, out_dir).folder("live/play_sessions"), period_days=feed.REPLAY_PERIOD_DAYS)
     return feed.replay(job, tables.ball_feed(spark, data_dir))

@@ -4,11 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestlake.functions import scoring
+from nestlake.functions.dates import as_instant
 from nestlake.sources import schemas
 from nestlake.sources.landing import ANY_FILE_AGE
 from nestlake.streaming.job import StreamJob
 from nestlake.workspace import scratch_folder
 
+# The days per partition of a merged table: small for a live job, which rewrites the latest partition
+# in every batch, and large for a replay, whose few batches each span years.
+LIVE_PERIOD_DAYS = 1
+REPLAY_PERIOD_DAYS = 180
+
 
 def read_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """The messages in the Parquet files that arrive anywhere under ``inbox``."""
@@ -37,9 +43,17 @@ def replay(job: StreamJob, feed: DataFrame, instalments: int = 3) -> DataFrame:
     return job.result()
 
 
-def once_each(messages: DataFrame) -> DataFrame:
-    """Drop the messages that were delivered before. The state is one id per message."""
-    return messages.dropDuplicates(["event_id"])
+def once_each(messages: DataFrame, time: str, late_limit: str | None = None) -> DataFrame:
+    """Drop the messages that were delivered before, and add ``clock``: their ``time`` as an instant.
+
+    By default a message counts however late it comes, at the price of one id of state per message.
+    A feed that promises a ``late_limit``, such as '7 days', lets this and all later steps forget
+    what is older; a message that breaks the promise is then dropped.
+    """
+    timed = messages.withColumn("clock", as_instant(F.col(time)))
+    if late_limit is None:
+        return timed.dropDuplicates(["event_id"])
+    return timed.withWatermark("clock", late_limit).dropDuplicates(["event_id", "clock"])
 
 
 def is_voided() -> Column:

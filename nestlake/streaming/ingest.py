@@ -3,7 +3,6 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from nestlake.sinks.batches import BatchTable
@@ -35,9 +34,6 @@ class MatchIngest(StreamJob):
         self._deliveries = BatchTable(spark, f"{folder}/deliveries", StructType.fromDDL(_DELIVERY_COLUMNS), ["season"])
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", StructType.fromDDL(_QUARANTINE_COLUMNS))
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.apply_batch)
-
     def apply_batch(self, files: DataFrame, batch_id: int) -> None:
         with staged_briefly(self.spark, match_json.parse_files(files)) as parsed:
             self._deliveries.append(build_deliveries(match_json.readable(parsed), "file_path"), batch_id)

@@ -3,23 +3,26 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from nestlake.session import session_settings
 
-# A message counts however late it comes, so no watermark ever clears state. RocksDB keeps that
-# state off the heap and uploads only the changes of each batch.
+# Unless a job is given a limit on lateness, no watermark clears its state. RocksDB keeps that state
+# off the heap and uploads only the changes of each batch, and a join needs only one store per task.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
 class StreamJob(ABC):
     """A job that keeps all it knows under ``folder``, and carries on from there when started again."""
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -27,8 +30,12 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on ``stream``: a batch ``every`` interval, such as '10 seconds', or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with session_settings(self.spark, STATE_SETTINGS):
-            return self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        # Spark would otherwise start one task per file of a batch just to look up its size.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        settings = STATE_SETTINGS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.apply_batch)
+        with session_settings(self.spark, settings):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Work through all that ``stream`` holds now, then stop."""
@@ -38,9 +45,13 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The part of the job's work that keeps state from batch to batch, if there is one."""
+        return stream
+
     @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's work on ``stream``, ending in a sink that a replayed batch leaves unchanged."""
+    def apply_batch(self, rows: DataFrame, batch_id: int, /) -> None:
+        """Store one batch of the transformed stream, in such a way that a replay changes nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
