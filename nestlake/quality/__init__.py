@@ -2,7 +2,8 @@
 
 from nestlake.quality.csv_checks import ball_csv_profile, csv_json_reconcile
 from nestlake.quality.duplicates import approx_near_duplicate_matches, duplicate_matches
-from nestlake.quality.files import file_listing, json_schema_census, match_file_scan
+from nestlake.quality.fields import json_schema_census, json_schema_drift
+from nestlake.quality.files import file_listing, match_file_scan
 from nestlake.quality.sampling import season_match_sample
 from nestlake.quality.validation import match_validation
 
@@ -13,6 +14,7 @@ __all__ = [
     "duplicate_matches",
     "file_listing",
     "json_schema_census",
+    "json_schema_drift",
     "match_file_scan",
     "match_validation",
     "season_match_sample",

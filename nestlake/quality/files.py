@@ -1,10 +1,9 @@
-"""What lies in a landing folder: its files, whether they can be read, and which fields they have."""
+"""What lies in a landing folder: its files, and whether they can be read."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestlake.functions import arrays, paths, scoring
-from nestlake.operators.json_leaves import leaf_values
 from nestlake.sinks.lake import Lake
 from nestlake.sources import landing, match_json, tables
 
@@ -35,33 +34,6 @@ def check_files(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
     )
 
 
-def count_fields(files: DataFrame) -> DataFrame:
-    """One row per flattened column in any file: its type, how common it is and when it first landed.
-
-    The leaves of a file are adjacent, so they are counted in the task that parsed them.
-    """
-
-    def all_of(*data_types: str):
-        return F.bool_and(F.col("data_type").isin(*data_types))
-
-    data_type = (
-        F.when(all_of("bigint"), "bigint")
-        .when(all_of("bigint", "double"), "double")
-        .when(all_of("boolean"), "boolean")
-        .otherwise("string")
-    )
-    return (
-        leaf_values(files, "content", keep=["file_path", "modified_at"])
-        .groupBy("column_name")
-        .agg(
-            data_type.alias("data_type"),
-            F.count("*").alias("leaves"),
-            F.count_distinct("file_path").alias("files"),
-            F.min("modified_at").alias("first_seen"),
-        )
-    )
-
-
 def file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all files under the landing folder with their sizes and match ids."""
     return describe_files(spark, landing.unpacked_match_files(spark, data_dir))
@@ -71,8 +43,3 @@ def match_file_scan(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Read every landed file with the declared schema, and quarantine what cannot be read."""
     source = landing.unpacked_match_files(spark, data_dir)
     return check_files(spark, source, Lake(spark, out_dir).quarantine("match_files"))
-
-
-def json_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the flattened columns of all match files, to see schema drift before a load."""
-    return count_fields(tables.match_files(spark, data_dir))

@@ -46,7 +46,7 @@ def flatten_nested_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_leaf_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten match files of any schema into one row per value, so that nothing multiplies."""
-    return leaf_values(tables.match_files(spark, data_dir), "content", keep=["file_path"]).drop("data_type")
+    return leaf_values(tables.match_files(spark, data_dir), "content", keep=["file_path"])
 
 
 def flatten_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
