@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nestlake.functions.dates import iso_date
 from nestlake.functions.text import small_number, trimmed_or_null
+from nestlake.operators.partitioning import with_column_once
 from nestlake.sinks.folders import overwrite_folder
 from nestlake.sinks.lake import Lake
 from nestlake.sources import ball_csv, schemas
@@ -32,18 +33,16 @@ def load_typed_balls(rows: DataFrame, target: str, quarantine: str) -> TypedLoad
     The other rows replace ``quarantine``, unchanged and with the first ``reason`` that applies. The
     four counts are taken independently, and the load fails unless they add up.
     """
-    typed = _typed_columns()
-    reason = _rejection_reason(typed)
     # Both observations sit in the last stage of their write, where a retried task counts once.
     read, merged = Observation(), Observation()
 
-    judged = rows.observe(read, F.count("*").alias("rows")).withColumn("reason", reason)
-    rejected = overwrite_folder(judged.where(F.col("reason").isNotNull()), quarantine)
+    judged = _judge(rows.observe(read, F.count("*").alias("rows")))
+    rejected = overwrite_folder(judged.where(F.col("reason").isNotNull()).drop("typed"), quarantine)
 
-    accepted = rows.where(reason.isNull()).select(*(value.alias(name) for name, value in typed.items()))
-    distinct = accepted.groupBy(*typed).count().hint("rebalance", "season")
+    accepted = _judge(rows).where(F.col("reason").isNull()).select("typed.*")
+    distinct = accepted.groupBy(accepted.columns).count().hint("rebalance", "season")
     counted = distinct.observe(merged, F.sum(F.col("count") - 1).alias("repeats")).drop("count")
-    table = overwrite_folder(counted, target, partition_by=["season"]).select(*typed)
+    table = overwrite_folder(counted, target, partition_by=["season"]).select(accepted.columns)
 
     load = TypedLoad(table, read.get["rows"], table.count(), merged.get["repeats"] or 0, rejected.count())
     if load.kept + load.repeated + load.rejected != load.input_rows:
@@ -58,6 +57,16 @@ def ball_csv_typed_load(spark: SparkSession, data_dir: str, out_dir: str | None
     return load_typed_balls(rows, lake.folder("typed_balls"), lake.quarantine("ball_rows")).table
 
 
+def _judge(rows: DataFrame) -> DataFrame:
+    """Add ``typed``, the converted row, and the ``reason`` for which it is rejected, null if it is not."""
+    converted = F.struct(*(value.alias(name) for name, value in _typed_columns().items()))
+    reasons = {name: f"missing {name}" for name in _REQUIRED_TEXT}
+    reasons |= {name: f"invalid {name}" for name in ("start_date", *_REQUIRED_NUMBERS, *ball_csv.EXTRA_COLUMNS)}
+    reasons["ball_no"] = "invalid ball"
+    reason = F.coalesce(*(F.when(F.col("typed")[name].isNull(), text) for name, text in reasons.items()))
+    return with_column_once(rows, "typed", converted).withColumn("reason", reason)
+
+
 def _typed_columns() -> dict[str, Column]:
     """The columns of the typed table; a value that cannot be converted is null."""
     typed = {}
@@ -74,11 +83,3 @@ def _typed_columns() -> dict[str, Column]:
         else:
             typed[name] = text
     return typed
-
-
-def _rejection_reason(typed: dict[str, Column]) -> Column:
-    """Why a row is rejected, null if it is not."""
-    needed = {f"missing {name}": typed[name] for name in _REQUIRED_TEXT}
-    needed |= {f"invalid {name}": typed[name] for name in ("start_date", *_REQUIRED_NUMBERS, *ball_csv.EXTRA_COLUMNS)}
-    needed["invalid ball"] = typed["ball_no"]
-    return F.coalesce(*(F.when(value.isNull(), reason) for reason, value in needed.items()))

@@ -44,33 +44,41 @@ def roll_up_extras(rows: DataFrame) -> DataFrame:
 
 
 def tabulate_dismissals(rows: DataFrame) -> DataFrame:
-    """How each team's batters got out per season; both wickets of one ball count."""
+    """How each team's batters got out per season; both wickets of one ball count.
+
+    Only the few rows with a wicket are compared whole to drop repeats. The others just show that
+    their team batted.
+    """
     kinds = [F.col("wicket_type"), F.col("other_wicket_type")]
     named = {
         name: sum(F.count_if(kind.isin(*members)) for kind in kinds) for name, members in DISMISSAL_COLUMNS.items()
     }
     total = sum(F.count_if(kind != scoring.RETIRED_HURT) for kind in kinds)
     counts = {**named, "other": total - sum(named.values()), "total": total}
-    teams = ball_csv.clean_balls(rows).groupBy("batting_team", "season")
+    wickets = ball_csv.clean_balls(rows.where(kinds[0].isNotNull() | kinds[1].isNotNull()))
+    batted = ball_csv.without_headers(rows).select("batting_team", "season")
+    teams = wickets.unionByName(batted, allowMissingColumns=True).groupBy("batting_team", "season")
     return teams.agg(*(count.alias(name) for name, count in counts.items()))
 
 
 def leader_boards(rows: DataFrame, places: int = 10) -> DataFrame:
     """Each season's leading run scorers and wicket takers; tied players share a rank and all stay.
 
-    Both boards come from one pass, and each task keeps only its own leaders before the ranking.
+    Both boards come from one pass over the balls that count for either, and each task keeps only its
+    own leaders before the ranking.
     """
 
     def credit(board: str, player: str, amount: Column) -> Column:
-        return F.struct(F.lit(board).alias("board"), F.col(player).alias("player"), amount.cast("bigint").alias("amount"))
+        return F.struct(F.lit(board).alias("board"), F.col(player).alias("player"), amount.alias("amount"))
 
-    credits = F.array(
-        credit("runs", "striker", F.col("runs_off_bat")),
-        credit("wickets", "bowler", scoring.credits_bowler(F.col("wicket_type"))),
+    takes_wicket = scoring.credits_bowler(F.col("wicket_type"))
+    eventful = rows.dropna(subset="season").where(takes_wicket | (F.col("runs_off_bat") != "0"))
+    credited = F.array(
+        credit("runs", "striker", F.col("runs_off_bat")), credit("wickets", "bowler", takes_wicket.cast("bigint"))
     )
     totals = (
-        ball_csv.clean_balls(rows.dropna(subset="season"))
-        .select("season", F.inline(credits))
+        ball_csv.clean_balls(eventful)
+        .select("season", F.inline(credited))
         .where(F.col("player").isNotNull() & (F.col("amount") > 0))
         .groupBy("season", "board", "player")
         .agg(F.sum("amount").alias("total"))

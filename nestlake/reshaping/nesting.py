@@ -16,17 +16,20 @@ def nest_innings(rows: DataFrame) -> DataFrame:
     rows of one innings: the very document that is asked for.
     """
     over, ball_no = ball_csv.ball_place(F.col("ball"))
-    placed = rows.where(F.col("match_id").isNotNull() & matches_whole(F.col("innings"), "[0-9]{1,9}") & over.isNotNull())
+    is_placed = F.col("match_id").isNotNull() & matches_whole(F.col("innings"), "[0-9]{1,9}") & over.isNotNull()
     delivery = F.struct(
         ball_no.alias("ball_no"),
         F.col("striker").alias("batter"),
         "bowler",
         small_number(F.col("runs_off_bat")).alias("runs"),
     )
+    balls = rows.where(is_placed).distinct()
+    placed = balls.withColumns({"innings_no": F.col("innings").try_cast("int"), "over": over, "delivery": delivery})
+    # Collecting makes nothing smaller, so one shuffle by innings serves both levels.
     overs = (
-        placed.distinct()
-        .groupBy("match_id", F.col("innings").try_cast("int").alias("innings_no"), over.alias("over"))
-        .agg(F.min("batting_team").alias("team"), F.sort_array(F.collect_list(delivery)).alias("deliveries"))
+        placed.repartition("match_id", "innings_no")
+        .groupBy("match_id", "innings_no", "over")
+        .agg(F.min("batting_team").alias("team"), F.sort_array(F.collect_list("delivery")).alias("deliveries"))
     )
     return overs.groupBy("match_id", "innings_no").agg(
         F.min("team").alias("team"), F.sort_array(F.collect_list(F.struct("over", "deliveries"))).alias("overs")
