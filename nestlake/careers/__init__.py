@@ -1,12 +1,13 @@
 """Career lists from fetched HTML pages. Nothing here uses the network."""
 
 from nestlake.careers.links import page_link_grid
-from nestlake.careers.lists import career_batting_clean, html_table_cells
+from nestlake.careers.lists import career_batting_clean, career_bowling_clean, html_table_cells
 from nestlake.careers.matching import player_name_links, runs_by_nationality
 from nestlake.careers.snapshots import career_snapshot_upsert
 
 __all__ = [
     "career_batting_clean",
+    "career_bowling_clean",
     "career_snapshot_upsert",
     "html_table_cells",
     "page_link_grid",

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestlake.functions import text
 from nestlake.operators.html_tables import table_rows
-from nestlake.sinks.folders import append_csv
+from nestlake.sinks.folders import append_csv, overwrite_folder
 from nestlake.sinks.lake import Lake
 from nestlake.sources import tables
 from nestlake.workspace import stage
@@ -18,6 +18,17 @@ LIST_TABLE_NO = 2
 # The columns of a cleaned batting list.
 BATTING_COLUMNS = ("Player", "Nationality", "Span", "Runs", "Mat", "Inns", "NO", "HS", "Ave", "100", "50", "0")
 
+# The whole and the fractional figures of a bowling list, by their headings.
+BOWLING_COUNTS = {
+    "Mat": "matches",
+    "Inns": "innings",
+    "Balls": "balls",
+    "Runs": "runs_conceded",
+    "Wkts": "wickets",
+    "5": "five_wickets",
+}
+BOWLING_RATES = {"Ave": "average", "Econ": "economy"}
+
 _PAGE_COLUMNS = ("page_id", "url", "fetched_at")
 
 
@@ -62,6 +73,29 @@ def batting_rows(pages: DataFrame) -> DataFrame:
     return list_rows(pages, "batting", BATTING_COLUMNS).withColumn("HS", high_score)
 
 
+def bowling_rows(pages: DataFrame) -> DataFrame:
+    """The rows of the bowling lists with their figures as numbers; a best innings of '4/21' becomes two."""
+    best_wickets, best_runs = (F.regexp_extract("BBI", r"\A([0-9]+)/([0-9]+)\z", part) for part in (1, 2))
+    return list_rows(pages, "bowling", ["Player", "Span", "BBI", *BOWLING_COUNTS, *BOWLING_RATES]).select(
+        "page_id",
+        "row_no",
+        format_id().alias("format_id"),
+        "fetched_at",
+        F.trim("Player").alias("player"),
+        F.col("Nationality").alias("nationality"),
+        F.col("Span").alias("span"),
+        *(text.digits(F.col(heading)).alias(name) for heading, name in BOWLING_COUNTS.items()),
+        text.digits(best_wickets).alias("best_wickets"),
+        text.digits(best_runs).alias("best_runs"),
+        *(text.decimal_number(F.col(heading)).alias(name) for heading, name in BOWLING_RATES.items()),
+    )
+
+
+def format_id() -> Column:
+    """The format of play that a page's ``url`` names, null if it names none."""
+    return F.regexp_extract("url", "class=([0-9]+)", 1).try_cast("int")
+
+
 def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every table of every fetched page as cells, so that different lists can be stacked."""
     return page_cells(tables.stat_pages(spark, data_dir))
@@ -72,3 +106,9 @@ def career_batting_clean(spark: SparkSession, data_dir: str, out_dir: str | None
     cleaned = stage(batting_rows(tables.stat_pages(spark, data_dir)).select(*BATTING_COLUMNS))
     append_csv(cleaned, Lake(spark, out_dir).folder("career_batting_csv"))
     return cleaned
+
+
+def career_bowling_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the career bowling lists of all fetches as one typed table."""
+    cleaned = bowling_rows(tables.stat_pages(spark, data_dir))
+    return overwrite_folder(cleaned, Lake(spark, out_dir).folder("career_bowling"))

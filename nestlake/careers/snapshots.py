@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nestlake.careers.lists import batting_rows
+from nestlake.careers.lists import batting_rows, format_id
 from nestlake.functions.text import digits
 from nestlake.operators.latest import latest_per_key
 from nestlake.sinks.lake import Lake
@@ -33,7 +33,7 @@ class CareerTable:
 
     def merge(self, pages: DataFrame) -> None:
         sightings = batting_rows(pages).select(
-            F.regexp_extract("url", "class=([0-9]+)", 1).try_cast("int").alias("format_id"),
+            format_id().alias("format_id"),
             F.trim("Player").alias("player"),
             F.col("Nationality").alias("nationality"),
             F.col("Span").alias("span"),

@@ -14,7 +14,6 @@ from nestlake.sources import grains, tables
 from nestlake.workspace import stage_and_measure
 
 OPENING_OVERS = 5
-WICKETS_PER_INNINGS = 10
 
 # Enough shrinkage to keep a fit well posed on few or collinear examples, too little to bias a large one.
 _RIDGE = 1e-3
@@ -44,7 +43,7 @@ def forecast_chases(docs: DataFrame, model_path: str, first_held_out: int = FIRS
     """
     overs_left = F.greatest(F.col("overs_allowed") - F.col("over_pos") + 1, F.lit(0.5))
     needed = F.log(F.greatest("runs_needed", F.lit(0.5)))
-    in_hand = F.log(F.greatest(WICKETS_PER_INNINGS - F.col("wickets_down"), F.lit(0.5)))
+    in_hand = F.log(F.greatest(scoring.WICKETS_PER_INNINGS - F.col("wickets_down"), F.lit(0.5)))
     length = F.log(F.greatest("overs_allowed", F.lit(1)))
     features = _features(needed - F.log(overs_left), F.log(overs_left), F.col("wickets_down"), in_hand * needed, length)
 

@@ -27,8 +27,8 @@ def flatten(rows: DataFrame, separator: str = "_", explode_lists: bool = True, m
 
     A column is named by its path, and columns keep the depth-first order of the schema. No row is
     lost: a null struct gives nulls, and a null or empty list gives one row of nulls. Lists side by
-    side multiply; ``flat_row_count`` tells by how much, and ``explode_numbered`` follows a single
-    list instead. Maps are kept, dropped or exploded into a key and a value column.
+    side multiply; ``flat_row_count`` tells by how much, and ``split_lists`` gives each its own
+    table instead. Maps are kept, dropped or exploded into a key and a value column.
 
     The plan has one generator per list and no shuffle.
     """
@@ -63,6 +63,24 @@ def explode_numbered(rows: DataFrame, items: Column, position: str, element: str
     return exploded.withColumn(position, F.col(position) + 1)
 
 
+def split_lists(rows: DataFrame, keys: Sequence[str], name: str) -> dict[str, DataFrame]:
+    """Flat tables that together hold every value once: ``name`` for ``rows``, and one for each list or map.
+
+    The table of a list is named by its path and has a row per element. Its keys are those of the
+    table above and the element's position from 1, in a column that ends in '_no'.
+    """
+    flat = flatten(rows, explode_lists=False, maps="explode")
+    lists = [field for field in flat.schema if isinstance(field.dataType, ArrayType)]
+    split = {name: flat.drop(*(field.name for field in lists))}
+    for field in lists:
+        position = f"{field.name}_no"
+        element = f"{field.name}_item" if isinstance(field.dataType.elementType, ArrayType | MapType) else field.name
+        exploded = flat.select(*map(quoted, keys), F.posexplode(quoted(field.name)).alias(position, element))
+        elements = exploded.withColumn(position, F.col(quoted(position)) + 1)
+        split |= split_lists(elements, [*keys, position], field.name)
+    return split
+
+
 def flat_row_count(value: Column, data_type: DataType) -> Column:
     """How many rows ``flatten`` would make of ``value``, found without making them."""
     one = F.lit(1).cast("bigint")

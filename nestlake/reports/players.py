@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nestlake.functions import arrays, matches, scoring
 from nestlake.operators.joins import salted_join
 from nestlake.operators.ordered import scan_groups
-from nestlake.reports.scorecards import BATTING_FIELDS, batter_rows
+from nestlake.reports.scorecards import BATTING_FIELDS, BOWLING_FIELDS, batter_rows, bowling_figures
 from nestlake.sources import ball_csv, grains, tables
 
 FORM_FIELDS = ("batter", "runs.batter")
@@ -52,6 +52,22 @@ def batting_careers(docs: DataFrame) -> DataFrame:
     )
 
 
+def bowling_careers(docs: DataFrame) -> DataFrame:
+    """One row per match type and bowler; the best innings has the most wickets, then the fewest runs."""
+    sums = {name: F.sum(name) for name in ("legal_balls", "maidens", "runs_conceded", "wickets")}
+    careers = bowling_figures(career_innings(docs), "match_type", "season").groupBy("match_type", "bowler")
+    return careers.agg(
+        *career_span(),
+        F.count("*").alias("innings"),
+        *(total.alias(name) for name, total in sums.items()),
+        F.max("wickets").alias("best_wickets"),
+        F.max_by("runs_conceded", F.struct("wickets", -F.col("runs_conceded"))).alias("best_runs"),
+        scoring.rate(sums["runs_conceded"], sums["wickets"]).alias("average"),
+        scoring.rate(sums["runs_conceded"], sums["legal_balls"], per=scoring.BALLS_PER_OVER).alias("economy"),
+        F.count_if(F.col("wickets") >= 5).alias("five_wickets"),
+    )
+
+
 def recent_form(docs: DataFrame) -> DataFrame:
     """Each batter's runs in every dated match, beside figures from earlier matches only.
 
@@ -112,6 +128,11 @@ def career_batting_from_balls(spark: SparkSession, data_dir: str) -> DataFrame:
     return batting_careers(tables.match_docs(spark, data_dir, BATTING_FIELDS))
 
 
+def career_bowling_from_balls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the career bowling list from the deliveries instead of scraping it."""
+    return bowling_careers(tables.match_docs(spark, data_dir, BOWLING_FIELDS))
+
+
 def batter_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each batter's form going into every match, from earlier matches only."""
     return recent_form(tables.match_docs(spark, data_dir, FORM_FIELDS))

@@ -4,6 +4,7 @@ from nestlake.warehouse.deliveries import silver_deliveries, silver_season_read
 from nestlake.warehouse.lineups import match_lineups, player_team_spells
 from nestlake.warehouse.match_table import match_dimension
 from nestlake.warehouse.people import match_officials, people_register
+from nestlake.warehouse.replacements import player_replacements
 from nestlake.warehouse.wickets import wicket_facts
 
 __all__ = [
@@ -11,6 +12,7 @@ __all__ = [
     "match_lineups",
     "match_officials",
     "people_register",
+    "player_replacements",
     "player_team_spells",
     "silver_deliveries",
     "silver_season_read",
