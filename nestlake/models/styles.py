@@ -24,10 +24,11 @@ def scoring_shares(rows: DataFrame) -> DataFrame:
 
 def cluster_styles(rows: DataFrame, styles: int = 4, starts: int = 3) -> DataFrame:
     """Add to the scoring shares a ``cluster`` from k-means, the tightest of several ``starts``."""
-    batters, count = stage_and_measure(scoring_shares(rows), F.count("*"))
-    if count < 2:
+    style = F.array(*SHARES)
+    batters, styles_differ = stage_and_measure(scoring_shares(rows), F.min(style) != F.max(style))
+    if not styles_differ:
         return batters.withColumn("cluster", F.lit(0))
-    points = batters.withColumn("features", array_to_vector(F.array(*SHARES)))
+    points = batters.withColumn("features", array_to_vector(style))
     fits = [KMeans(k=styles, seed=seed, maxIter=50, predictionCol="cluster").fit(points) for seed in range(starts)]
     return min(fits, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 

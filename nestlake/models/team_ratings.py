@@ -53,12 +53,11 @@ def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fixtures(docs: DataFrame) -> DataFrame:
     """Per season, team and opponent: the ``matches`` with a result, and the team's ``score`` from them."""
-    winner = F.col("info.outcome.winner")
     score = (
-        F.when(winner == F.col("team"), 1.0)
-        .when(winner == F.col("opponent"), 0.0)
-        .when(F.col("info.outcome.result").isin("tie", "draw"), 0.5)
+        F.when(F.col("winner") == F.col("team"), 1.0)
+        .when(F.col("winner") == F.col("opponent"), 0.0)
+        .when(F.col("result").isin("tie", "draw"), 0.5)
     )
-    sides = grains.side_rows(docs.withColumn("season", matches.season()))
-    results = sides.select("season", "team", "opponent", score.alias("score")).dropna()
-    return results.groupBy("season", "team", "opponent").agg(F.count("*").alias("matches"), F.sum("score").alias("score"))
+    sides = grains.side_rows(docs, matches.season().alias("season"), "info.outcome.winner", "info.outcome.result")
+    pairings = sides.where(F.col("season").isNotNull() & score.isNotNull()).groupBy("season", "team", "opponent")
+    return pairings.agg(F.count("*").alias("matches"), F.sum(score).alias("score"))

@@ -15,15 +15,18 @@ POINTS_FOR_UNDECIDED = 1
 
 def points_tables(docs: DataFrame) -> DataFrame:
     """The table of every competition and season, ranked by points and then wins; ties share a rank."""
-    league = docs.where(matches.event_stage() == matches.LEAGUE_STAGE).withColumns(
-        {"event_name": F.col("info.event.name"), "season": matches.season()}
+    sides = grains.side_rows(
+        docs.where(matches.event_stage() == matches.LEAGUE_STAGE),
+        F.col("info.event.name").alias("event_name"),
+        matches.season().alias("season"),
+        "info.outcome.winner",
     )
-    winner = F.col("info.outcome.winner")
+    winner = F.col("winner")
     played, won, lost = F.count("*"), F.count_if(winner == F.col("team")), F.count_if(winner == F.col("opponent"))
     undecided = played - won - lost
     points = POINTS_FOR_WIN * won + POINTS_FOR_UNDECIDED * undecided
     records = (
-        grains.side_rows(league.dropna(subset=["event_name", "season"]))
+        sides.dropna(subset=["event_name", "season"])
         .groupBy("event_name", "season", "team")
         .agg(
             played.alias("played"),
@@ -40,18 +43,16 @@ def points_tables(docs: DataFrame) -> DataFrame:
 
 def pair_records(docs: DataFrame) -> DataFrame:
     """The wins of each side for every pair of teams, and their latest meeting."""
-    winner = F.col("info.outcome.winner")
-    wins_a, wins_b = (F.count_if(winner == F.col(team)) for team in matches.TEAM_COLUMNS)
-    latest = F.max(F.struct(matches.match_date().alias("date"), "match_id", winner.alias("winner")))
-    pairs = grains.two_team_matches(docs).groupBy(*matches.TEAM_COLUMNS)
-    records = pairs.agg(
+    meetings = grains.two_team_matches(docs, matches.match_date().alias("date"), "match_id", "info.outcome.winner")
+    wins_a, wins_b = (F.count_if(F.col("winner") == F.col(team)) for team in matches.TEAM_COLUMNS)
+    latest = F.max(F.struct("date", "match_id", "winner"))
+    return meetings.groupBy(*matches.TEAM_COLUMNS).agg(
         F.count("*").alias("matches"),
         wins_a.alias("wins_a"),
         wins_b.alias("wins_b"),
         (F.count("*") - wins_a - wins_b).alias("undecided"),
-        latest.alias("last"),
+        *(latest[part].alias(f"last_{part}") for part in ("match_id", "date", "winner")),
     )
-    return records.withColumns({f"last_{part}": F.col("last")[part] for part in ("match_id", "date", "winner")}).drop("last")
 
 
 def toss_results(docs: DataFrame) -> DataFrame:

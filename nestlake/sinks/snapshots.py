@@ -64,7 +64,7 @@ class SnapshotTable:
         write = self._root / f"data/write=v{version}-{uuid.uuid4().hex}"
         balanced = rows.select(*self._schema.names).hint("rebalance", self._partition_by)
         balanced.write.partitionBy(self._partition_by).parquet(str(write))
-        current = {name: write.name for name in write.child_names() if name.startswith(f"{self._partition_by}=")}
+        current = dict.fromkeys(self._partitions_in(write), write.name)
         if partitions is not None:
             replaced = set(map(self._partition_name, partitions))
             if strays := current.keys() - replaced:
@@ -74,10 +74,17 @@ class SnapshotTable:
         self._snapshot_file(version).publish_text(json.dumps(snapshot))
 
     def superseded_folders(self) -> list[str]:
-        """The data folders that the current snapshot does not use, for a retention job to clear."""
-        data = self._root / "data"
-        in_use = set(self._snapshot()["partitions"].values())
-        return [f"{data}/{name}" for name in data.child_names() if name not in in_use]
+        """The partition folders that the current snapshot does not use, for a retention job to clear."""
+        data, current = self._root / "data", self._snapshot()["partitions"]
+        return [
+            f"{data}/{write}/{name}"
+            for write in data.child_names()
+            for name in self._partitions_in(data / write)
+            if current.get(name) != write
+        ]
+
+    def _partitions_in(self, write: Location) -> list[str]:
+        return [name for name in write.child_names() if name.startswith(f"{self._partition_by}=")]
 
     def _snapshot(self) -> dict:
         if version := self.version:

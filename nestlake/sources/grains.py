@@ -67,15 +67,15 @@ def lineup_rows(docs: DataFrame, *match_columns: Column | str) -> DataFrame:
     return named.drop("_lineups", "_lineup")
 
 
-def two_team_matches(docs: DataFrame) -> DataFrame:
-    """The documents that name exactly two teams, with those in ``Team_A`` and ``Team_B``."""
-    return docs.where(F.array_size(matches.teams()) == 2).select("*", *matches.team_columns())
+def two_team_matches(docs: DataFrame, *match_columns: Column | str) -> DataFrame:
+    """The ``match_columns`` of the matches that name exactly two teams, with those in ``Team_A`` and ``Team_B``."""
+    return docs.where(F.array_size(matches.teams()) == 2).select(*match_columns, *matches.team_columns())
 
 
-def side_rows(docs: DataFrame) -> DataFrame:
+def side_rows(docs: DataFrame, *match_columns: Column | str) -> DataFrame:
     """Each two-team match twice: once from the side of each ``team``, with its ``opponent``."""
     sides = F.array(
         F.struct(F.col("Team_A").alias("team"), F.col("Team_B").alias("opponent")),
         F.struct(F.col("Team_B").alias("team"), F.col("Team_A").alias("opponent")),
     )
-    return two_team_matches(docs).select("*", F.inline(sides)).drop(*matches.TEAM_COLUMNS)
+    return two_team_matches(docs, *match_columns).select("*", F.inline(sides)).drop(*matches.TEAM_COLUMNS)

@@ -116,17 +116,22 @@ def unpacked_match_files(spark: SparkSession, data_dir: str) -> str:
     return root
 
 
-def _root_and_start(spark: SparkSession, source: str) -> tuple[Location, str]:
-    """The folder that paths are relative to, and the path of ``source`` in it."""
+def _existing(spark: SparkSession, source: str) -> Location:
     location = Location(spark, source)
     if not location.exists():
         raise FileNotFoundError(source)
+    return location
+
+
+def _root_and_start(spark: SparkSession, source: str) -> tuple[Location, str]:
+    """The folder that paths are relative to, and the path of ``source`` in it."""
+    location = _existing(spark, source)
     return (location.parent, location.name) if location.is_file() else (location, "")
 
 
 def _literal_path(spark: SparkSession, source: str) -> str:
     """``source`` with the characters escaped that a reader would take for wildcards."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(Location(spark, source)))
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(_existing(spark, source)))
 
 
 def _as_file_rows(scan: DataFrame, source: str) -> DataFrame:

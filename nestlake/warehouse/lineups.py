@@ -30,10 +30,9 @@ def build_spells(docs: DataFrame) -> DataFrame:
     def places(lineup: Column) -> Column:
         return F.transform(lineup["names"], lambda name: F.struct(name.alias("player"), lineup["team"].alias("team")))
 
-    appearances = docs.where(F.col("info.team_type") == "club").select(
-        "match_id",
-        matches.match_date().alias("date"),
-        F.inline(F.array_distinct(arrays.concatenated(F.transform("info.players", places)))),
+    club_matches = docs.where(F.col("info.team_type") == "club")
+    appearances = club_matches.select("match_id", matches.match_date().alias("date"), "info.players").select(
+        "match_id", "date", F.inline(F.array_distinct(arrays.concatenated(F.transform("players", places))))
     )
     numbered = scan_groups(appearances.dropna(), ["player"], ["date", "match_id", "team"], runs_of="team")
     spells = numbered.groupBy("player", F.col("run_no").cast("int").alias("spell_no"), "team").agg(
