@@ -17,7 +17,8 @@ def nationalities(listed: DataFrame) -> DataFrame:
 
     Of a player who changed sides, as in 'XY/ZW', the last code counts.
     """
-    coded = listed.select(folded_name(F.col("Player")).alias("name"), F.substring_index("Nationality", "/", -1).alias("code"))
+    code = F.substring_index("Nationality", "/", -1)
+    coded = listed.select(folded_name(F.col("Player")).alias("name"), code.alias("code"))
     nationality = F.when(F.min("code") == F.max("code"), F.min("code")).otherwise("ambiguous")
     return coded.where(matches_whole(F.col("code"), "[A-Z]+")).groupBy("name").agg(nationality.alias("nationality"))
 

@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -41,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
     commands = parser.add_subparsers(required=True)
 
-    def add_command(name: str, command) -> argparse.ArgumentParser:
+    def add_command(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
         return added
@@ -53,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the folder with the raw tables")
     run.add_argument("--out-dir", help="where the job keeps its tables; without this they last only for the run")
     run.add_argument("--save", metavar="FOLDER", help="store the result in this unused folder, as Parquet")
+    run.add_argument("--explain", action="store_true", help="also print the plan of the result")
 
     load = add_command("load", _load)
     load.add_argument("source", help="one match file or a tree of folders")
@@ -84,6 +85,8 @@ def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     given = _given(job, out_dir=options.out_dir)
     result = job(_session(options), options.data_dir, **given)
+    if options.explain:
+        result.explain("formatted")
     (create_folder(result, options.save) if options.save else result).show()
 
 
@@ -115,7 +118,7 @@ def _follow(options: argparse.Namespace) -> None:
     job.start(feed.read_feed(spark, options.source, options.files_per_batch), options.every).awaitTermination()
 
 
-def _given(job, **values: object) -> dict[str, object]:
+def _given(job: Callable, **values: object) -> dict[str, object]:
     """Those of the ``values`` that were set; setting one that ``job`` has no use for is an error."""
     given = {name: value for name, value in values.items() if value is not None}
     if unused := given.keys() - inspect.signature(job).parameters.keys():

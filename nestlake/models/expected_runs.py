@@ -40,12 +40,14 @@ def expected_runs_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _solve_backwards(moves: pd.DataFrame) -> pd.DataFrame:
+    """The states of one limit, from the last over to the first."""
     solved = []
     worth_of_next = pd.Series(dtype=float)
     for _, level in reversed(list(moves.groupby("overs_done"))):
         onward = level["wickets_next"].map(worth_of_next).fillna(0.0)
-        totals = level.assign(worth=level["runs"] + level["observations"] * onward)
-        states = totals.groupby(["overs_limit", "overs_done", "wickets_down"], as_index=False)[["observations", "worth"]].sum()
+        valued = level.assign(worth=level["runs"] + level["observations"] * onward)
+        by_state = valued.groupby(["overs_limit", "overs_done", "wickets_down"], as_index=False)
+        states = by_state[["observations", "worth"]].sum()
         states["expected_runs"] = states.pop("worth") / states["observations"]
         worth_of_next = states.set_index("wickets_down")["expected_runs"]
         solved.append(states)

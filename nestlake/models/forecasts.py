@@ -52,7 +52,8 @@ def forecast_chases(docs: DataFrame, model_path: str, first_held_out: int = FIRS
     examples = states.withColumns({"features": features, "label": F.col("won").cast("double")})
     scored = examples.where(~is_training).withColumn("win_probability", F.lit(0.5))
     if len(outcomes) == 2:
-        LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(examples.where(is_training)).write().overwrite().save(model_path)
+        model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(examples.where(is_training))
+        model.write().overwrite().save(model_path)
         predicted = LogisticRegressionModel.load(model_path).transform(scored)
         scored = predicted.withColumn("win_probability", vector_to_array("probability")[1])
     return scored.select("match_id", "over_pos", "runs_needed", "wickets_down", "won", "win_probability")
@@ -87,7 +88,8 @@ def forecast_totals(docs: DataFrame, model_path: str, first_held_out: int = FIRS
     examples = states.withColumns({"features": features, "label": (F.col("final_runs") - runs).cast("double")})
     held_out = examples.where(~is_training)
     if training_size > 1:
-        LinearRegression(regParam=_RIDGE).fit(examples.where(is_training)).write().overwrite().save(model_path)
+        model = LinearRegression(regParam=_RIDGE).fit(examples.where(is_training))
+        model.write().overwrite().save(model_path)
         scored = LinearRegressionModel.load(model_path).transform(held_out)
     else:
         scored = held_out.withColumn("prediction", runs / OPENING_OVERS * overs_left)

@@ -13,13 +13,19 @@ from nestlake.operators.row_expansion import expand_text
 # The rest of a tag after its name; a quoted attribute value may hold '>'.
 _TAG_END = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+>"""
 
+_TABLE_TAG_NAME = r"/?t(?:able|r|d|h)[\s/>]"
+
 # Comments, scripts, styles, declarations, and every tag that gives a table no structure.
 _OTHER_MARKUP = re.compile(
-    r"<(?!/?t(?:able|r|d|h)[\s/>])"
+    rf"<(?!{_TABLE_TAG_NAME})"
     rf"(?:!--.*?(?:-->|\Z)|(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)|[!?][^>]*>|/?[a-z]{_TAG_END})",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
-_TABLE_TAG = re.compile(rf"<(/?t(?:able|r|d|h))(?=[\s/>]){_TAG_END}", re.IGNORECASE | re.ASCII)
+
+# A table tag, with the text up to the next one. The end tag of a cell only ends such a text.
+_TAG_AND_TEXT = re.compile(
+    rf"<(t[dh]|/?t(?:able|r))(?=[\s/>]){_TAG_END}((?:[^<]+|<(?!{_TABLE_TAG_NAME}))*+)", re.IGNORECASE | re.ASCII
+)
 
 _ROW_SCHEMA = pa.schema(
     {
@@ -70,8 +76,8 @@ class _Table:
 def _rows_of_page(page: str) -> list[tuple]:
     tables: list[_Table] = []
     open_tables: list[_Table] = []
-    pieces = _TABLE_TAG.split(_OTHER_MARKUP.sub("", page))
-    for tag, text_after in zip(map(str.lower, pieces[1::2]), pieces[2::2]):
+    for name, text_after in _TAG_AND_TEXT.findall(_OTHER_MARKUP.sub("", page)):
+        tag = name.lower()
         if tag == "table":
             tables.append(_Table())
             open_tables.append(tables[-1])

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestlake.operators.joins import salted_join
+from nestlake.operators.partitioning import task_count
 from nestlake.workspace import stage
 
 
@@ -72,7 +73,9 @@ def _walk_slices(
     """The running figures of each group within each slice, as if the group began there."""
     within = Window.partitionBy("_slice", *keys).orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    numbered = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    # The window's own shuffle would go by hash, and so pile several slices on one task.
+    sliced = numbered.repartitionById(task_count(rows.sparkSession), "_slice")
     figures = {"position": F.row_number().over(within), "_ends_slice": F.lead(F.lit(False), 1, True).over(within)}
     figures |= {name: F.coalesce(F.sum(source).over(so_far), F.lit(0)) for name, source in sums.items()}
     figures |= {name: F.max(source).over(so_far) for name, source in maxima.items()}

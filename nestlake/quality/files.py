@@ -25,13 +25,15 @@ def check_files(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
     innings = F.col("document.innings")
     counts = {"innings_count": innings, "delivery_count": scoring.deliveries_of_match(innings)}
     is_ok = F.col("status") == "ok"
-    return match_json.scan_files(spark, source, quarantine).select(
+    measured = match_json.parse_files(landing.read_files(spark, source)).select(
         "file_path",
         "match_id",
         "status",
+        "content",
         "document.meta.revision",
         *(F.when(is_ok, arrays.length(items)).cast("bigint").alias(name) for name, items in counts.items()),
     )
+    return match_json.set_aside_unreadable(measured, quarantine).drop("content")
 
 
 def file_listing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,22 +20,25 @@ def audit_results(docs: DataFrame) -> DataFrame:
     'other_margin'.
     """
     regular = F.filter("innings", lambda one: ~one["super_over"].eqNullSafe(True))
-    limited = docs.where(F.col("info.overs").isNotNull() & matches.was_played_out())
-    paired = with_column_once(limited, "pair", regular).where(F.array_size("pair") == 2)
+    stated = docs.where(F.col("info.overs").isNotNull() & matches.was_played_out()).select(
+        "match_id",
+        F.col("info.outcome.winner").alias("stated_winner"),
+        F.col("info.outcome.by.runs").alias("stated_by_runs"),
+        F.col("info.outcome.by.wickets").alias("stated_by_wickets"),
+        "innings",
+    )
+    paired = with_column_once(stated, "pair", regular).where(F.array_size("pair") == 2)
     first, second = F.get("pair", 0), F.get("pair", 1)
     opening, chase = (scoring.deliveries_of_overs(innings["overs"]) for innings in (first, second))
 
     level_score = F.coalesce(second["target"]["runs"] - 1, scoring.runs_in(opening))
     behind = level_score - scoring.runs_in(chase)
     results = paired.select(
-        "match_id",
-        F.col("info.outcome.winner").alias("stated_winner"),
-        F.col("info.outcome.by.runs").alias("stated_by_runs"),
-        F.col("info.outcome.by.wickets").alias("stated_by_wickets"),
+        "*",
         F.when(behind > 0, first["team"]).when(behind < 0, second["team"]).alias("winner"),
         F.when(behind > 0, behind).alias("by_runs"),
         F.when(behind < 0, scoring.WICKETS_PER_INNINGS - scoring.wickets_in(chase)).alias("by_wickets"),
-    )
+    ).drop("innings", "pair")
     same = {name: F.col(name).eqNullSafe(F.col(f"stated_{name}")) for name in ("winner", "by_runs", "by_wickets")}
     verdict = F.when(~same["winner"], "other_winner").when(same["by_runs"] & same["by_wickets"], "agrees")
     return results.withColumn("verdict", verdict.otherwise("other_margin"))

@@ -107,7 +107,8 @@ def score_powerplays(docs: DataFrame) -> DataFrame:
             return F.slice(over["deliveries"], start, F.greatest(stop - start + 1, F.lit(0)))
 
         overs = F.filter("overs", lambda over: over["over"].between(first_over, last_over))
-        return F.struct(powerplay["type"].alias("type"), arrays.concatenated(F.transform(overs, part_inside)).alias("inside"))
+        inside = arrays.concatenated(F.transform(overs, part_inside))
+        return F.struct(powerplay["type"].alias("type"), inside.alias("inside"))
 
     ranges = F.transform("powerplays", with_deliveries)
     inside = F.col("powerplay.inside")

@@ -1,5 +1,7 @@
 """The stored archive, which holds each match once, as a whole document in its newest edition."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,16 +29,20 @@ class MatchArchive:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._schema = StructType([*schemas.MATCH_DOCS, *StructType.fromDDL(_BOOKKEEPING)])
-        self._table = SnapshotTable(spark, path, self._schema, "season")
+        self._spark = spark
+        self._path = path
+        self._table = self._open()
 
     @property
     def version(self) -> int:
         return self._table.version
 
-    def read(self) -> DataFrame:
-        """The documents, each with its file, its ``last_action`` and the version it was ``changed_in``."""
-        return self._table.read()
+    def read(self, delivery_fields: Sequence[str] | None = None) -> DataFrame:
+        """The documents, each with its file, its ``last_action`` and the version it was ``changed_in``.
+
+        If some ``delivery_fields`` are named, the others are not read.
+        """
+        return self._open(delivery_fields).read()
 
     def replace_all(self, docs: DataFrame) -> None:
         """Make ``docs``, which come from no file, the whole archive."""
@@ -57,10 +63,14 @@ class MatchArchive:
         seasons = [season for (season,) in winners.select(F.explode("seasons")).distinct().collect()]
         if seasons:
             staying = self._table.read(seasons).join(winners, "match_id", "left_anti")
-            arriving = landed.join(winners.select("file_path", "last_action"), "file_path")
-            self._table.replace(staying.unionByName(arriving.withColumn("changed_in", F.lit(self.version + 1))), seasons)
+            changes = winners.select("file_path", "last_action", F.lit(self.version + 1).alias("changed_in"))
+            self._table.replace(staying.unionByName(landed.join(changes, "file_path")), seasons)
         return seasons
 
+    def _open(self, delivery_fields: Sequence[str] | None = None) -> SnapshotTable:
+        schema = StructType([*schemas.archive_schema(delivery_fields), *StructType.fromDDL(_BOOKKEEPING)])
+        return SnapshotTable(self._spark, self._path, schema, "season")
+
     def _winners(self, landed: DataFrame, precedence: tuple[str, ...]) -> DataFrame:
         """The best landed file of each match that is new or outranks the stored one."""
         best = latest_per_key(landed.select("match_id", "season", *EDITION_ORDER), ["match_id"], EDITION_ORDER)
@@ -85,7 +95,7 @@ def match_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         archive.replace_all(tables.match_docs(spark, data_dir))
     is_changed = F.col("changed_in") > archive.version
     archive.merge(tables.match_files(spark, data_dir))
-    return archive.read().select(
+    return archive.read(["runs.total"]).select(
         "match_id",
         F.when(is_changed, F.col("last_action")).otherwise("kept").alias("action"),
         F.when(is_changed, F.col("file_path")).alias("file_path"),
@@ -105,7 +115,7 @@ def season_refresh(
     is_late = F.col("modified_at") >= F.lit(late_from).cast("timestamp_ntz")
     archive.merge(files.where(~is_late), newer_file_wins=True)
     rewritten = F.lit(archive.merge(files.where(is_late), newer_file_wins=True)).cast("array<int>")
-    seasons = archive.read().groupBy("season")
+    seasons = archive.read(["runs.total"]).groupBy("season")
     return seasons.agg(
         F.count("*").alias("matches"),
         F.sum(matches.delivery_count()).alias("deliveries"),

@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -68,3 +68,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block Spark lists files with a few tasks per core, not with one task per path."""
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from nestlake.functions.dates import as_utc_time
 from nestlake.functions.paths import is_hidden
+from nestlake.session import few_listing_tasks
 from nestlake.sources import tables
 from nestlake.storage import Location, ScratchFolder
 from nestlake.workspace import scratch_folder
@@ -47,7 +48,8 @@ def list_files(spark: SparkSession, source: str) -> DataFrame:
 
 def read_files(spark: SparkSession, source: str) -> DataFrame:
     """Every file under ``source`` with its whole text, which is null for an empty file."""
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_literal_path(spark, source))
+    with few_listing_tasks(spark):
+        scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_literal_path(spark, source))
     return _as_file_rows(scan, source).unionByName(overlooked_files(spark, source))
 
 
@@ -55,7 +57,8 @@ def stream_files(spark: SparkSession, source: str, files_per_batch: int) -> Data
     """The files under ``source`` as they land, however old they are, less the overlooked ones."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_COLUMNS)
     reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return _as_file_rows(reader.load(_literal_path(spark, source)), source)
+    with few_listing_tasks(spark):
+        return _as_file_rows(reader.load(_literal_path(spark, source)), source)
 
 
 def overlooked_files(spark: SparkSession, source: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The declared schemas of all inputs. Declaring them saves a pass over the data for inference."""
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -15,6 +17,7 @@ from pyspark.sql.types import (
 )
 
 from nestlake.functions.scoring import EXTRA_KINDS
+from nestlake.operators.nested_types import only_fields
 
 _TEXT = StringType()
 _TEXTS = ArrayType(_TEXT)
@@ -155,3 +158,16 @@ BALL_FEED = _struct(
 )
 
 STAT_PAGES = _struct(page_id=_LONG, url=_TEXT, fetched_at=_TIME, html=_TEXT)
+
+
+def archive_schema(delivery_fields: Sequence[str] | None = None) -> StructType:
+    """``MATCH_DOCS`` with only the named fields of each delivery, such as 'runs.total'; by default all.
+
+    Deliveries are nearly all of the archive's bytes, and Spark cannot prune fields three lists deep.
+    A reader that is given this schema never touches the others.
+    """
+    if not delivery_fields:
+        return MATCH_DOCS
+    beside_overs = [f"innings.{name}" for name in MATCH_DOCS["innings"].dataType.elementType.names if name != "overs"]
+    wanted = [f"innings.overs.deliveries.{field}" for field in delivery_fields]
+    return only_fields(MATCH_DOCS, ["match_id", "meta", "info", *beside_overs, "innings.overs.over", *wanted])

@@ -5,36 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from nestlake.operators.nested_types import only_fields
 from nestlake.operators.partitioning import spread
 from nestlake.sources import schemas
 
 TABLE_NAMES = ("match_docs", "match_files", "ball_rows", "ball_feed", "stat_pages")
 
-_ABOVE_DELIVERIES = (
-    "match_id",
-    "meta",
-    "info",
-    "innings.team",
-    "innings.powerplays",
-    "innings.target",
-    "innings.super_over",
-    "innings.miscounted_overs",
-    "innings.overs.over",
-)
-
 
 def match_docs(spark: SparkSession, data_dir: str, delivery_fields: Sequence[str] | None = None) -> DataFrame:
-    """The archive: one nested document per match.
-
-    Deliveries are nearly all of its bytes, and Spark cannot prune fields three lists deep. Name the
-    ``delivery_fields`` that a job uses, such as 'runs.total', and the others are never read.
-    """
-    schema = schemas.MATCH_DOCS
-    if delivery_fields:
-        wanted = [f"innings.overs.deliveries.{field}" for field in delivery_fields]
-        schema = only_fields(schema, [*_ABOVE_DELIVERIES, *wanted])
-    return _read(spark, data_dir, "match_docs", schema)
+    """The archive: one nested document per match, read with only the ``delivery_fields`` if some are named."""
+    return _read(spark, data_dir, "match_docs", schemas.archive_schema(delivery_fields))
 
 
 def match_files(spark: SparkSession, data_dir: str) -> DataFrame:

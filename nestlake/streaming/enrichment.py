@@ -44,8 +44,9 @@ class EnrichedFeed(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         narrow = stream.select("event_id", "match_id", "batter", "bowled_at", "sent_at", feed.runs().alias("runs"))
+        fresh = feed.once_each(narrow, "sent_at", self._late_limit)
         is_late = F.col("sent_at") > F.col("bowled_at") + F.lit(LATE_AFTER)
-        return feed.once_each(narrow, "sent_at", self._late_limit).withColumn("is_late", is_late).drop("sent_at", "clock")
+        return fresh.withColumn("is_late", is_late).drop("sent_at", "clock")
 
     def apply_batch(self, messages: DataFrame, batch_id: int) -> None:
         with staged_briefly(self.spark, messages) as fresh:

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from nestlake.session import session_settings
+from nestlake.session import few_listing_tasks, session_settings
 
 # Unless a job is given a limit on lateness, no watermark clears its state. RocksDB keeps that state
 # off the heap and uploads only the changes of each batch, and a join needs only one store per task.
@@ -30,20 +30,18 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on ``stream``: a batch ``every`` interval, such as '10 seconds', or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        # Spark would otherwise start one task per file of a batch just to look up its size.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        settings = STATE_SETTINGS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.apply_batch)
-        with session_settings(self.spark, settings):
+        with session_settings(self.spark, STATE_SETTINGS):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Work through all that ``stream`` holds now, then stop."""
-        query = self.start(stream)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with few_listing_tasks(self.spark):
+            query = self.start(stream)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job's work that keeps state from batch to batch, if there is one."""

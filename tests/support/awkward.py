@@ -84,7 +84,8 @@ def _value(dice: random.Random, data_type: DataType, parent: str, name: str) ->
     if isinstance(data_type, ArrayType):
         length = dice.choice(_LENGTHS.get(name, (0, 1, 1, 1, 2)))
         return [_value(dice, data_type.elementType, parent, name) for _ in range(length)]
-    return dice.choice(_POOLS.get(f"{parent}.{name}", NAMES if data_type.typeName() == "string" else (0, 0, 1, 2, 4, 6)))
+    usual = NAMES if data_type.typeName() == "string" else (0, 0, 1, 2, 4, 6)
+    return dice.choice(_POOLS.get(f"{parent}.{name}", usual))
 
 
 def _document(dice: random.Random, match_id: str) -> dict:
@@ -190,7 +191,8 @@ def _messages(dice: random.Random) -> list[dict]:
 def _pages(dice: random.Random) -> list[dict]:
     def cell(heading: str) -> str:
         if heading == "Player":
-            name = dice.choice((*NAMES, "<a href='/p'>A  Bo</a>", "&#201; Ç&eacute;", "K&nbsp;L", "E Çé", "Nobody", ""))
+            marked_up = ("<a href='/p'>A  Bo</a>", "&#201; Ç&eacute;", "K&nbsp;L")
+            name = dice.choice((*NAMES, *marked_up, "E Çé", "Nobody", ""))
             return name + dice.choice((" (XY)", " (XY)", " (XY)", " (ZW/XY)", " (jr) (ZW)", " (3)", "", " ()", " (QQ"))
         return dice.choice(("0", "12", "104*", "-", "7.50", "2010-2014", "5/21", "", "1,200"))
 

@@ -98,7 +98,8 @@ def message(event_id: int, seconds: float = 0, **values: object) -> dict:
     """The first report of a ball of its own, bowled and sent so many ``seconds`` after noon."""
     time = NOON + timedelta(seconds=seconds)
     place = {"event_id": event_id, "match_id": "1", "innings_no": 1, "over_no": 0, "ball_no": event_id}
-    return place | {"revision": 1, "bowled_at": time, "sent_at": time, "batting_team": "Reds", "runs_batter": 1} | values
+    report = {"revision": 1, "bowled_at": time, "sent_at": time, "batting_team": "Reds", "runs_batter": 1}
+    return place | report | values
 
 
 def list_html(rows: Iterable[Sequence[str]], heading: Sequence[str] = BATTING_HEADING) -> str:

@@ -28,6 +28,11 @@ def test_run_keeps_the_tables_and_the_result_where_it_is_told_to(spark, tiny_dir
         assert spark.read.parquet(f"{tmp_path}/{folder}").count() == len(read_table(tiny_dir, "match_docs"))
 
 
+def test_run_can_show_the_plan(tiny_dir, capsys):
+    main(["run", "head_to_head", tiny_dir, "--explain"])
+    assert "== Physical Plan ==" in capsys.readouterr().out
+
+
 def test_an_option_that_a_job_has_no_use_for_is_refused(tiny_dir, tmp_path):
     with pytest.raises(SystemExit, match="--out-dir"):
         main(["run", "innings_totals", tiny_dir, "--out-dir", str(tmp_path)])

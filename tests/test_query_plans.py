@@ -44,7 +44,12 @@ def test_reports_stay_in_the_jvm_without_joins_or_spare_shuffles(spark, tiny_dir
 
 
 @pytest.mark.parametrize(
-    ("name", "unread"), [("head_to_head", "innings|players"), ("over_progression", "info|bowler|extras|fielders")]
+    ("name", "unread"),
+    [
+        ("head_to_head", "innings|players"),
+        ("match_result_audit", "players|bowler"),
+        ("over_progression", "info|bowler|extras|fielders"),
+    ],
 )
 def test_unused_nested_fields_are_not_read(spark, tiny_dir, name, unread):
     (schema,) = re.findall("ReadSchema: (.*)", plan_of(JOBS[name](spark, tiny_dir)))
