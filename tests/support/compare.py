@@ -32,11 +32,13 @@ def connect(data_dir: str):
 
 
 def assert_equals_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns and the same rows, each as often, as ``sql`` gives on the raw tables."""
+    """The same columns, types and rows, each as often, as ``sql`` gives on the raw tables."""
     with connect(data_dir) as database:
         database.register("found", result.toArrow())
         database.execute(f"CREATE TABLE expected AS {sql}")
-        assert sorted(result.columns) == sorted(database.sql("FROM expected").columns)
+        described = (f"SELECT column_name, column_type FROM (DESCRIBE {table})" for table in ("found", "expected"))
+        found_types, expected_types = (dict(database.sql(columns).fetchall()) for columns in described)
+        assert found_types == expected_types
         values = ", ".join(
             f'round("{field.name}"::DOUBLE, 7)' if isinstance(field.dataType, DoubleType) else f'"{field.name}"'
             for field in result.schema
