@@ -33,8 +33,9 @@ def nationality_totals(listed: DataFrame, rows: DataFrame) -> DataFrame:
         .groupBy("season", folded_name(F.col("striker")).alias("name"))
         .agg(F.count("*").alias("deliveries"), F.sum("runs_off_bat").alias("runs"))
     )
+    # Spark sizes the names by the packed pages that they come from, which is no ground for a broadcast.
     return (
-        strikers.join(nationalities(listed).hint("shuffle_hash"), "name", "left")
+        strikers.join(nationalities(listed).hint("shuffle_merge"), "name", "left")
         .groupBy("season", F.coalesce("nationality", F.lit("unknown")).alias("nationality"))
         .agg(F.count("*").alias("players"), F.sum("deliveries").alias("deliveries"), F.sum("runs").alias("runs"))
     )

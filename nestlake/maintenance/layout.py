@@ -72,5 +72,5 @@ def ball_csv_repartition(
 def table_detail(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the ball rows as a table partitioned by season, and describe each partition."""
     table = Lake(spark, out_dir).table("bronze", "ball_rows")
-    catalog.overwrite_table(tables.ball_rows(spark, data_dir).hint("rebalance", "season"), table, ["season"])
+    catalog.overwrite_table(tables.ball_rows(spark, data_dir), table, ["season"])
     return describe_partitions(spark, table)

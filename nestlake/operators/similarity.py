@@ -58,7 +58,8 @@ def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
         variants = F.array_distinct(F.transform(deleted, lambda variant: F.xxhash64(variant)))
         return texts.distinct().withColumn("variant", F.explode(variants))
 
-    proposed = with_variants(left).join(with_variants(right).hint("shuffle_hash"), "variant").drop("variant")
+    # Spark's estimate of a side ignores that each text gives many variants, so it must not broadcast one.
+    proposed = with_variants(left).join(with_variants(right).hint("shuffle_merge"), "variant").drop("variant")
     measured = proposed.withColumn("distance", F.levenshtein(left.columns[0], right.columns[0], 1))
     return measured.where(F.col("distance") >= 0).distinct()
 

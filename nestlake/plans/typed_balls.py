@@ -15,6 +15,9 @@ from nestlake.sources import ball_csv, schemas
 _REQUIRED_TEXT = ("match_id", "batting_team", "striker", "bowler")
 _REQUIRED_NUMBERS = ("innings", "runs_off_bat", "extras")
 
+# Cutting this order into even ranges splits a large season over tasks and keeps each match together.
+_STORED_ORDER = ("season", "match_id", "innings", "over_no", "ball_no")
+
 
 @dataclass(frozen=True)
 class TypedLoad:
@@ -40,9 +43,9 @@ def load_typed_balls(rows: DataFrame, target: str, quarantine: str) -> TypedLoad
     rejected = overwrite_folder(judged.where(F.col("reason").isNotNull()).drop("typed"), quarantine)
 
     accepted = _judge(rows).where(F.col("reason").isNull()).select("typed.*")
-    distinct = accepted.groupBy(accepted.columns).count().hint("rebalance", "season")
+    distinct = accepted.groupBy(accepted.columns).count().repartitionByRange(*_STORED_ORDER)
     counted = distinct.observe(merged, F.sum(F.col("count") - 1).alias("repeats")).drop("count")
-    table = overwrite_folder(counted, target, partition_by=["season"]).select(accepted.columns)
+    table = overwrite_folder(counted.sortWithinPartitions(*_STORED_ORDER), target, ["season"]).select(accepted.columns)
 
     load = TypedLoad(table, read.get["rows"], table.count(), merged.get["repeats"] or 0, rejected.count())
     if load.kept + load.repeated + load.rejected != load.input_rows:
@@ -71,15 +74,15 @@ def _typed_columns() -> dict[str, Column]:
     """The columns of the typed table; a value that cannot be converted is null."""
     typed = {}
     for name in schemas.BALL_ROWS.names:
-        text = trimmed_or_null(F.col(name))
+        text, number = trimmed_or_null(F.col(name)), small_number(F.col(name))
         if name == "ball":
             typed["over_no"], typed["ball_no"] = ball_csv.ball_place(text)
         elif name == "start_date":
             typed[name] = iso_date(text)
         elif name in _REQUIRED_NUMBERS:
-            typed[name] = small_number(text)
+            typed[name] = number
         elif name in ball_csv.EXTRA_COLUMNS:
-            typed[name] = F.when(text.isNull(), 0).otherwise(small_number(text))
+            typed[name] = F.when(text.isNull(), 0).otherwise(number)
         else:
             typed[name] = text
     return typed

@@ -17,20 +17,20 @@ def total_innings(docs: DataFrame) -> DataFrame:
 
     ``odd_overs`` counts the overs, the last excepted, that do not have six legal balls.
     """
-    innings = grains.innings_rows(docs).withColumns(
-        {
-            "deliveries": scoring.deliveries_of_overs(F.col("overs")),
-            "legal_by_over": F.transform("overs.deliveries", scoring.legal_balls_in),
-        }
+    deliveries, legal_by_over, runs = F.col("deliveries"), F.col("legal_by_over"), F.col("runs")
+    innings = (
+        grains.innings_rows(docs)
+        .withColumn("legal_by_over", F.transform("overs.deliveries", scoring.legal_balls_in))
+        .withColumn("deliveries", scoring.deliveries_of_overs(F.col("overs")))
+        .withColumn("runs", scoring.runs_in(deliveries))
     )
-    deliveries, legal_by_over = F.col("deliveries"), F.col("legal_by_over")
     completed = F.slice(legal_by_over, 1, F.greatest(F.array_size(legal_by_over) - 1, F.lit(0)))
-    runs, legal_balls = scoring.runs_in(deliveries), arrays.total(legal_by_over)
+    legal_balls = arrays.total(legal_by_over)
     return innings.select(
         "match_id",
         "innings_no",
         "team",
-        runs.alias("runs"),
+        runs,
         arrays.total(deliveries["runs"]["extras"]).alias("extras"),
         scoring.wickets_in(deliveries).alias("wickets"),
         legal_balls.alias("legal_balls"),

@@ -7,15 +7,14 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# The code that Spark generates for a table of fifty columns is longer than the JVM compiles by default.
-_COMPILE_WIDE_ROWS = "-XX:-DontCompileHugeMethods -XX:ReservedCodeCacheSize=512m"
-
-# Batch work in a single JVM needs throughput, not short pauses.
-_LOCAL_HEAP = "-XX:+UseParallelGC -XX:+UseCondCardMark -XX:+UseTransparentHugePages -Xmn1500m"
+# Batch work in a single JVM needs throughput, not short pauses, and room for much generated code.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:+UseCondCardMark -Xmn1500m -XX:ReservedCodeCacheSize=512m "
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.executor.defaultJavaOptions": _COMPILE_WIDE_ROWS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -24,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # A row may be a whole file or match, of which the stock 4,096 per batch take hundreds of megabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # The JVM never compiles a longer method, which the code for a table of fifty columns can be.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -45,7 +46,7 @@ def local_session(cores: int | None = None, settings: Mapping[str, str] | None =
     cores = cores or os.cpu_count()
     sized = {
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": f"{_COMPILE_WIDE_ROWS} {_LOCAL_HEAP}",
+        "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.buffer.pageSize": "4m",
         "spark.sql.codegen.cache.maxEntries": "1000",

@@ -24,7 +24,7 @@ def read_folder(
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """What a result reads as before anything was stored."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def overwrite_folder(

@@ -5,6 +5,7 @@ Spark's own file source. That source passes over empty files and hidden names, w
 account for, so tasks also list the tree and supply those.
 """
 
+import functools
 import posixpath
 import re
 import uuid
@@ -95,6 +96,7 @@ def unpack_files(files: DataFrame, target: str) -> int:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _open_file_system(root_uri)
         draft = posixpath.join(posixpath.dirname(root), drafts_name, uuid.uuid4().hex)
+        make_folder = functools.lru_cache(system.create_dir)
         for batch in batches:
             for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
                 path = posixpath.normpath(posixpath.join(root, file_path))
@@ -102,7 +104,7 @@ def unpack_files(files: DataFrame, target: str) -> int:
                     raise ValueError(f"{file_path!r} leads out of the target folder")
                 with system.open_output_stream(draft, compression=None) as file:
                     file.write(content.as_buffer() or b"")
-                system.create_dir(posixpath.dirname(path))
+                make_folder(posixpath.dirname(path))
                 system.move(draft, path)
             yield batch.select(["file_path"])
 

@@ -34,14 +34,17 @@ class MatchIngest(StreamJob):
         self._deliveries = BatchTable(spark, f"{folder}/deliveries", StructType.fromDDL(_DELIVERY_COLUMNS), ["season"])
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", StructType.fromDDL(_QUARANTINE_COLUMNS))
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return match_json.parse_files(stream)
+
     def apply_batch(self, files: DataFrame, batch_id: int) -> None:
-        with staged_briefly(self.spark, match_json.parse_files(files)) as parsed:
+        with staged_briefly(self.spark, files) as parsed:
             self._deliveries.append(build_deliveries(match_json.readable(parsed), "file_path"), batch_id)
             self.quarantine.append(match_json.unreadable(parsed), batch_id)
 
     def sweep(self, source: str) -> None:
         """Account for the empty and hidden files under ``source``; each sweep replaces the one before."""
-        self.apply_batch(landing.overlooked_files(self.spark, source), SWEEP_BATCH)
+        self.apply_batch(self.transform(landing.overlooked_files(self.spark, source)), SWEEP_BATCH)
 
     def result(self) -> DataFrame:
         return self._deliveries.read()

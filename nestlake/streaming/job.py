@@ -44,7 +44,7 @@ class StreamJob(ABC):
                 query.stop()
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The part of the job's work that keeps state from batch to batch, if there is one."""
+        """The part of the job's work that is planned once, and may keep state from batch to batch."""
         return stream
 
     @abstractmethod

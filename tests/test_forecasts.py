@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from nestlake import models
+from nestlake.crosscheck import sql_for
 from nestlake.models.forecasts import chase_states, forecast_chases, forecast_totals, opening_states
 from nestlake.models.holdout import FIRST_HELD_OUT_SEASON
 from nestlake.models.player_factors import forecast_matchups
 from nestlake.models.styles import SHARES, cluster_styles
 from nestlake.sources import ball_csv, schemas, tables
 from tests.support.builders import ball_row, delivery, docs_frame, document, frame, innings
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_equals_sql, assert_rows
 
 IS_TRAINING = f"season < {FIRST_HELD_OUT_SEASON}"
 
@@ -29,6 +30,21 @@ def steady_match(year: int, set_rate: int, chase_rate: int) -> dict:
     return document(innings(*[[delivery(set_rate)]] * 8), chase, dates=[f"{year}-05-01"], overs=8, outcome=outcome)
 
 
+@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
+@pytest.mark.parametrize(
+    ("job", "learned", "observed"),
+    [
+        (models.chase_win_probability, "win_probability", "held_out_chases"),
+        (models.first_innings_forecast, "predicted_runs", "held_out_openings"),
+        (models.matchup_runs_forecast, "predicted_rate", "held_out_matchups"),
+        (models.batter_style_clusters, "cluster", "scoring_shares"),
+    ],
+)
+def test_every_example_is_returned_with_its_exact_figures_and_a_result(spark, request, folder, job, learned, observed):
+    data_dir = request.getfixturevalue(folder)
+    assert_equals_sql(job(spark, data_dir).dropna(subset=learned).drop(learned), sql_for(observed), data_dir)
+
+
 def test_chase_probabilities_beat_the_share_of_wins(spark, large_dir, tmp_path):
     found = models.chase_win_probability(spark, large_dir, str(tmp_path)).toPandas()
     training = chase_states(tables.match_docs(spark, large_dir)).where(IS_TRAINING).toPandas()

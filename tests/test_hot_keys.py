@@ -82,6 +82,7 @@ def test_running_figures_carry_over_from_slice_to_slice(left, facts):
             expected.append((*fact, position, sum(known), runs, max(known, default=None)))
     scanned = scan_groups(left, ["key"], ["at"], sums={"total": "value"}, maxima={"peak": "value"}, runs_of="value")
     assert_rows(scanned.select("key", "at", "value", "position", "total", "run_no", "peak"), expected)
+    assert busiest_share(scanned) < 0.2
 
 
 def test_rows_of_equal_order_do_not_precede_each_other(left, facts):
