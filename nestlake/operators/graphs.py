@@ -1,8 +1,9 @@
 """Graph algorithms as repeated joins and aggregations.
 
 Every step is staged in the shared folder, so plans stay small and a lost executor costs one step at
-most. Joins are between staged tables, where Spark knows the sizes and splits hot keys; all that
-flows into one node is combined before the shuffle.
+most. Links that stay the same from step to step are shuffled only once, with their hot nodes salted;
+other joins are between staged tables, where Spark knows the sizes and splits hot keys itself. All
+that flows into one node is combined before the shuffle.
 """
 
 import itertools
@@ -54,15 +55,16 @@ def distances_through_groups(members: DataFrame, sources: DataFrame) -> DataFram
     start = sources.select("node", F.lit(None).cast(sources.schema["node"].dataType).alias("via"))
     frontier, size = stage_and_measure(start, F.count("*"), f"{levels}/distance=0")
     behind = frontier
-    for distance in itertools.count(1):
-        if not size:
-            break
-        entered = members.join(frontier.select("node"), "node").groupBy("group").agg(F.min("node").alias("via"))
-        reached = members.join(entered, "group").groupBy("node").agg(F.min("via").alias("via"))
-        # Links go both ways, so whatever was reached before lies in the last two levels.
-        fresh = reached.join(frontier.union(behind), "node", "left_anti")
-        behind = frontier
-        frontier, size = stage_and_measure(fresh, F.count("*"), f"{levels}/distance={distance}")
+    with repeated_join(members, ["node"]) as groups_of, repeated_join(members, ["group"]) as members_of:
+        for distance in itertools.count(1):
+            if not size:
+                break
+            entered = groups_of(frontier.select("node")).groupBy("group").agg(F.min("node").alias("via"))
+            reached = members_of(entered).groupBy("node").agg(F.min("via").alias("via"))
+            # Links go both ways, so whatever was reached before lies in the last two levels.
+            fresh = reached.join(frontier.union(behind), "node", "left_anti")
+            behind = frontier
+            frontier, size = stage_and_measure(fresh, F.count("*"), f"{levels}/distance={distance}")
     return spark.read.parquet(levels).select("node", F.col("distance").cast("int"), "via")
 
 

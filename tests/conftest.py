@@ -17,9 +17,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.sql.shuffle.partitions": "8",
     }
-    session = local_session(settings=settings)
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -23,11 +23,16 @@ GROUP BY ROLLUP (season)
 """
 
 ALL_SCORES = f"""
+WITH overs AS (
+    SELECT match_id, innings_no, generate_subscripts(overs, 1) AS over_pos,
+        unnest([coalesce(list_sum([d.runs.total FOR d IN o.deliveries]), 0) FOR o IN overs]) AS runs
+    FROM ({sql_for("doc_innings")})
+    WHERE super_over IS NOT TRUE
+)
 SELECT info.match_type, over_pos, list(score)
-FROM ({sql_for("over_progression")})
-JOIN ({sql_for("doc_innings")}) USING (match_id, innings_no)
+FROM (SELECT *, sum(runs) OVER (PARTITION BY match_id, innings_no ORDER BY over_pos) AS score FROM overs)
 JOIN match_docs USING (match_id)
-WHERE info.match_type IS NOT NULL AND super_over IS NOT TRUE
+WHERE info.match_type IS NOT NULL
 GROUP BY ALL
 """
 

@@ -15,7 +15,7 @@ from nestlake.sources import landing, schemas, tables
 from nestlake.streaming import feed
 from nestlake.streaming.alerts import WicketAlerts
 from nestlake.streaming.balls import CurrentBalls, LiveScores
-from nestlake.streaming.enrichment import EnrichedFeed
+from nestlake.streaming.enrichment import EnrichedFeed, stream_feed_enrich
 from nestlake.streaming.event_time import PlaySessions, TeamRunWindows
 from nestlake.streaming.ingest import MatchIngest
 from nestlake.streaming.job import StreamJob
@@ -74,6 +74,12 @@ def test_the_result_depends_on_neither_the_order_of_arrival_nor_a_stop(spark, aw
     assert_equals_sql(resumed.result(), sql_for(name), awkward_dir)
 
 
+def test_replaying_a_feed_into_the_same_folder_again_adds_nothing(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        enriched = stream_feed_enrich(spark, awkward_dir, str(tmp_path))
+    assert_equals_sql(enriched, sql_for("stream_feed_enrich"), awkward_dir)
+
+
 def test_only_a_higher_revision_brings_a_withdrawn_ball_back(spark, tmp_path, arrive):
     job = CurrentBalls(spark, str(tmp_path / "job"))
     steps = [({"revision": 2, "voided": True}, []), ({"revision": 1}, []), ({"revision": 3}, [(3,)])]
