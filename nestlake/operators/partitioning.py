@@ -3,14 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestlake.session import on_one_machine
+
 
 def partition_count(scan: DataFrame) -> int:
     return scan.rdd.getNumPartitions()
 
 
 def task_count(spark: SparkSession) -> int:
-    """The full width of a shuffle: the session's number of shuffle partitions, and at least one per core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """The width of a shuffle that Spark cannot adapt to its data, as for buckets and streaming state.
+
+    On a cluster this is the session's number of shuffle partitions, and at least one per core.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if on_one_machine(spark) else max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
 
 
 def spread(scan: DataFrame, unique_key: str, unless_per_core: int = 1) -> DataFrame:

@@ -55,6 +55,10 @@ def local_session(cores: int | None = None, settings: Mapping[str, str] | None =
     return build_session(f"local[{cores}]", sized | dict(settings or {}))
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of the block, then restore the earlier values."""

@@ -33,8 +33,14 @@ class SnapshotTable:
     @property
     def version(self) -> int:
         """How many changes have been made current; 0 for a table that was never written."""
-        while self._snapshot_file(self._known_version + 1).exists():
-            self._known_version += 1
+        # Versions have no gaps, so growing strides find the last of a million in a few dozen looks.
+        stride = 1
+        while stride:
+            if self._snapshot_file(self._known_version + stride).exists():
+                self._known_version += stride
+                stride *= 2
+            else:
+                stride //= 2
         return self._known_version
 
     @property
@@ -103,7 +109,7 @@ class MergeTable:
 
     Changes nearly always concern recent rows, so a merge writes a period or two however long the
     table's history is; of the other periods it reads only the ``keys``. A row's period is that of its
-    column ``time``. The first merge fixes the ``period_days``.
+    column ``time``, and no key may be null. The first merge fixes the ``period_days``.
     """
 
     def __init__(

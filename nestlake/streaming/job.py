@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from nestlake.operators.partitioning import task_count
 from nestlake.session import few_listing_tasks, session_settings
 
 # Unless a job is given a limit on lateness, no watermark clears its state. RocksDB keeps that state
@@ -31,7 +32,8 @@ class StreamJob(ABC):
         """Start on ``stream``: a batch ``every`` interval, such as '10 seconds', or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.apply_batch)
-        with session_settings(self.spark, STATE_SETTINGS):
+        width = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        with session_settings(self.spark, STATE_SETTINGS | width):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:

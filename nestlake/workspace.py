@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from nestlake.session import on_one_machine
 from nestlake.storage import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -15,11 +16,10 @@ _application_folders: dict[str, str] = {}
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints; a temporary one only in local mode."""
-    context = spark.sparkContext
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if context.master.startswith("local"):
+    if on_one_machine(spark):
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 

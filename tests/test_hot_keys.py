@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from nestlake.operators.joins import multiplying_join, repeated_join, salted_join
 from nestlake.operators.ordered import count_preceding, scan_groups
+from nestlake.operators.partitioning import task_count
 from nestlake.session import session_settings
 from tests.support.builders import frame
 from tests.support.compare import assert_rows
@@ -93,3 +95,9 @@ def test_rows_of_equal_order_do_not_precede_each_other(left, facts):
 
     counted = count_preceding(left, ["key"], ["value"], "ahead")
     assert_rows(counted, [(key, at, value, ahead(key, value)) for key, at, value in facts])
+
+
+@pytest.mark.parametrize(("master", "cores", "tasks"), [("local[8]", 8, 8), ("yarn", 8, 200), ("yarn", 4000, 4000)])
+def test_fixed_shuffles_are_as_wide_as_the_machine_or_the_cluster(master, cores, tasks):
+    context = SimpleNamespace(master=master, defaultParallelism=cores)
+    assert task_count(SimpleNamespace(conf={"spark.sql.shuffle.partitions": "200"}, sparkContext=context)) == tasks

@@ -15,7 +15,7 @@ from nestlake.sinks import catalog
 from nestlake.sinks.batches import BatchTable
 from nestlake.sinks.lake import Lake
 from nestlake.sinks.snapshots import MergeTable, SnapshotTable
-from tests.support.builders import frame
+from tests.support.builders import frame, write_files
 from tests.support.compare import assert_rows
 
 SCHEMA = StructType().add("name", "string").add("season", "integer")
@@ -47,6 +47,12 @@ def test_a_refused_change_leaves_the_snapshot_as_it_was(spark, tmp_path):
     assert_rows(table.read(), [("old", 2015)])
 
 
+def test_the_current_version_is_found_however_many_there_are(spark, tmp_path):
+    for version in range(1, 20):
+        write_files(tmp_path, {f"snapshots/{version:010}.json": {}})
+        assert SnapshotTable(spark, str(tmp_path), SCHEMA, "season").version == version
+
+
 def test_a_merge_rewrites_only_the_periods_of_its_keys(spark, tmp_path):
     def newest(rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, ["key"], ["at"])
