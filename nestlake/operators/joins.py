@@ -1,11 +1,10 @@
 """Equi-joins that leave no key to a single task, however many of the rows it holds.
 
-One pre-aggregated pass finds the hottest keys. Their left rows are dealt into shards by a hash, which
-a retried task repeats exactly, and their right rows are copied to every shard. The result is that of
+One pre-aggregated pass finds every hot key. Its left rows are dealt into shards by a hash, which
+a retried task repeats exactly, and its right rows are copied to every shard. The result is that of
 the plain join, which is what runs when no key is hot.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Literal
@@ -15,13 +14,14 @@ from pyspark.sql import functions as F
 
 from nestlake.operators.columns import quoted
 from nestlake.operators.partitioning import task_count
-from nestlake.workspace import staged_in_buckets
+from nestlake.workspace import stage_and_measure, staged_in_buckets
 
 # A key is hot if it gives more result rows than this.
 ROWS_PER_SHARD = 50_000
 
-# Any key outside this many hottest holds under 1% of the rows and is joined the ordinary way.
-HOT_KEYS_TO_SALT = 100
+# No shard is made smaller than this share of the hot rows. A key below it is lighter than a shard of
+# any other, and at most a million keys lie above it, which bounds the broadcast table of shard counts.
+_FINEST_SHARE = 1e-6
 
 # Shards fall on tasks at random, and a few per task are enough to even that out.
 _SHARDS_PER_TASK = 4
@@ -34,13 +34,19 @@ def salted_join(
     how: Literal["inner", "left"] = "inner",
     spread_by: Sequence[str] | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join ``left``, in which a key may be hot, to ``right``, which has few rows per key.
 
     Hot rows are dealt out by the columns ``spread_by``, by default all. The keys of ``left`` are read
-    twice, so they should be cheap to compute.
+    twice, so they should be cheap to compute. If the column ``counted_in`` of ``right`` already tells
+    how many left rows each key has, ``right`` is read twice instead.
     """
-    shards = _Shards(keys, _rows_per_key(left, keys), rows_per_shard)
+    if counted_in:
+        sizes = _rows_per_key(right.where(F.col(counted_in) > rows_per_shard), keys, F.col(counted_in))
+    else:
+        sizes = _rows_per_key(left, keys)
+    shards = _Shards(keys, sizes, rows_per_shard)
     return shards.join(shards.dealt(left, spread_by), shards.copied(right), how)
 
 
@@ -79,29 +85,31 @@ class _Shards:
     """Into how many shards each hot key is cut; ``keys`` are the columns on which both sides then meet."""
 
     def __init__(self, keys: Sequence[str], sizes: DataFrame, rows_per_shard: int):
-        hot = sizes.where(F.col("rows") > rows_per_shard).orderBy(F.desc("rows")).limit(HOT_KEYS_TO_SALT)
-        most = _SHARDS_PER_TASK * task_count(sizes.sparkSession)
-        self._counts = {key: min(math.ceil(rows / rows_per_shard), most) for key, rows in hot.collect()}
         self._key = F.xxhash64(*keys)
-        self.keys = [*keys, "_shard"] if self._counts else list(keys)
+        self._counts = None
+        self.keys = list(keys)
+        hot, hot_rows = stage_and_measure(sizes.where(F.col("rows") > rows_per_shard), F.sum("rows"))
+        if hot_rows:
+            needed = F.ceil(F.col("rows") / max(rows_per_shard, hot_rows * _FINEST_SHARE))
+            count = F.least(needed, F.lit(_SHARDS_PER_TASK * task_count(sizes.sparkSession))).cast("int")
+            self._counts = hot.where(needed > 1).select(F.col("key").alias("_hot_key"), count.alias("_shards"))
+            self.keys.append("_shard")
 
     def dealt(self, rows: DataFrame, spread_by: Sequence[str] | None = None) -> DataFrame:
-        if not self._counts:
-            return rows
         row_hash = F.xxhash64(*map(quoted, spread_by or rows.columns))
-        return rows.withColumn("_shard", F.pmod(row_hash, self._count()).cast("int"))
+        return self._with_shard(rows, lambda count: F.pmod(row_hash, count).cast("int"))
 
     def copied(self, rows: DataFrame) -> DataFrame:
-        if not self._counts:
-            return rows
-        return rows.withColumn("_shard", F.explode(F.sequence(F.lit(0), self._count() - 1)))
+        return self._with_shard(rows, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
 
     def join(self, dealt: DataFrame, copied: DataFrame, how: str = "inner") -> DataFrame:
         return dealt.join(copied, self.keys, how).drop("_shard")
 
-    def _count(self) -> Column:
-        entries = ", ".join(f"{key}L, {count}" for key, count in self._counts.items())
-        return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), self._key), F.lit(1))
+    def _with_shard(self, rows: DataFrame, shard: Callable[[Column], Column]) -> DataFrame:
+        if self._counts is None:
+            return rows
+        counted = rows.join(F.broadcast(self._counts), self._key == F.col("_hot_key"), "left")
+        return counted.withColumn("_shard", shard(F.coalesce("_shards", F.lit(1)))).drop("_hot_key", "_shards")
 
 
 def _rows_per_key(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame:

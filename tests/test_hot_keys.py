@@ -101,3 +101,10 @@ def test_rows_of_equal_order_do_not_precede_each_other(left, facts):
 def test_fixed_shuffles_are_as_wide_as_the_machine_or_the_cluster(master, cores, tasks):
     context = SimpleNamespace(master=master, defaultParallelism=cores)
     assert task_count(SimpleNamespace(conf={"spark.sql.shuffle.partitions": "200"}, sparkContext=context)) == tasks
+
+
+def test_every_one_of_hundreds_of_hot_keys_is_split(spark):
+    many = spark.range(300 * 64).selectExpr("id % 300 AS key", "id")
+    joined = salted_join(many, spark.range(300).toDF("key"), ["key"], rows_per_shard=4)
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task"), F.count("*"))
+    assert [(spread > 1, rows) for _, spread, rows in tasks.collect()] == [(True, 64)] * 300
