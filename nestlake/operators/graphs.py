@@ -1,46 +1,45 @@
 """Graph algorithms as repeated joins and aggregations.
 
 Every step is staged in the shared folder, so plans stay small and a lost executor costs one step at
-most. Links that stay the same from step to step are shuffled only once, with their hot nodes salted;
-other joins are between staged tables, where Spark knows the sizes and splits hot keys itself. All
+most. Hot nodes are salted, and links that stay the same from step to step are shuffled only once. All
 that flows into one node is combined before the shuffle.
 """
 
 import itertools
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestlake.operators.joins import repeated_join
+from nestlake.operators.joins import ROWS_PER_SHARD, repeated_join, salted_join
 from nestlake.workspace import scratch_folder, stage, stage_and_measure
 
+_STEPS_BY_ID = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` on the undirected ``edges`` (``src``, ``dst``) with a ``root`` that its component shares.
 
-    In every step each node merges into its neighbour of least hash, under a new hash each time. That
-    shrinks the graph by a constant factor whatever its shape, so the steps are logarithmic in its
-    size even for long chains (randomised contraction: Bögeholz, Brand and Todor, 2020).
+    In every step each node merges into its least neighbour. The first steps go by id, which folds a
+    star around its smallest node at once. Later ones go by a new hash each time. That shrinks the graph
+    by a constant factor whatever its shape, so the steps are logarithmic in its size even for long
+    chains (randomised contraction: Bögeholz, Brand and Todor, 2020).
     """
     merges = []
-    remaining = stage(edges.select("src", "dst").distinct())
+    remaining, edge_count = stage_and_measure(edges.select("src", "dst").distinct(), F.count("*"))
     for step in itertools.count():
-        least = F.least(_by_hash("src", step), _by_hash("dst", step))
-        ends = remaining.select(F.explode(F.array("src", "dst")).alias("node"), least.alias("least"))
-        merges.append(stage(ends.groupBy("node").agg(F.min("least")["id"].alias("root"))))
-        renamed = remaining.join(merges[-1].toDF("src", "a"), "src").join(merges[-1].toDF("dst", "b"), "dst")
-        crossing = renamed.where(F.col("a") != F.col("b"))
-        contracted = crossing.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct()
-        remaining, edge_count = stage_and_measure(contracted, F.count("*"))
+        ends = remaining.select(F.explode(F.array("src", "dst")).alias("node"), _least_end(step).alias("least"))
+        merged = stage(ends.groupBy("node").agg(F.min("least")["id"].alias("root")))
+        merges.append((merged, edge_count))
+        renamed = _renamed(_renamed(remaining, "src", merged, edge_count), "dst", merged, edge_count)
+        contracted = renamed.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+        remaining, edge_count = stage_and_measure(contracted.distinct(), F.count("*"))
         if not edge_count:
             break
 
-    def followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        onward = earlier.join(later.toDF("root", "final"), "root", "left")
-        return onward.select("node", F.coalesce("final", "root").alias("root"))
-
-    return reduce(followed_by, reversed(merges))
+    roots, _ = merges.pop()
+    for merged, edge_count in reversed(merges):
+        roots = _renamed(merged, "root", roots, edge_count)
+    return roots
 
 
 def distances_through_groups(members: DataFrame, sources: DataFrame) -> DataFrame:
@@ -92,6 +91,19 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     return nodes.select("node", "weight_in", "weight_out", score.alias("score"))
 
 
-def _by_hash(node: str, seed: int) -> Column:
-    """The node's ``id`` in a form that sorts in an order which ``seed`` picks at random."""
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("id"))
+def _renamed(rows: DataFrame, column: str, roots: DataFrame, edge_count: int) -> DataFrame:
+    """``rows`` with each node of ``column`` replaced by its root, if it has one. A small graph has no hot node."""
+    names = roots.toDF(column, "_root")
+    may_be_hot = edge_count > ROWS_PER_SHARD
+    joined = salted_join(rows, names, [column], "left") if may_be_hot else rows.join(names, column, "left")
+    return joined.withColumn(column, F.coalesce("_root", column)).select(rows.columns)
+
+
+def _least_end(step: int) -> Column:
+    """The end of an edge that comes first in the order of this ``step``, as a ``rank`` and its ``id``."""
+
+    def ranked(end: str) -> Column:
+        rank = F.lit(0) if step < _STEPS_BY_ID else F.xxhash64(F.lit(step), end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("id"))
+
+    return F.least(ranked("src"), ranked("dst"))
