@@ -56,7 +56,7 @@ def local_session(cores: int | None = None, settings: Mapping[str, str] | None =
 
 
 def on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

@@ -20,7 +20,7 @@ from nestlake.functions.dates import as_utc_time
 from nestlake.functions.paths import is_hidden
 from nestlake.session import few_listing_tasks
 from nestlake.sources import tables
-from nestlake.storage import Location, ScratchFolder
+from nestlake.storage import Location, ScratchFolder, open_file_system
 from nestlake.workspace import scratch_folder
 
 # By default a stream ignores files that are a week older than the newest it has seen.
@@ -67,7 +67,7 @@ def overlooked_files(spark: SparkSession, source: str) -> DataFrame:
     root_uri = _root_and_start(spark, source)[0].uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open_file_system(root_uri)
+        system, root = open_file_system(root_uri)
         for batch in batches:
             for index, entry in enumerate(batch.to_pylist()):
                 content = None
@@ -94,7 +94,7 @@ def unpack_files(files: DataFrame, target: str) -> int:
     root_uri, drafts_name = folder.uri, drafts.name
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open_file_system(root_uri)
+        system, root = open_file_system(root_uri)
         draft = posixpath.join(posixpath.dirname(root), drafts_name, uuid.uuid4().hex)
         make_folder = functools.lru_cache(system.create_dir)
         for batch in batches:
@@ -149,16 +149,11 @@ def _as_file_rows(scan: DataFrame, source: str) -> DataFrame:
     return files.where(~is_hidden(F.col("file_path")))
 
 
-def _open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's client for a Hadoop URI, and the path within it."""
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
-
-
 def _open_folders(entries: DataFrame, root_uri: str, recursive: bool) -> DataFrame:
     """Replace every folder among ``entries`` by what it holds."""
 
     def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open_file_system(root_uri)
+        system, root = open_file_system(root_uri)
         tree = fs.SubTreeFileSystem(root, system)
         for batch in batches:
             listed = batch.to_pylist()

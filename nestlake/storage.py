@@ -1,10 +1,17 @@
 """Small metadata operations on any file system that the session can reach."""
 
+import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's client for a Hadoop URI, and the path within it; this is how tasks reach files."""
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+
+
 class Location:
     """A file or folder, accessed through the session's Hadoop configuration."""
 
