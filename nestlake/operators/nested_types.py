@@ -1,10 +1,24 @@
 """Narrowing nested schemas by dotted field paths, in which lists add no step."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 
+def field_paths(struct: StructType, prefix: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], DataType]]:
+    """The path of every field at any depth, with its type or, for a list, that of its innermost elements."""
+    for field in struct:
+        path, inner = (*prefix, field.name), element_type(field.dataType)
+        yield path, inner
+        if isinstance(inner, StructType):
+            yield from field_paths(inner, path)
+
+
+def element_type(data_type: DataType) -> DataType:
+    """``data_type`` without the lists around it."""
+    return element_type(data_type.elementType) if isinstance(data_type, ArrayType) else data_type
+
+
 def only_fields(data_type: DataType, paths: Collection[str]) -> DataType:
     """``data_type`` with nothing but the fields at ``paths``, in its own order."""
     if isinstance(data_type, ArrayType):

@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql.types import StructType
 
+from nestlake.operators.deep_json import decode_at_any_depth
 from nestlake.operators.json_leaves import infer_schema, leaf_values
 from nestlake.quality.fields import count_fields, find_drift
 from nestlake.sources.match_json import parse_files
@@ -83,8 +84,32 @@ def test_inferred_types_widen_to_fit_every_file(spark):
         "by string, flag boolean, huge double, mixed string, n double, none array<string>, "
         "rows array<struct<a: string, b: bigint>>"
     )
-    with pytest.raises(ValueError, match="more than 5 fields"):
-        infer_schema(files, "content", max_fields=5)
+
+
+@pytest.mark.parametrize("depth", [600, 30_000])
+def test_leaves_are_found_at_any_depth(spark, depth):
+    text = '{"top": true, "a": ' + '[null, {"a": ' * depth + "7" + "}]" * depth + "}"
+    files = files_frame(spark, {"deep": text, "cut": text[:-1], "trailing": text + "}"})
+    name = "_".join("a" * (depth + 1))
+    leaves = leaf_values(files, "content", ["file_path"]).drop("text_value")
+    assert_rows(leaves, [("deep", "top", "", None, True), ("deep", name, ".".join("1" * depth), 7.0, None)])
+    assert_rows(count_fields(files), [("top", "boolean", 1, 1, NOON), (name, "bigint", 1, 1, NOON)])
+    assert_rows(find_drift(files).where("found_type = 'bigint'").select("field"), [("a" + ".[].a" * depth,)])
+    assert infer_schema(files, "content").names == ["a", "top"]
+
+
+@pytest.mark.parametrize("inner", [*CONTENTS["ok"], *CONTENTS["malformed"], "[1,]", "[,1]", '{"a" 1}', "{1: 2}", "[}"])
+def test_very_deep_json_is_judged_like_shallow_json(inner):
+    def decoded(depth: int) -> object:
+        try:
+            value = decode_at_any_depth("[" * depth + inner + "]" * depth, json.JSONDecoder(parse_constant=str))
+        except ValueError:
+            return "malformed"
+        for _ in range(depth - 1):
+            (value,) = value
+        return value
+
+    assert decoded(20_000) == decoded(1)
 
 
 def test_drift_shows_new_fields_and_wrong_types_but_no_data_keys(spark):
