@@ -1,5 +1,7 @@
 """Forecasts made during an innings, by linear models that are saved and loaded before they score."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -11,12 +13,13 @@ from nestlake.models.expected_runs import first_innings
 from nestlake.models.holdout import FIRST_HELD_OUT_SEASON
 from nestlake.sinks.lake import Lake
 from nestlake.sources import grains, tables
-from nestlake.workspace import stage_and_measure
+from nestlake.workspace import stage
 
 OPENING_OVERS = 5
 
 # Enough shrinkage to keep a fit well posed on few or collinear examples, too little to bias a large one.
 _RIDGE = 1e-3
+_PRIOR_WEIGHT = 1e-3
 
 
 def chase_states(docs: DataFrame) -> DataFrame:
@@ -39,23 +42,20 @@ def chase_states(docs: DataFrame) -> DataFrame:
 def forecast_chases(docs: DataFrame, model_path: str, first_held_out: int = FIRST_HELD_OUT_SEASON) -> DataFrame:
     """The ``win_probability`` of every held-out chase state, by logistic regression on earlier seasons.
 
-    If those do not hold both a win and a loss there is nothing to learn, and every chance is even.
+    A faint prior of one win and one loss makes every chance even where there is nothing to learn from.
     """
     overs_left = F.greatest(F.col("overs_allowed") - F.col("over_pos") + 1, F.lit(0.5))
     needed = F.log(F.greatest("runs_needed", F.lit(0.5)))
     in_hand = F.log(F.greatest(scoring.WICKETS_PER_INNINGS - F.col("wickets_down"), F.lit(0.5)))
     length = F.log(F.greatest("overs_allowed", F.lit(1)))
-    features = _features(needed - F.log(overs_left), F.log(overs_left), F.col("wickets_down"), in_hand * needed, length)
+    features = [needed - F.log(overs_left), F.log(overs_left), F.col("wickets_down"), in_hand * needed, length]
 
     is_training = F.col("season") < first_held_out
-    states, outcomes = stage_and_measure(chase_states(docs), F.collect_set(F.when(is_training, F.col("won"))))
-    examples = states.withColumns({"features": features, "label": F.col("won").cast("double")})
-    scored = examples.where(~is_training).withColumn("win_probability", F.lit(0.5))
-    if len(outcomes) == 2:
-        model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(examples.where(is_training))
-        model.write().overwrite().save(model_path)
-        predicted = LogisticRegressionModel.load(model_path).transform(scored)
-        scored = predicted.withColumn("win_probability", vector_to_array("probability")[1])
+    examples = stage(chase_states(docs)).withColumns({"features": _vector(features), "label": F.col("won")})
+    training = _with_prior(examples.where(is_training), len(features), labels=[0.0, 1.0])
+    LogisticRegression(regParam=_RIDGE, tol=1e-4, weightCol="weight").fit(training).write().overwrite().save(model_path)
+    predicted = LogisticRegressionModel.load(model_path).transform(examples.where(~is_training).drop("label"))
+    scored = predicted.withColumn("win_probability", vector_to_array("probability")[1])
     return scored.select("match_id", "over_pos", "runs_needed", "wickets_down", "won", "win_probability")
 
 
@@ -76,24 +76,21 @@ def opening_states(docs: DataFrame) -> DataFrame:
 def forecast_totals(docs: DataFrame, model_path: str, first_held_out: int = FIRST_HELD_OUT_SEASON) -> DataFrame:
     """The ``predicted_runs`` of every held-out first innings, by linear regression on earlier seasons.
 
-    The model predicts the runs still to come. With fewer than two innings to learn from, the rate
-    of the first five overs is simply carried on.
+    The model predicts how far the total departs from carrying on at the rate of the first five overs.
+    A faint prior says that it does not, which decides only where there is nothing to learn from.
     """
     overs_left = F.greatest(F.col("overs_limit") - OPENING_OVERS, F.lit(0))
     runs, wickets, reach = F.col("runs_after_5"), F.col("wickets_after_5"), F.sqrt(overs_left)
-    features = _features(overs_left, reach, runs * reach, wickets * overs_left)
+    carried_on = runs / OPENING_OVERS * overs_left
+    features = [overs_left, reach, runs * reach, wickets * overs_left, carried_on]
 
     is_training = F.col("season") < first_held_out
-    states, training_size = stage_and_measure(opening_states(docs), F.count_if(is_training))
-    examples = states.withColumns({"features": features, "label": (F.col("final_runs") - runs).cast("double")})
-    held_out = examples.where(~is_training)
-    if training_size > 1:
-        model = LinearRegression(regParam=_RIDGE).fit(examples.where(is_training))
-        model.write().overwrite().save(model_path)
-        scored = LinearRegressionModel.load(model_path).transform(held_out)
-    else:
-        scored = held_out.withColumn("prediction", runs / OPENING_OVERS * overs_left)
-    predicted = runs + F.greatest("prediction", F.lit(0.0))
+    departure = F.col("final_runs") - runs - carried_on
+    examples = stage(opening_states(docs)).withColumns({"features": _vector(features), "label": departure})
+    training = _with_prior(examples.where(is_training), len(features), labels=[-1.0, 1.0])
+    LinearRegression(regParam=_RIDGE, weightCol="weight").fit(training).write().overwrite().save(model_path)
+    scored = LinearRegressionModel.load(model_path).transform(examples.where(~is_training))
+    predicted = runs + F.greatest(carried_on + F.col("prediction"), F.lit(0.0))
     return scored.select("match_id", "overs_limit", runs, wickets, "final_runs", predicted.alias("predicted_runs"))
 
 
@@ -109,5 +106,13 @@ def first_innings_forecast(spark: SparkSession, data_dir: str, out_dir: str | No
     return forecast_totals(docs, Lake(spark, out_dir).folder("models/first_innings"))
 
 
-def _features(*values: Column) -> Column:
+def _vector(values: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*(value.cast("double") for value in values)))
+
+
+def _with_prior(training: DataFrame, width: int, labels: list[float]) -> DataFrame:
+    """The weighted ``training`` examples and a faint, featureless one per label, so that a model can always be fit."""
+    prior = training.sparkSession.range(1, numPartitions=1).select(
+        _vector([F.lit(0)] * width), F.explode(F.lit(labels)), F.lit(_PRIOR_WEIGHT)
+    )
+    return training.select("features", F.col("label").cast("double"), F.lit(1.0).alias("weight")).union(prior)

@@ -27,6 +27,7 @@ def cluster_styles(rows: DataFrame, styles: int = 4, starts: int = 3) -> DataFra
     style = F.array(*SHARES)
     batters, styles_differ = stage_and_measure(scoring_shares(rows), F.min(style) != F.max(style))
     if not styles_differ:
+        # One cluster is what k-means gives for a single distinct point, on which Spark's version fails.
         return batters.withColumn("cluster", F.lit(0))
     points = batters.withColumn("features", array_to_vector(style))
     fits = [KMeans(k=styles, seed=seed, maxIter=50, predictionCol="cluster").fit(points) for seed in range(starts)]
