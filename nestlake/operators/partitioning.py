@@ -1,10 +1,16 @@
 """Keeping all cores busy, and keeping them from doing the same work twice."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestlake.session import on_one_machine
 
+# Beyond this many folders, a bucketed table's buckets grow instead.
+_MOST_BUCKETS = 4096
+
 
 def partition_count(scan: DataFrame) -> int:
     return scan.rdd.getNumPartitions()
@@ -28,6 +34,15 @@ def spread(scan: DataFrame, unique_key: str, unless_per_core: int = 1) -> DataFr
     return scan.repartition(cores, unique_key) if partition_count(scan) < cores * unless_per_core else scan
 
 
+def bucket_count(rows: int, rows_per_bucket: int) -> int:
+    return min(max(math.ceil(rows / rows_per_bucket), 1), _MOST_BUCKETS)
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    """The folder of a stored table in which a key lies, so that a lookup reads no other."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is computed once per row, however often later filters mention it.
 

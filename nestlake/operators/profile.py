@@ -1,4 +1,6 @@
-"""Exact statistics of text columns."""
+"""Exact statistics of text columns, and digests of rows."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,3 +41,15 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
             (-top["rarity"]).alias("top_count"),
         )
     )
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A short text that is equal for the same rows in any order, and else next to never; it takes one scan."""
+    count, total = rows.agg(F.count("*"), F.sum(row_hash(rows.columns).cast("decimal(28)"))).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
+
+
+def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
+    """64 bits of the ``columns``. Spark's hash skips nulls, so it is also told where they are."""
+    names = list(map(quoted, columns))
+    return F.expr(f"xxhash64({seed}, {', '.join(names)}, {', '.join(f'{name} IS NULL' for name in names)})")

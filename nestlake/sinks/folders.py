@@ -1,12 +1,12 @@
 """Results stored as a folder of files."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nestlake.storage import Location
+from nestlake.storage import Location, ScratchFolder
 
 # RFC 4180 with a header line; spaces around a value are part of it.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -14,6 +14,8 @@ CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 # Files with quoted line breaks cannot be split for reading, so none may grow large.
 CSV_ROWS_PER_FILE = 250_000
 
+_SUCCESS = "_SUCCESS"
+
 
 def read_folder(
     spark: SparkSession, path: str, schema: StructType | None = None, file_format: str = "parquet"
@@ -31,20 +33,30 @@ def overwrite_folder(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> DataFrame:
     """Replace all that is stored at ``path`` by ``rows``, and return them as read back."""
-    return _save(rows, path, "overwrite", partition_by, file_format)
+    writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    writer.save(path, format=file_format, mode="overwrite")
+    return read_folder(rows.sparkSession, path, rows.schema, file_format)
 
 
 def create_folder(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> DataFrame:
-    """Store ``rows`` at ``path``, which must hold nothing yet, and return them as read back."""
-    require_unused(rows.sparkSession, path)
-    return _save(rows, path, "append", partition_by, file_format)
+    """Store ``rows`` at ``path``, which must hold no result yet, and return them as read back.
+
+    They are written beside it and then moved, so a crash leaves nothing that blocks the next run, and
+    two runs at once cannot mix their rows.
+    """
+    spark = rows.sparkSession
+    require_unused(spark, path)
+    folder = Location(spark, path)
+    write = rows.write.format(file_format).partitionBy(*partition_by).save
+    if not (_fill(spark, folder, write) if folder.exists() else folder.make_once(write)):
+        raise FileExistsError(f"another run has written {path}")
+    return read_folder(spark, path, rows.schema, file_format)
 
 
 def require_unused(spark: SparkSession, path: str) -> None:
-    folder = Location(spark, path)
-    if folder.exists() and not folder.is_empty():
+    if _committed_names(Location(spark, path)):
         raise FileExistsError(f"{path} already holds files")
 
 
@@ -53,7 +65,25 @@ def append_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path, mode="append")
 
 
-def _save(rows: DataFrame, path: str, mode: str, partition_by: Sequence[str], file_format: str) -> DataFrame:
-    writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.save(path, format=file_format, mode=mode)
-    return read_folder(rows.sparkSession, path, rows.schema, file_format)
+def _committed_names(folder: Location) -> set[str]:
+    return set(folder.glob("*")) - {"_temporary"}
+
+
+def _fill(spark: SparkSession, folder: Location, write: Callable[[str], None]) -> bool:
+    """Move a result into a ``folder`` that exists, and take it back if another run's has appeared there too."""
+    draft = ScratchFolder(spark, str(folder.parent), "draft")
+    try:
+        write(str(draft))
+        if _committed_names(folder):
+            return False
+        names = set(draft.glob("*")) - {_SUCCESS}
+        for name in names:
+            (draft / name).move_to(folder / name)
+        if _committed_names(folder) != names:
+            for name in names:
+                (folder / name).move_to(draft / name)
+            return False
+        (folder / _SUCCESS).publish_text("")
+        return True
+    finally:
+        draft.remove()

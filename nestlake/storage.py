@@ -1,7 +1,9 @@
 """Small metadata operations on any file system that the session can reach."""
 
+import fnmatch
 import re
 import uuid
+from collections.abc import Callable
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -50,9 +52,12 @@ class Location:
     def is_empty(self) -> bool:
         return not self._fs.listStatusIterator(self._path).hasNext()
 
-    def child_names(self) -> list[str]:
-        """The names directly under this folder; meant for folders of few entries."""
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+    def glob(self, pattern: str) -> list[str]:
+        """The relative paths under this folder, if it exists, that match ``pattern``; meant for few entries."""
+        first, _, rest = pattern.partition("/")
+        statuses = self._fs.listStatus(self._path) if self.exists() else []
+        names = sorted(fnmatch.filter((status.getPath().getName() for status in statuses), first))
+        return [f"{name}/{below}" for name in names for below in (self / name).glob(rest)] if rest else names
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -62,6 +67,28 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self} to {target}")
 
+    def make_once(self, write: Callable[[str], object], drafts: str | None = None) -> bool:
+        """Unless this folder exists, let ``write`` fill a draft and give that this name; tells whether it did.
+
+        So the folder appears whole or not at all, and of two runs at once only one makes it. The draft
+        lies beside it, or in ``drafts`` if a reader watches the parent.
+        """
+        if self.exists():
+            return False
+        draft = ScratchFolder(self._spark, drafts or str(self.parent), "draft")
+        try:
+            write(str(draft))
+            draft.move_to(self)
+        except FileExistsError:
+            if not self.exists():
+                raise
+            return False
+        finally:
+            draft.remove()
+        # If another run got there at the same moment, the rename has put this run's folder inside of that one.
+        stray = OwnLocation(self._spark, f"{self}/{draft.name}")
+        return not stray.remove()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -69,7 +96,7 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
+    def publish_text(self, text: str) -> "OwnLocation":
         """Create this file so that readers see all of ``text`` or no file at all."""
         draft = self.parent / f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(draft._path, False)
@@ -78,17 +105,26 @@ class Location:
         finally:
             stream.close()
         draft.move_to(self)
+        return OwnLocation(self._spark, str(self))
+
 
+class OwnLocation(Location):
+    """A file or folder that this run made: the only kind that the library ever removes."""
 
-class ScratchFolder(Location):
-    """A folder with a fresh name under ``parent``: the only kind that the library ever removes."""
+    def __truediv__(self, name: str) -> "OwnLocation":
+        return OwnLocation(self._spark, f"{self}/{name}")
+
+    def remove(self) -> bool:
+        """Tells whether there was anything to remove."""
+        return self._fs.delete(self._path, True)
+
+
+class ScratchFolder(OwnLocation):
+    """A folder with a fresh name under ``parent``."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
 
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
-
     def remove_at_exit(self) -> None:
         self.make_folder()
         self._fs.deleteOnExit(self._path)

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,6 +13,7 @@ from nestlake.storage import ScratchFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, str] = {}
+_brief_folder: ContextVar[str | None] = ContextVar("brief_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,6 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
     """An unused path in the shared folder; whatever is put there goes when the application ends."""
+    if brief := _brief_folder.get():
+        return ScratchFolder(spark, brief, label)
     shared = shared_folder(spark)
     if shared not in _application_folders:
         folder = ScratchFolder(spark, shared, "nestlake")
@@ -52,15 +56,24 @@ def stage_and_measure(rows: DataFrame, measure: Column, path: str | None = None)
 
 
 @contextmanager
-def staged_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Stage ``rows`` as a table of the session ``spark`` for the length of the block only."""
-    folder = scratch_folder(spark, "stage")
+def brief_workspace(spark: SparkSession) -> Iterator[None]:
+    """All that this thread stages within the block goes when it ends, so a job that never ends piles nothing up."""
+    folder = scratch_folder(spark, "brief")
+    earlier = _brief_folder.set(str(folder))
     try:
-        yield _write_and_read(spark, rows, str(folder))
+        yield
     finally:
+        _brief_folder.reset(earlier)
         folder.remove()
 
 
+@contextmanager
+def staged_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Stage ``rows`` as a table of the session ``spark`` in a brief workspace."""
+    with brief_workspace(spark):
+        yield _write_and_read(spark, rows, str(scratch_folder(spark, "stage")))
+
+
 @contextmanager
 def staged_in_buckets(rows: DataFrame, keys: Sequence[str], buckets: int) -> Iterator[DataFrame]:
     """Stage ``rows`` for the length of the block so that joins on ``keys`` need not shuffle them.
