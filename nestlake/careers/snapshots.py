@@ -8,7 +8,7 @@ from nestlake.careers.lists import batting_rows, format_id
 from nestlake.functions.text import digits
 from nestlake.operators.latest import latest_per_key
 from nestlake.sinks.lake import Lake
-from nestlake.sinks.snapshots import MergeTable
+from nestlake.sinks.merging import MergeTable
 from nestlake.sources import tables
 from nestlake.workspace import staged_briefly
 

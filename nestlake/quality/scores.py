@@ -7,7 +7,8 @@ from nestlake.functions import matches, scoring
 from nestlake.operators.partitioning import with_column_once
 from nestlake.reports.innings import TOTAL_FIELDS, total_innings
 from nestlake.sources import grains, tables
-from nestlake.streaming.balls import INNINGS_KEY, current_messages, innings_scores
+from nestlake.sources.messages import INNINGS_KEY, current_messages
+from nestlake.streaming.balls import innings_scores
 
 _SCORE_PARTS = ("runs", "wickets", "legal_balls")
 

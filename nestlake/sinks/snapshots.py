@@ -6,60 +6,65 @@ current by one small file, which lists the folder of each partition. One writer
 """
 
 import json
-import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections import deque
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nestlake.sinks.folders import no_rows
-from nestlake.storage import Location
+from nestlake.storage import Location, OwnLocation, ScratchFolder
 
 # Spark's folder name for the partition of null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# What a change replaces stays for so many more changes, for the sake of readers that are under way.
+GRACE_VERSIONS = 2
+
+# The value of the partition column, or a tuple of values if there are several columns.
+Partition = int | None | tuple[int | None, ...]
+
 
 class SnapshotTable:
-    """A table at ``path``, partitioned by one integer column of its ``schema``."""
+    """A table at ``path``, partitioned by one or more integer columns of its ``schema``.
+
+    A writer removes what it wrote itself once that is superseded, so a running stream does not pile up
+    copies. What earlier runs left is listed by ``superseded_folders``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | Sequence[str]):
         self._spark = spark
         self._root = Location(spark, path)
         self._schema = schema
-        self._partition_by = partition_by
-        self._known_version = 0
+        self._partition_by = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+        self._own: dict[str, OwnLocation] = {}
+        self._superseded: deque[list[OwnLocation]] = deque()
 
     @property
     def version(self) -> int:
         """How many changes have been made current; 0 for a table that was never written."""
-        # Versions have no gaps, so growing strides find the last of a million in a few dozen looks.
-        stride = 1
-        while stride:
-            if self._snapshot_file(self._known_version + stride).exists():
-                self._known_version += stride
-                stride *= 2
-            else:
-                stride //= 2
-        return self._known_version
+        return max((int(name.removesuffix(".json")) for name in (self._root / "snapshots").glob("*.json")), default=0)
 
     @property
     def properties(self) -> dict:
         """What the changes so far recorded along with their rows."""
         return self._snapshot()["properties"]
 
-    def read(self, partitions: Collection[int | None] | None = None) -> DataFrame:
-        """The current rows, of all partitions or some. Later changes do not affect the result."""
+    def read(self, partitions: Collection[Partition] | None = None, **among: Collection[int]) -> DataFrame:
+        """The current rows of all ``partitions`` or some, or of those whose named column is ``among`` the values."""
         stored = self._snapshot()["partitions"]
-        wanted = stored if partitions is None else set(map(self._partition_name, partitions))
-        data = f"{self._root}/data"
-        folders = [f"{data}/{write}/{name}" for name, write in stored.items() if name in wanted]
-        if not folders:
+        wanted = stored.keys() if partitions is None else stored.keys() & map(self._partition_name, partitions)
+        for column, values in among.items():
+            steps = {f"{column}={value}" for value in values}
+            wanted = [name for name in wanted if steps.intersection(name.split("/"))]
+        if not wanted:
             return no_rows(self._spark, self._schema)
+        data = f"{self._root}/data"
+        folders = (f"{data}/{stored[name]}/{name}" for name in sorted(wanted))
         scan = self._spark.read.schema(self._schema).option("basePath", data).parquet(*folders)
         return scan.select(*self._schema.names)
 
-    def replace(self, rows: DataFrame, partitions: Collection[int | None] | None = None, **properties: object) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None, **properties: object) -> None:
         """Make ``rows`` the whole content of ``partitions``, by default of the table.
 
         The files of other partitions are not touched. Small partitions become one file each, and
@@ -67,30 +72,43 @@ class SnapshotTable:
         """
         earlier = self._snapshot()
         version = earlier["version"] + 1
-        write = self._root / f"data/write=v{version}-{uuid.uuid4().hex}"
-        balanced = rows.select(*self._schema.names).hint("rebalance", self._partition_by)
-        balanced.write.partitionBy(self._partition_by).parquet(str(write))
+        write = ScratchFolder(self._spark, f"{self._root}/data", f"write=v{version}")
+        balanced = rows.select(*self._schema.names).hint("rebalance", *self._partition_by)
+        balanced.write.partitionBy(*self._partition_by).parquet(str(write))
         current = dict.fromkeys(self._partitions_in(write), write.name)
         if partitions is not None:
             replaced = set(map(self._partition_name, partitions))
             if strays := current.keys() - replaced:
+                write.remove()
                 raise ValueError(f"rows fall outside the partitions to replace: {', '.join(sorted(strays))}")
             current |= {name: folder for name, folder in earlier["partitions"].items() if name not in replaced}
         snapshot = {"version": version, "partitions": current, "properties": earlier["properties"] | properties}
-        self._snapshot_file(version).publish_text(json.dumps(snapshot))
+        published = self._snapshot_file(version).publish_text(json.dumps(snapshot))
+        self._own |= {write.name: write, published.name: published}
+        self._clear_own(earlier["partitions"], current, published.name)
 
     def superseded_folders(self) -> list[str]:
         """The partition folders that the current snapshot does not use, for a retention job to clear."""
         data, current = self._root / "data", self._snapshot()["partitions"]
         return [
             f"{data}/{write}/{name}"
-            for write in data.child_names()
+            for write in data.glob("write=*")
             for name in self._partitions_in(data / write)
             if current.get(name) != write
         ]
 
+    def _clear_own(self, earlier: dict[str, str], current: dict[str, str], snapshot_name: str) -> None:
+        """Queue what this writer made and the latest change superseded, and remove what has had its grace."""
+        in_use = {snapshot_name, *current.values()}
+        whole = [self._own.pop(name) for name in self._own.keys() - in_use]
+        replaced = earlier.items() - current.items()
+        self._superseded.append(whole + [self._own[write] / name for name, write in replaced if write in self._own])
+        if len(self._superseded) > GRACE_VERSIONS:
+            for location in self._superseded.popleft():
+                location.remove()
+
     def _partitions_in(self, write: Location) -> list[str]:
-        return [name for name in write.child_names() if name.startswith(f"{self._partition_by}=")]
+        return write.glob("/".join(f"{column}=*" for column in self._partition_by))
 
     def _snapshot(self) -> dict:
         if version := self.version:
@@ -100,49 +118,6 @@ class SnapshotTable:
     def _snapshot_file(self, version: int) -> Location:
         return self._root / f"snapshots/{version:010}.json"
 
-    def _partition_name(self, value: int | None) -> str:
-        return f"{self._partition_by}={NULL_PARTITION if value is None else value}"
-
-
-class MergeTable:
-    """A snapshot table partitioned by periods of time, of which a merge rewrites only those it touches.
-
-    Changes nearly always concern recent rows, so a merge writes a period or two however long the
-    table's history is; of the other periods it reads only the ``keys``. A row's period is that of its
-    column ``time``, and no key may be null. The first merge fixes the ``period_days``.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], time: str, period_days: int
-    ):
-        self._table = SnapshotTable(spark, path, StructType(list(schema)).add("period", "integer"), "period")
-        self._keys = list(keys)
-        self._period_days = self._table.properties.get("period_days", period_days)
-        self._period = F.floor(F.unix_date(F.to_date(time)) / self._period_days).cast("int")
-
-    def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        return self._table.read(periods).drop("period")
-
-    def merge(
-        self, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch_id: int | None = None
-    ) -> DataFrame:
-        """Store ``reduce`` of the stored rows together with ``changes``; returns the touched periods.
-
-        ``changes`` is read more than once. ``reduce`` may only combine rows of the same keys, and
-        must give each result the time of one of them. Changes that must not be applied twice come
-        with an increasing ``batch_id``; one that was merged before is skipped.
-        """
-        touched = self._touched_periods(changes)
-        progress = {} if batch_id is None else {"batch_id": batch_id}
-        is_replay = batch_id is not None and batch_id <= self._table.properties.get("batch_id", -1)
-        if touched and not is_replay:
-            merged = reduce(self.read(touched).unionByName(changes)).withColumn("period", self._period)
-            self._table.replace(merged, touched, period_days=self._period_days, **progress)
-        return self.read(touched)
-
-    def _touched_periods(self, changes: DataFrame) -> list[int]:
-        """The periods of ``changes``, and those that hold a row of one of their keys."""
-        places = self._table.read().select(*self._keys, "period").distinct()
-        holding = places.join(changes.select(self._keys).distinct(), self._keys, "left_semi")
-        periods = holding.select("period").union(changes.select(self._period)).distinct()
-        return [period for (period,) in periods.collect()]
+    def _partition_name(self, partition: Partition) -> str:
+        values = zip(self._partition_by, partition if isinstance(partition, tuple) else [partition], strict=True)
+        return "/".join(f"{column}={NULL_PARTITION if value is None else value}" for column, value in values)

@@ -1,84 +1,126 @@
 """Folder trees of whole files, as rows of ``file_path``, ``modified_at`` and ``content``.
 
-Paths are relative to the tree's root, and a single file is a tree of one. Contents come through
-Spark's own file source. That source passes over empty files and hidden names, which a load has to
-account for, so tasks also list the tree and supply those.
+Paths are relative to the tree's root, and a single file is a tree of one. Spark's own file source
+keeps an entry for every file in one process, and passes over empty files and hidden names. Here tasks
+list the tree into a table, and other tasks read the paths that are dealt to them.
 """
 
 import functools
+import itertools
+import math
+import os
 import posixpath
-import re
 import uuid
+from collections import deque
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from nestlake.functions.dates import as_utc_time
-from nestlake.functions.paths import is_hidden
-from nestlake.session import few_listing_tasks
+from nestlake.operators.partitioning import task_count
+from nestlake.operators.profile import content_digest
 from nestlake.sources import tables
 from nestlake.storage import Location, ScratchFolder, open_file_system
-from nestlake.workspace import scratch_folder
+from nestlake.workspace import scratch_folder, stage_and_measure
 
-# By default a stream ignores files that are a week older than the newest it has seen.
-ANY_FILE_AGE = "36500d"
+# A task that has opened this many folders beyond its own, or listed this many entries, hands back the
+# folders that it has found, to be dealt out anew.
+_FOLDERS_PER_TURN = 64
+_ENTRIES_PER_TURN = 10_000
 
-# The folders of this many top levels are dealt out to tasks, each of which lists all that is below.
-_DEALT_LEVELS = 2
+# Reading is divided by bytes, with a charge for opening each file.
+_BYTES_PER_TASK = 128 << 20
+_BYTES_PER_OPEN = 256 << 10
+_BYTES_PER_BATCH = 1 << 20
 
-_ENTRY_COLUMNS = "file_path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
 _ENTRY_SCHEMA = pa.schema(
     {"file_path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
 )
-_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_SCHEMA = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us"), "content": pa.binary()})
+
+
+@dataclass(frozen=True)
+class Listing:
+    """The ``files`` of a tree at one moment, as a stored table of ``file_path``, ``size_bytes`` and ``modified_at``."""
+
+    root_uri: str
+    files: DataFrame
+    file_count: int
+    total_bytes: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: str) -> "Listing":
+        """List ``source``, at any depth, without any process holding all of its paths."""
+        location = Location(spark, source)
+        if not location.exists():
+            raise FileNotFoundError(source)
+        root, start = (location.parent, location.name) if location.is_file() else (location, "")
+        table = scratch_folder(spark, "listing")
+        folders = spark.range(1, numPartitions=1).select(F.lit(start).alias("file_path"))
+        file_count = total_bytes = 0
+        for turn in itertools.count():
+            measure = F.struct(F.count_if("is_folder"), _count_and_bytes())
+            entries, (waiting, size) = stage_and_measure(_opened(folders, root.uri), measure, f"{table}/turn={turn}")
+            file_count, total_bytes = file_count + size[0], total_bytes + size[1]
+            if not waiting:
+                break
+            tasks = min(waiting, task_count(spark))
+            folders = entries.where("is_folder").select("file_path").repartition(tasks, "file_path")
+        files = spark.read.schema(entries.schema).parquet(str(table)).where("NOT is_folder").drop("is_folder", "turn")
+        return cls(root.uri, files, file_count, total_bytes)
+
+    def only(self, files: DataFrame) -> "Listing":
+        """The listing of those of this one's rows that are in ``files``."""
+        staged, (file_count, total_bytes) = stage_and_measure(files.select(self.files.columns), _count_and_bytes())
+        return replace(self, files=staged, file_count=file_count, total_bytes=total_bytes)
+
+    def fingerprint(self) -> str:
+        """A text that changes whenever a file is added, removed or rewritten."""
+        (combined,) = self.files.agg(F.bit_xor(F.xxhash64(*self.files.columns))).first()
+        return f"{self.root_uri} {self.file_count} {combined}"
+
+    def read(self, missing_ok: bool = False) -> DataFrame:
+        """Every file with its whole text, null if it is empty. One that has gone is an error unless ``missing_ok``."""
+        root_uri = self.root_uri
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = open_file_system(root_uri)
+            rows, held = [], 0
+            for entry in (entry for batch in batches for entry in batch.to_pylist()):
+                try:
+                    with system.open_input_file(posixpath.join(root, entry["file_path"])) as file:
+                        content = file.read()
+                except FileNotFoundError:
+                    if missing_ok:
+                        continue
+                    raise
+                rows.append(entry | {"content": content or None})
+                held += len(content) + len(entry["file_path"])
+                if held >= _BYTES_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(rows, _FILE_SCHEMA)
+                    rows, held = [], 0
+            yield pa.RecordBatch.from_pylist(rows, _FILE_SCHEMA)
+
+        needed = math.ceil((self.total_bytes + self.file_count * _BYTES_PER_OPEN) / _BYTES_PER_TASK)
+        tasks = max(needed, self.files.sparkSession.sparkContext.defaultParallelism)
+        dealt = self.files.select("file_path", "modified_at").repartition(tasks, "file_path")
+        filled = dealt.mapInArrow(read, _spark_schema(_FILE_SCHEMA))
+        return filled.withColumn("content", F.col("content").cast("string"))
 
 
 def list_files(spark: SparkSession, source: str) -> DataFrame:
     """``file_path``, ``size_bytes`` and ``modified_at`` of every file under ``source``, at any depth."""
-    root, start = _root_and_start(spark, source)
-    entries = spark.range(1, numPartitions=1).select(F.lit(start).alias("file_path"), F.lit(True).alias("is_folder"))
-    for level in range(_DEALT_LEVELS + 1):
-        if level:
-            entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
-        entries = _open_folders(entries, root.uri, recursive=level == _DEALT_LEVELS)
-    return entries.where(~F.col("is_folder")).drop("is_folder")
+    return Listing.of(spark, source).files
 
 
 def read_files(spark: SparkSession, source: str) -> DataFrame:
     """Every file under ``source`` with its whole text, which is null for an empty file."""
-    with few_listing_tasks(spark):
-        scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_literal_path(spark, source))
-    return _as_file_rows(scan, source).unionByName(overlooked_files(spark, source))
-
-
-def stream_files(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
-    """The files under ``source`` as they land, however old they are, less the overlooked ones."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_COLUMNS)
-    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    with few_listing_tasks(spark):
-        return _as_file_rows(reader.load(_literal_path(spark, source)), source)
-
-
-def overlooked_files(spark: SparkSession, source: str) -> DataFrame:
-    """The files that Spark's file source passes over: empty ones and those with hidden names."""
-    root_uri = _root_and_start(spark, source)[0].uri
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = open_file_system(root_uri)
-        for batch in batches:
-            for index, entry in enumerate(batch.to_pylist()):
-                content = None
-                if entry["size_bytes"]:
-                    with system.open_input_stream(posixpath.join(root, entry["file_path"]), compression=None) as file:
-                        content = file.read()
-                yield batch.slice(index, 1).append_column("content", pa.array([content], pa.binary()))
-
-    listed = list_files(spark, source).where((F.col("size_bytes") == 0) | is_hidden(F.col("file_path")))
-    filled = listed.mapInArrow(read, "file_path string, size_bytes bigint, modified_at timestamp_ntz, content binary")
-    return filled.select("file_path", "modified_at", F.col("content").cast("string"))
+    return Listing.of(spark, source).read()
 
 
 def unpack_files(files: DataFrame, target: str) -> int:
@@ -121,50 +163,65 @@ def unpacked_match_files(spark: SparkSession, data_dir: str) -> str:
     return root
 
 
-def _existing(spark: SparkSession, source: str) -> Location:
-    location = Location(spark, source)
-    if not location.exists():
-        raise FileNotFoundError(source)
-    return location
-
-
-def _root_and_start(spark: SparkSession, source: str) -> tuple[Location, str]:
-    """The folder that paths are relative to, and the path of ``source`` in it."""
-    location = _existing(spark, source)
-    return (location.parent, location.name) if location.is_file() else (location, "")
+def unpack_once(files: DataFrame, parent: str) -> str:
+    """The root of ``files`` unpacked under ``parent``. The same rows give the same folder, which is written once."""
+    root = Location(files.sparkSession, f"{parent}/{content_digest(files)}")
+    root.make_once(lambda draft: unpack_files(files, draft))
+    return str(root)
 
 
-def _literal_path(spark: SparkSession, source: str) -> str:
-    """``source`` with the characters escaped that a reader would take for wildcards."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(_existing(spark, source)))
+def _count_and_bytes() -> Column:
+    """Of the files among some entries; folders have no size."""
+    return F.array(F.count("size_bytes"), F.coalesce(F.sum("size_bytes"), F.lit(0)))
 
 
-def _as_file_rows(scan: DataFrame, source: str) -> DataFrame:
-    root = str(_root_and_start(scan.sparkSession, source)[0]).rstrip("/")
-    files = scan.where(F.col("length") > 0).select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        as_utc_time(F.col("modificationTime")).alias("modified_at"),
-        F.col("content").cast("string"),
-    )
-    return files.where(~is_hidden(F.col("file_path")))
+def _spark_schema(schema: pa.Schema) -> StructType:
+    return from_arrow_schema(schema, prefer_timestamp_ntz=True)
 
 
-def _open_folders(entries: DataFrame, root_uri: str, recursive: bool) -> DataFrame:
-    """Replace every folder among ``entries`` by what it holds."""
+def _opened(folders: DataFrame, root_uri: str) -> DataFrame:
+    """The files in and below ``folders``, and the folders below them that are still to be opened."""
 
     def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = open_file_system(root_uri)
-        tree = fs.SubTreeFileSystem(root, system)
         for batch in batches:
-            listed = batch.to_pylist()
-            yield pa.RecordBatch.from_pylist([entry for entry in listed if not entry["is_folder"]], _ENTRY_SCHEMA)
-            for path in (entry["file_path"] for entry in listed if entry["is_folder"]):
-                itself = tree.get_file_info(path)
-                found = [itself] if itself.is_file else tree.get_file_info(fs.FileSelector(path, recursive=recursive))
-                yield pa.RecordBatch.from_pylist(list(map(_entry, found)), _ENTRY_SCHEMA)
+            entries = _walk(system, root, batch["file_path"].to_pylist())
+            while some := list(itertools.islice(entries, _ENTRIES_PER_TURN)):
+                yield pa.record_batch(list(map(list, zip(*some))), schema=_ENTRY_SCHEMA)
 
-    return entries.mapInArrow(open_folders, _ENTRY_COLUMNS)
+    return folders.mapInArrow(open_folders, _spark_schema(_ENTRY_SCHEMA))
 
 
-def _entry(info: fs.FileInfo) -> dict:
-    return {"file_path": info.path, "is_folder": not info.is_file, "size_bytes": info.size, "modified_at": info.mtime}
+def _walk(system: fs.FileSystem, root: str, dealt: list[str]) -> Iterator[tuple]:
+    """Open all the folders ``dealt`` to this task, and then, for one turn, those found in them."""
+    waiting, found, listed = deque(dealt), 0, 0
+    for opened in itertools.count():
+        if not waiting or (opened >= len(dealt) and listed >= _ENTRIES_PER_TURN):
+            break
+        for path, is_folder, *facts in _entries(system, root, waiting.popleft()):
+            listed, found = listed + 1, found + is_folder
+            if is_folder and found <= _FOLDERS_PER_TURN:
+                waiting.append(path)
+            else:
+                yield path, is_folder, *facts
+    yield from ((path, True, None, None) for path in waiting)
+
+
+def _entries(system: fs.FileSystem, root: str, path: str) -> Iterator[tuple]:
+    """What lies directly in the folder ``path``, or that file itself.
+
+    A mounted folder is streamed. Arrow's clients for remote stores give one folder's entries at once.
+    """
+    full = posixpath.join(root, path).rstrip("/")
+    itself = system.get_file_info(full)
+    if itself.is_file:
+        path, found = posixpath.dirname(path), [itself]
+    elif isinstance(system, fs.LocalFileSystem):
+        found = (system.get_file_info(entry.path) for entry in os.scandir(full))
+    else:
+        found = system.get_file_info(fs.FileSelector(full))
+    for info in found:
+        if info.is_file:
+            yield posixpath.join(path, info.base_name), False, info.size, info.mtime
+        elif info.type == fs.FileType.Directory:
+            yield posixpath.join(path, info.base_name), True, None, None

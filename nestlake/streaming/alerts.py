@@ -28,19 +28,17 @@ class WicketAlerts(StreamJob):
     meets those in its own slot and the next, so the state of a busy innings is spread over tasks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, late_limit: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._late_limit = late_limit
         self._alerts = BatchTable(spark, f"{folder}/alerts", StructType.fromDDL(_ALERT_COLUMNS))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         reports = stream.where(feed.is_timed_first_report() & feed.is_wicket())
         narrow = reports.select("event_id", "match_id", "innings_no", "player_out", "bowled_at")
+        wickets = feed.once_each(narrow).withColumn("clock", feed.bowled_instant()).drop("bowled_at")
         slot = F.floor(F.unix_seconds("clock") / ALERT_WITHIN.seconds)
 
         def side(name: str, *slots: Column) -> DataFrame:
-            # Each side needs a watermark of its own: one that both share clears the state of only one.
-            wickets = feed.once_each(narrow, "bowled_at", self._late_limit).drop("bowled_at")
             return wickets.withColumn("slot", F.explode(F.array(*slots))).withColumnsRenamed(
                 {"event_id": f"{name}_event_id", "player_out": f"{name}_out", "clock": f"{name}_at"}
             )

@@ -4,17 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nestlake.operators.latest import latest_per_key
 from nestlake.sinks.batches import BatchTable
 from nestlake.sinks.lake import Lake
-from nestlake.sinks.snapshots import MergeTable
+from nestlake.sinks.merging import MergeTable
 from nestlake.sources import schemas, tables
+from nestlake.sources.messages import BALL_KEY, INNINGS_KEY, current_messages, is_voided
 from nestlake.streaming import feed
 from nestlake.streaming.job import StreamJob
 
-INNINGS_KEY = ("match_id", "innings_no")
-BALL_KEY = (*INNINGS_KEY, "over_no", "ball_no")
-
 _BALL_VALUES = (
     "revision",
     "event_id",
@@ -32,14 +29,9 @@ _SCORE_COLUMNS = (
 )
 
 
-def current_messages(messages: DataFrame) -> DataFrame:
-    """Each ball's message of the highest revision; among rivals, the last one sent."""
-    return latest_per_key(messages, BALL_KEY, ["revision", "sent_at", "event_id"])
-
-
 def innings_scores(current: DataFrame) -> DataFrame:
     """The score of every innings from its balls' current messages; withdrawn balls add nothing."""
-    stands = ~feed.is_voided()
+    stands = ~is_voided()
     return current.groupBy(*INNINGS_KEY).agg(
         F.sum(F.when(stands, feed.runs()).otherwise(0)).alias("runs"),
         F.count_if(stands & feed.is_wicket()).alias("wickets"),
@@ -61,10 +53,10 @@ class CurrentBalls(StreamJob):
         self._balls = MergeTable(spark, f"{folder}/balls", schemas.BALL_FEED, INNINGS_KEY, "sent_at", period_days)
 
     def apply_batch(self, messages: DataFrame, batch_id: int) -> None:
-        self._balls.merge(messages, current_messages)
+        self._balls.merge(messages, current_messages, batch_id)
 
     def result(self) -> DataFrame:
-        return self._balls.read().where(~feed.is_voided()).select(*BALL_KEY, *_BALL_VALUES)
+        return self._balls.read().where(~is_voided()).select(*BALL_KEY, *_BALL_VALUES)
 
 
 class LiveScores(StreamJob):
@@ -79,7 +71,7 @@ class LiveScores(StreamJob):
         self.published = BatchTable(spark, f"{folder}/scores", StructType.fromDDL(_SCORE_COLUMNS))
 
     def apply_batch(self, messages: DataFrame, batch_id: int) -> None:
-        scores = innings_scores(self._balls.merge(messages, current_messages))
+        scores = innings_scores(self._balls.read(self._balls.merge(messages, current_messages, batch_id)))
         mentioned = messages.select(*INNINGS_KEY).distinct()
         self.published.append(scores.join(mentioned, list(INNINGS_KEY)), batch_id)
 

@@ -8,14 +8,17 @@ from pyspark.sql.types import StructType
 
 from nestlake.functions import matches
 from nestlake.operators.joins import salted_join
+from nestlake.operators.partitioning import bucket_count, bucket_of
 from nestlake.sinks.batches import BatchTable
 from nestlake.sinks.lake import Lake
+from nestlake.sinks.snapshots import SnapshotTable
 from nestlake.sources import tables
 from nestlake.streaming import feed
 from nestlake.streaming.job import StreamJob
-from nestlake.workspace import staged_briefly
+from nestlake.workspace import scratch_folder, staged_briefly
 
 LATE_AFTER = timedelta(minutes=10)
+MATCHES_PER_BUCKET = 500_000
 
 _MESSAGE_COLUMNS = (
     "event_id bigint, match_id string, batter string, bowled_at timestamp_ntz, runs bigint, is_late boolean, "
@@ -26,32 +29,39 @@ _MESSAGE_COLUMNS = (
 class EnrichedFeed(StreamJob):
     """Appends each message once, with the details that the archive ``docs`` has of its match.
 
-    The archive is cut down to the matches of each batch before the join, and a match that floods a
-    batch is split over tasks.
+    The details are stored once for each start of the job, in buckets of which a batch reads only those
+    of its own matches. A match that floods a batch is split over tasks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, docs: DataFrame, late_limit: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, docs: DataFrame, matches_per_bucket: int = MATCHES_PER_BUCKET):
         super().__init__(spark, folder)
-        self._late_limit = late_limit
         self._messages = BatchTable(spark, f"{folder}/messages", StructType.fromDDL(_MESSAGE_COLUMNS))
-        self._details = docs.select(
+        self._bucket = bucket_of(["match_id"], bucket_count(docs.count(), matches_per_bucket)).alias("bucket")
+        details = docs.select(
             "match_id",
             F.lit(True).alias("known_match"),
             "info.venue",
             "info.match_type",
             matches.event_stage().alias("event_stage"),
+            self._bucket,
         )
+        self._details = SnapshotTable(spark, str(scratch_folder(spark, "details")), details.schema, "bucket")
+        self._details.replace(details)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         narrow = stream.select("event_id", "match_id", "batter", "bowled_at", "sent_at", feed.runs().alias("runs"))
-        fresh = feed.once_each(narrow, "sent_at", self._late_limit)
         is_late = F.col("sent_at") > F.col("bowled_at") + F.lit(LATE_AFTER)
-        return fresh.withColumn("is_late", is_late).drop("sent_at", "clock")
+        return feed.once_each(narrow).withColumn("is_late", is_late).drop("sent_at")
+
+    def details_of(self, messages: DataFrame) -> DataFrame:
+        """The details of those matches that the ``messages`` are about."""
+        match_ids = messages.select("match_id").distinct()
+        buckets = [bucket for (bucket,) in messages.select(self._bucket).distinct().collect()]
+        return self._details.read(buckets).join(match_ids, "match_id", "left_semi")
 
     def apply_batch(self, messages: DataFrame, batch_id: int) -> None:
         with staged_briefly(self.spark, messages) as fresh:
-            details = self._details.join(fresh.select("match_id").distinct(), "match_id", "left_semi")
-            enriched = salted_join(fresh, details, ["match_id"], "left", spread_by=["event_id"])
+            enriched = salted_join(fresh, self.details_of(fresh), ["match_id"], "left", spread_by=["event_id"])
             self._messages.append(enriched.fillna({"known_match": False}), batch_id)
 
     def result(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from nestlake.functions.dates import as_utc_time
 from nestlake.sinks.batches import BatchTable
 from nestlake.sinks.lake import Lake
-from nestlake.sinks.snapshots import MergeTable
+from nestlake.sinks.merging import MergeTable
 from nestlake.sources import tables
 from nestlake.streaming import feed
 from nestlake.streaming.job import StreamJob
@@ -35,16 +35,15 @@ class TeamRunWindows(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, late_limit: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._late_limit = late_limit
         self.published = BatchTable(spark, f"{folder}/windows", StructType.fromDDL(_WINDOW_COLUMNS))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         reports = stream.where(feed.is_timed_first_report() & F.col("batting_team").isNotNull()).select(
             "event_id", "batting_team", "bowled_at", feed.runs().alias("runs"), feed.is_wicket().alias("is_wicket")
         )
-        fresh = feed.once_each(reports, "bowled_at", self._late_limit)
+        fresh = feed.once_each(reports).withColumn("clock", feed.bowled_instant())
         windows = fresh.groupBy("batting_team", F.window("clock", WINDOW_LENGTH, WINDOW_SLIDE)).agg(
             F.count("*").alias("deliveries"), F.sum("runs").alias("runs"), F.count_if("is_wicket").alias("wickets")
         )
@@ -66,18 +65,15 @@ class PlaySessions(StreamJob):
     per gap of the clock, however many messages it has.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, late_limit: str | None = None, period_days: int = feed.LIVE_PERIOD_DAYS
-    ):
+    def __init__(self, spark: SparkSession, folder: str, period_days: int = feed.LIVE_PERIOD_DAYS):
         super().__init__(spark, folder)
-        self._late_limit = late_limit
         schema = StructType.fromDDL(_SESSION_COLUMNS)
         self._sessions = MergeTable(spark, f"{folder}/sessions", schema, ["match_id"], "session_start", period_days)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         reports = stream.where(feed.is_timed_first_report())
         narrow = reports.select("event_id", "match_id", "bowled_at", feed.runs().alias("runs"))
-        return feed.once_each(narrow, "bowled_at", self._late_limit)
+        return feed.once_each(narrow)
 
     def apply_batch(self, reports: DataFrame, batch_id: int) -> None:
         stretches = reports.groupBy("match_id", F.window("bowled_at", f"{SESSION_GAP.seconds} seconds")).agg(

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from nestlake.functions import scoring
 from nestlake.functions.dates import as_instant
+from nestlake.operators.profile import content_digest
 from nestlake.sources import schemas
-from nestlake.sources.landing import ANY_FILE_AGE
-from nestlake.streaming.job import StreamJob
-from nestlake.workspace import scratch_folder
+from nestlake.sources.messages import is_voided
+from nestlake.storage import Location
+from nestlake.streaming.job import ANY_FILE_AGE, StreamJob
 
 # The days per partition of a merged table: small for a live job, which rewrites the latest partition
 # in every batch, and large for a replay, whose few batches each span years.
@@ -28,36 +29,36 @@ def replay(job: StreamJob, feed: DataFrame, instalments: int = 3) -> DataFrame:
     """Backfill ``job`` from a recorded ``feed``, and return its result.
 
     The feed is cut by time of sending into about equal instalments. After each one arrives, the job
-    is started from its checkpoint, catches up and stops.
+    is started from its checkpoint, catches up and stops. The instalments lie beside that checkpoint,
+    so a replay that was stopped carries on with the batch that it had begun.
     """
-    shares = [number / instalments for number in range(1, instalments + 1)]
-    cuts = feed.agg(F.percentile_approx("sent_at", shares).cast("array<string>")).first()[0] or []
-    instalment = sum(((F.col("sent_at") > F.lit(cut).cast("timestamp_ntz")).cast("int") for cut in cuts[:-1]), F.lit(0))
-    waiting, inbox = scratch_folder(job.spark, "feed"), scratch_folder(job.spark, "inbox")
-    feed.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(str(waiting))
+
+    def write_instalments(folder: str) -> None:
+        shares = [number / instalments for number in range(1, instalments + 1)]
+        cuts = feed.agg(F.percentile_approx("sent_at", shares).cast("array<string>")).first()[0] or []
+        is_after = (F.col("sent_at") > F.lit(cut).cast("timestamp_ntz") for cut in cuts[:-1])
+        instalment = sum((after.cast("int") for after in is_after), F.lit(0))
+        feed.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(folder)
+
+    waiting = Location(job.spark, f"{job.folder}/recordings/{content_digest(feed.select('event_id'))}")
+    waiting.make_once(write_instalments)
+    inbox = Location(job.spark, f"{job.folder}/inbox")
     inbox.make_folder()
-    for name in waiting.child_names():
-        if name.startswith("instalment="):
-            (waiting / name).move_to(inbox / name.replace("=", "-"))
-            job.catch_up(read_feed(job.spark, str(inbox)))
+    if not inbox.is_empty():
+        job.catch_up(read_feed(job.spark, str(inbox)))
+    for name in waiting.glob("instalment=*"):
+        (waiting / name).move_to(inbox / f"{waiting.name}-{name.replace('=', '-')}")
+        job.catch_up(read_feed(job.spark, str(inbox)))
     return job.result()
 
 
-def once_each(messages: DataFrame, time: str, late_limit: str | None = None) -> DataFrame:
-    """Drop the messages that were delivered before, and add ``clock``: their ``time`` as an instant.
-
-    By default a message counts however late it comes, at the price of one id of state per message.
-    A feed that promises a ``late_limit``, such as '7 days', lets this and all later steps forget
-    what is older; a message that breaks the promise is then dropped.
-    """
-    timed = messages.withColumn("clock", as_instant(F.col(time)))
-    if late_limit is None:
-        return timed.dropDuplicates(["event_id"])
-    return timed.withWatermark("clock", late_limit).dropDuplicates(["event_id", "clock"])
+def once_each(messages: DataFrame) -> DataFrame:
+    """Drop the messages that were delivered before, however long ago, at the price of one id of state each."""
+    return messages.dropDuplicates(["event_id"])
 
 
-def is_voided() -> Column:
-    return F.col("voided").eqNullSafe(True)
+def bowled_instant() -> Column:
+    return as_instant(F.col("bowled_at"))
 
 
 def is_timed_first_report() -> Column:

@@ -1,19 +1,22 @@
 """Match files picked up as they land."""
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nestlake.functions import paths
 from nestlake.sinks.batches import BatchTable
 from nestlake.sinks.lake import Lake
-from nestlake.sources import landing, match_json, tables
-from nestlake.streaming.job import StreamJob
+from nestlake.sources import landing, match_json, schemas, tables
+from nestlake.storage import Location
+from nestlake.streaming.job import ANY_FILE_AGE, StreamJob
 from nestlake.warehouse.deliveries import build_deliveries
-from nestlake.workspace import staged_briefly
+from nestlake.workspace import brief_workspace, staged_briefly
 
-# The batch under which the files are stored that the stream cannot see.
-SWEEP_BATCH = -1
+FILES_PER_BATCH = 10_000
 
 _DELIVERY_COLUMNS = (
     "file_path string, match_id string, innings_no int, delivery_no int, team string, over bigint, "
@@ -21,18 +24,58 @@ _DELIVERY_COLUMNS = (
     "extras_noballs bigint, extras_penalty bigint, extras_wides bigint, event_stage string, season int"
 )
 _QUARANTINE_COLUMNS = "file_path string, status string, content string"
+_PACKED = StructType(list(schemas.MATCH_FILES)).add("size_bytes", "long")
 
 
 class MatchIngest(StreamJob):
     """Appends the deliveries of each landed file once, by season, and sets unreadable files aside.
 
-    Its stream is ``landing.stream_files``.
+    ``collect`` packs the files that are new into Parquet, and the job's stream, ``arrivals``, reads
+    those packs. So the record of what was seen is a table, not a list in memory, and a batch can be
+    replayed after its files have been moved away.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH):
         super().__init__(spark, folder)
         self._deliveries = BatchTable(spark, f"{folder}/deliveries", StructType.fromDDL(_DELIVERY_COLUMNS), ["season"])
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", StructType.fromDDL(_QUARANTINE_COLUMNS))
+        self._packs = Location(spark, f"{folder}/arrivals")
+        self._packs.make_folder()
+        self._packs_per_batch = min(spark.sparkContext.defaultParallelism, files_per_batch)
+        self._files_per_pack = math.ceil(files_per_batch / self._packs_per_batch)
+
+    def follow(self, source: str, every: str | None = None) -> None:
+        """Take in what has landed under ``source``: once, or at ``every`` interval until the stream is stopped."""
+        self.collect(source)
+        if not every:
+            return self.catch_up(self.arrivals())
+        (pause,) = self.spark.range(1).select(F.expr(f"INTERVAL {every}")).first()
+        query = self.start(self.arrivals(), every)
+        try:
+            while not query.awaitTermination(pause.total_seconds()):
+                self.collect(source)
+        finally:
+            query.stop()
+
+    def collect(self, source: str) -> int:
+        """Pack the files under ``source`` that were not seen before; returns how many.
+
+        Uploads in flight wait. A hidden file counts, and does not count again once it is renamed.
+        """
+        with brief_workspace(self.spark):
+            listing = landing.Listing.of(self.spark, source)
+            fresh = listing.only(self._unseen(listing.files))
+            if fresh.file_count:
+                size = F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint")
+                packs = fresh.read(missing_ok=True).withColumn("size_bytes", size)
+                write = packs.write.option("maxRecordsPerFile", self._files_per_pack).parquet
+                (self._packs / uuid.uuid4().hex).make_once(write, drafts=self.folder)
+        return fresh.file_count
+
+    def arrivals(self) -> DataFrame:
+        """The stream of all files that have been or will be collected."""
+        options = {"recursiveFileLookup": True, "maxFilesPerTrigger": self._packs_per_batch, "maxFileAge": ANY_FILE_AGE}
+        return self.spark.readStream.schema(schemas.MATCH_FILES).options(**options).parquet(str(self._packs))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return match_json.parse_files(stream)
@@ -42,20 +85,23 @@ class MatchIngest(StreamJob):
             self._deliveries.append(build_deliveries(match_json.readable(parsed), "file_path"), batch_id)
             self.quarantine.append(match_json.unreadable(parsed), batch_id)
 
-    def sweep(self, source: str) -> None:
-        """Account for the empty and hidden files under ``source``; each sweep replaces the one before."""
-        self.apply_batch(self.transform(landing.overlooked_files(self.spark, source)), SWEEP_BATCH)
-
     def result(self) -> DataFrame:
         return self._deliveries.read()
 
+    def _unseen(self, files: DataFrame) -> DataFrame:
+        path = F.col("file_path")
+        present = files.where(~paths.is_in_flight(path))
+        seen = self.spark.read.schema(_PACKED).option("recursiveFileLookup", True).parquet(str(self._packs))
+        traits = F.struct(paths.unhidden(path), "size_bytes", "modified_at").alias("traits")
+        renamed = seen.where(paths.unhidden(path) != path).join(present, "file_path", "left_anti").select(traits)
+        return present.join(seen, "file_path", "left_anti").select("*", traits).join(renamed, "traits", "left_anti")
+
 
 def stream_match_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Pick up the match files in several batches and append their deliveries, each file exactly once."""
     lake = Lake(spark, out_dir)
     source = lake.folder("landing")
     file_count = landing.unpack_files(tables.match_files(spark, data_dir), source)
-    job = MatchIngest(spark, lake.folder("live/match_ingest"))
-    job.catch_up(landing.stream_files(spark, source, files_per_batch=math.ceil(file_count / batches) or 1))
-    job.sweep(source)
+    job = MatchIngest(spark, lake.folder("live/match_ingest"), files_per_batch=math.ceil(file_count / batches) or 1)
+    job.follow(source)
     return job.result()

@@ -8,7 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from nestlake.operators.partitioning import task_count
 from nestlake.session import few_listing_tasks, session_settings
 
-# Unless a job is given a limit on lateness, no watermark clears its state. RocksDB keeps that state
+# By default a stream ignores files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
+# A message counts however late it comes, so no watermark clears a job's state. RocksDB keeps that state
 # off the heap and uploads only the changes of each batch, and a join needs only one store per task.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -26,7 +26,8 @@ TEXT_CASES = {
     paths.file_stem: {"raw/v1.1/7 (1).old.json": "7 (1).old", "v1.1/README": "README", "a+b%20.json": "a+b%20"},
     paths.file_extension: {"raw/v1.1/7.old.json": "json", "v1.1/README": "", "dot.": ""},
     paths.folder_of: {"raw/v1.1/7.json": "raw/v1.1", "7.json": ""},
-    paths.is_hidden: {"_a/b.json": True, "a/.b": True, "a_/b.c": False},
+    paths.unhidden: {"_a/b.json": "a/b.json", "a/._b": "a/b", "a_/b.c": "a_/b.c"},
+    paths.is_in_flight: {"a/7.json._COPYING_": True, "a/_temporary/7.json": True, "a/.7.json": False},
 }
 
 

@@ -16,6 +16,7 @@ TREE = {
     "_drafts/4.json": "hidden folder",
     "a b/.5.json": "hidden file",
     "a b/empty.json": None,
+    "12:30/a:b.json": "colons",
     "packed.gz": "not packed at all",
 }
 
@@ -29,6 +30,19 @@ def test_a_packed_folder_unpacks_and_reads_back_exactly(spark, tmp_path):
     assert_rows(landing.list_files(spark, root).select("file_path", "size_bytes"), sizes)
 
 
+def test_one_large_folder_is_read_by_many_tasks_and_many_folders_are_dealt_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "_ENTRIES_PER_TURN", 30)
+    monkeypatch.setattr(landing, "_FOLDERS_PER_TURN", 4)
+    contents = {f"raw/2014/{number}.json": str(number) for number in range(200)}
+    contents |= {f"old/{number}/a/b/c/d/e/f/{number}.json": "deep" for number in range(12)}
+    listing = landing.Listing.of(spark, write_files(tmp_path, contents))
+    assert (listing.file_count, listing.total_bytes) == (len(contents), len("".join(contents.values())))
+    assert len({file.split("turn=")[1][0] for file in listing.files.inputFiles()}) > 2
+    rows = listing.read().selectExpr("file_path", "content", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in rows) == sorted(contents.items())
+    assert len({row.task for row in rows if row.file_path.startswith("raw/2014/")}) == 8
+
+
 def test_unpacking_never_writes_outside_its_folder(spark, tmp_path):
     with pytest.raises(Exception, match="leads out of the target folder"):
         landing.unpack_files(files_frame(spark, {"../stray.json": "{}"}), str(tmp_path / "landing"))

@@ -5,13 +5,15 @@ import random
 import uuid
 from collections.abc import Callable, Iterable
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from nestlake.crosscheck import sql_for
-from nestlake.sources import landing, schemas, tables
+from nestlake.jobs import JOBS
+from nestlake.sources import schemas, tables
 from nestlake.streaming import feed
 from nestlake.streaming.alerts import WicketAlerts
 from nestlake.streaming.balls import CurrentBalls, LiveScores
@@ -19,7 +21,19 @@ from nestlake.streaming.enrichment import EnrichedFeed, stream_feed_enrich
 from nestlake.streaming.event_time import PlaySessions, TeamRunWindows
 from nestlake.streaming.ingest import MatchIngest
 from nestlake.streaming.job import StreamJob
-from tests.support.builders import NOON, arrow_table, delivery, document, innings, message, read_table, write_files
+from nestlake.workspace import brief_workspace
+from tests.support.builders import (
+    NOON,
+    arrow_table,
+    delivery,
+    docs_frame,
+    document,
+    frame,
+    innings,
+    message,
+    read_table,
+    write_files,
+)
 from tests.support.compare import assert_equals_sql, assert_rows
 
 FEED_JOBS = {
@@ -31,6 +45,7 @@ FEED_JOBS = {
     "stream_wicket_pairs": WicketAlerts,
 }
 DAY = 24 * 60 * 60
+MATCH = document(innings([delivery(4)]))
 
 
 @pytest.fixture
@@ -74,6 +89,24 @@ def test_the_result_depends_on_neither_the_order_of_arrival_nor_a_stop(spark, aw
     assert_equals_sql(resumed.result(), sql_for(name), awkward_dir)
 
 
+@pytest.mark.parametrize("name", FEED_JOBS)
+def test_a_stopped_replay_resumes_without_the_first_run_s_workspace(spark, tiny_dir, tmp_path, monkeypatch, name):
+    kind, stored = FEED_JOBS[name], []
+    store = kind.apply_batch
+
+    def store_and_stop_once(job: StreamJob, rows, batch_id: int) -> None:
+        store(job, rows, batch_id)
+        stored.append(batch_id)
+        if stored == [0, 1]:
+            raise RuntimeError("stopped by the test")
+
+    monkeypatch.setattr(kind, "apply_batch", store_and_stop_once)
+    with brief_workspace(spark), pytest.raises(StreamingQueryException, match="stopped by the test"):
+        JOBS[name](spark, tiny_dir, str(tmp_path))
+    assert_equals_sql(JOBS[name](spark, tiny_dir, str(tmp_path)), sql_for(name), tiny_dir)
+    assert stored == [0, 1, 1, 2]
+
+
 def test_replaying_a_feed_into_the_same_folder_again_adds_nothing(spark, awkward_dir, tmp_path):
     for _ in range(2):
         enriched = stream_feed_enrich(spark, awkward_dir, str(tmp_path))
@@ -105,30 +138,55 @@ def test_a_late_message_joins_two_sessions(spark, tmp_path, arrive):
     assert_rows(job.result().where("deliveries > 1"), [("1", NOON, NOON + timedelta(minutes=20), 3, 3)])
 
 
-@pytest.mark.parametrize(("kind", "rows_per_day"), [(WicketAlerts, 1), (TeamRunWindows, 3)])
-def test_a_limit_on_lateness_clears_old_state_and_keeps_the_results(spark, tmp_path, arrive, kind, rows_per_day):
-    days = 30
-    wickets = [message(2 * day + ball, day * DAY + ball, wicket_kind="lbw") for day in range(days) for ball in (0, 1)]
-    job = kind(spark, str(tmp_path / "job"), late_limit="1 hour")
-    query = job.start(arrive(wickets))
-    query.awaitTermination()
-    assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) < days
-    assert job.result().count() == days * rows_per_day
+def test_a_batch_reads_only_the_details_of_its_own_matches(spark, tmp_path):
+    docs = docs_frame(spark, **{str(number): document(venue=f"Ground {number}") for number in range(40)})
+    job = EnrichedFeed(spark, str(tmp_path), docs, matches_per_bucket=4)
+    details = job.details_of(frame(spark, [message(1, match_id="7")], schemas.BALL_FEED))
+    assert len(details.inputFiles()) == 1
+    assert_rows(details.select("venue"), [("Ground 7",)])
 
 
 def test_files_are_ingested_once_however_old_they_are(spark, tmp_path):
     def started() -> MatchIngest:
-        return MatchIngest(spark, str(tmp_path / "job"))
+        return MatchIngest(spark, str(tmp_path / "job"), files_per_batch=2)
 
-    match = document(innings([delivery(4)]))
-    source = write_files(tmp_path / "landing", {"a/1.json": match, "a/README": "Match files.", "a/none.json": ""})
-    stop_after_storing(started(), landing.stream_files(spark, source, files_per_batch=2))
+    source = write_files(tmp_path / "landing", {"a/1.json": MATCH, "a/README": "Match files.", "a/none.json": ""})
+    stopped = started()
+    assert stopped.collect(source) == 3
+    stop_after_storing(stopped, stopped.arrivals())
 
-    write_files(tmp_path / "landing", {"b/1.json": match})
+    write_files(tmp_path / "landing", {"b/1.json": MATCH})
     os.utime(f"{source}/b/1.json", (1, 1))
     resumed = started()
-    resumed.catch_up(landing.stream_files(spark, source, files_per_batch=2))
-    resumed.sweep(source)
+    resumed.follow(source)
     assert_rows(resumed.result().select("file_path", "season"), [("a/1.json", 2015), ("b/1.json", 2015)])
     set_aside = resumed.quarantine.read().select("file_path", "status")
     assert_rows(set_aside, [("a/README", "malformed"), ("a/none.json", "empty")])
+
+
+def test_hidden_renamed_and_unfinished_files_each_count_once(spark, tmp_path):
+    job, landed = MatchIngest(spark, str(tmp_path / "job")), tmp_path / "landing"
+    job.follow(write_files(landed, {".7.json": MATCH, "8.json._COPYING_": '{"info'}))
+    (landed / ".7.json").rename(landed / "7.json")
+    write_files(landed, {"8.json._COPYING_": MATCH, "_late/9.json": MATCH})
+    (landed / "8.json._COPYING_").rename(landed / "8.json")
+    job.follow(str(landed))
+    assert job.collect(str(landed)) == 0
+    assert_rows(job.result().select("file_path"), [(".7.json",), ("8.json",), ("_late/9.json",)])
+    assert_rows(job.quarantine.read(), [])
+
+
+def test_a_running_ingest_keeps_looking_for_files(spark, tmp_path):
+    job, landed = MatchIngest(spark, str(tmp_path / "job")), tmp_path / "landing"
+    store = job.apply_batch
+
+    def land_another_or_stop(files, batch_id: int) -> None:
+        store(files, batch_id)
+        if batch_id:
+            raise RuntimeError("stopped by the test")
+        Path(write_files(tmp_path / "upload", {".2.json": MATCH})).rename(landed / "late")
+
+    job.apply_batch = land_another_or_stop
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        job.follow(write_files(landed, {"1.json": MATCH}), every="1 second")
+    assert_rows(job.result().select("file_path"), [("1.json",), ("late/.2.json",)])
