@@ -8,29 +8,34 @@ from pyspark.sql.types import StructType
 
 from nestlake.functions import matches
 from nestlake.operators.latest import latest_per_key
+from nestlake.operators.partitioning import bucket_count, bucket_of
 from nestlake.sinks.lake import Lake
 from nestlake.sinks.snapshots import SnapshotTable
 from nestlake.sources import match_json, schemas, tables
-from nestlake.workspace import stage
+from nestlake.workspace import stage, stage_and_measure
 
 # Of several files of one match, the one that comes last in this order is the best.
 EDITION_ORDER = ("revision", "modified_at", "file_path")
 
+MATCHES_PER_BUCKET = 200_000
+
 _BOOKKEEPING = (
-    "revision bigint, file_path string, modified_at timestamp_ntz, last_action string, changed_in int, season int"
+    "revision bigint, file_path string, modified_at timestamp_ntz, last_action string, changed_in int, "
+    "season int, bucket int"
 )
 
 
 class MatchArchive:
-    """Match documents at ``path``, partitioned by season.
+    """Match documents at ``path``, partitioned by season and, within it, by a hash of the match id.
 
-    Corrections cluster in recent seasons, so a merge rewrites a small part of the table. A merge
-    that is stopped leaves the table as it was, and one that is repeated changes nothing.
+    A corrected match costs one bucket of one season. Their number is chosen whenever the whole archive
+    is written. A merge that is stopped leaves the table as it was, and one that is repeated changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, matches_per_bucket: int = MATCHES_PER_BUCKET):
         self._spark = spark
         self._path = path
+        self._matches_per_bucket = matches_per_bucket
         self._table = self._open()
 
     @property
@@ -48,44 +53,32 @@ class MatchArchive:
         """Make ``docs``, which come from no file, the whole archive."""
         origin = {"file_path": F.lit(None).cast("string"), "modified_at": F.lit(None).cast("timestamp_ntz")}
         change = {"last_action": F.lit("inserted"), "changed_in": F.lit(self.version + 1)}
-        self._table.replace(_with_edition(docs).withColumns(origin | change))
+        buckets = bucket_count(docs.count(), self._matches_per_bucket)
+        self._table.replace(_with_edition(docs, buckets).withColumns(origin | change), buckets=buckets)
 
     def merge(self, files: DataFrame, newer_file_wins: bool = False) -> list[int | None]:
         """Insert and replace documents from the readable ``files``; returns the seasons that changed.
 
         A stored document yields to a higher revision and, if ``newer_file_wins``, also to a later
         file of the same revision. Winners are chosen on a few narrow columns, so documents are only
-        moved in the seasons that change, including any season that a match leaves.
+        moved in the partitions that change, including any that a match leaves.
         """
+        buckets = self._table.properties.get("buckets") or bucket_count(files.count(), self._matches_per_bucket)
         readable = match_json.readable(match_json.parse_files(files))
-        landed = stage(_with_edition(match_json.as_archive_documents(readable)))
-        winners = stage(self._winners(landed, EDITION_ORDER if newer_file_wins else ("revision",)))
-        seasons = [season for (season,) in winners.select(F.explode("seasons")).distinct().collect()]
-        if seasons:
-            staying = self._table.read(seasons).join(winners, "match_id", "left_anti")
+        editions = _with_edition(match_json.as_archive_documents(readable), buckets)
+        landed, landed_buckets = stage_and_measure(editions, F.collect_set("bucket"))
+        precedence = EDITION_ORDER if newer_file_wins else ("revision",)
+        winners = stage(_winners(landed, self._table.read(bucket=landed_buckets), precedence))
+        changed = winners.select(F.explode("seasons"), "bucket").distinct().collect()
+        if changed:
+            staying = self._table.read(changed).join(winners, "match_id", "left_anti")
             changes = winners.select("file_path", "last_action", F.lit(self.version + 1).alias("changed_in"))
-            self._table.replace(staying.unionByName(landed.join(changes, "file_path")), seasons)
-        return seasons
+            self._table.replace(staying.unionByName(landed.join(changes, "file_path")), changed, buckets=buckets)
+        return list({season for season, _ in changed})
 
     def _open(self, delivery_fields: Sequence[str] | None = None) -> SnapshotTable:
         schema = StructType([*schemas.archive_schema(delivery_fields), *StructType.fromDDL(_BOOKKEEPING)])
-        return SnapshotTable(self._spark, self._path, schema, "season")
-
-    def _winners(self, landed: DataFrame, precedence: tuple[str, ...]) -> DataFrame:
-        """The best landed file of each match that is new or outranks the stored one."""
-        best = latest_per_key(landed.select("match_id", "season", *EDITION_ORDER), ["match_id"], EDITION_ORDER)
-        held = self.read().select("match_id", F.struct(*precedence).alias("held"), F.col("season").alias("held_season"))
-        is_new = F.col("held").isNull()
-        return (
-            best.join(held, "match_id", "left")
-            .where(is_new | (F.struct(*precedence) > F.col("held")))
-            .select(
-                "match_id",
-                "file_path",
-                F.when(is_new, "inserted").otherwise("updated").alias("last_action"),
-                F.when(is_new, F.array("season")).otherwise(F.array("season", "held_season")).alias("seasons"),
-            )
-        )
+        return SnapshotTable(self._spark, self._path, schema, ["season", "bucket"])
 
 
 def match_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -123,5 +116,24 @@ def season_refresh(
     ).withColumn("rewritten", F.exists(rewritten, lambda season: season.eqNullSafe(F.col("season"))))
 
 
-def _with_edition(docs: DataFrame) -> DataFrame:
-    return docs.withColumns({"revision": matches.revision(), "season": matches.season()})
+def _with_edition(docs: DataFrame, buckets: int) -> DataFrame:
+    place = {"season": matches.season(), "bucket": bucket_of(["match_id"], buckets)}
+    return docs.withColumns({"revision": matches.revision()} | place)
+
+
+def _winners(landed: DataFrame, stored: DataFrame, precedence: tuple[str, ...]) -> DataFrame:
+    """The best landed file of each match that is new or outranks the stored one."""
+    best = latest_per_key(landed.select("match_id", "season", "bucket", *EDITION_ORDER), ["match_id"], EDITION_ORDER)
+    held = stored.select("match_id", F.struct(*precedence).alias("held"), F.col("season").alias("held_season"))
+    is_new = F.col("held").isNull()
+    return (
+        best.join(held, "match_id", "left")
+        .where(is_new | (F.struct(*precedence) > F.col("held")))
+        .select(
+            "match_id",
+            "file_path",
+            "bucket",
+            F.when(is_new, "inserted").otherwise("updated").alias("last_action"),
+            F.when(is_new, F.array("season")).otherwise(F.array("season", "held_season")).alias("seasons"),
+        )
+    )

@@ -42,6 +42,15 @@ def test_a_revision_moves_its_match_and_leaves_other_seasons_untouched(spark, ar
     assert archive.version == version
 
 
+def test_one_corrected_match_rewrites_one_bucket_of_its_season(spark, tmp_path):
+    archive = MatchArchive(spark, str(tmp_path), matches_per_bucket=5)
+    archive.replace_all(docs_frame(spark, **{str(number): document() for number in range(50)}))
+    before = set(archive.read().inputFiles())
+    assert archive.merge(files_frame(spark, {"7.json": document(revision=2)})) == [2015]
+    assert len(before) == 10 and len(before - set(archive.read().inputFiles())) == 1
+    assert_rows(held(archive), [(str(number), 1 + (number == 7), 2015) for number in range(50)])
+
+
 def test_a_stopped_merge_leaves_the_old_archive_and_can_be_repeated(spark, archive, monkeypatch):
     def stop(*_):
         raise InterruptedError
