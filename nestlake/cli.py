@@ -8,12 +8,12 @@ from pyspark.sql import SparkSession
 
 from nestlake.jobs import JOBS, PACKAGES
 from nestlake.plans.bronze import bronze_table
-from nestlake.plans.layers import LoadSettings, load_layers
+from nestlake.plans.layers import LoadSettings, convert_layers, load_layers
 from nestlake.plans.silver import silver_table
 from nestlake.session import build_session, local_session
 from nestlake.sinks.folders import create_folder
 from nestlake.sinks.lake import Lake
-from nestlake.sources import landing, tables
+from nestlake.sources import tables
 from nestlake.streaming import feed
 from nestlake.streaming.alerts import WicketAlerts
 from nestlake.streaming.balls import CurrentBalls, LiveScores
@@ -59,11 +59,17 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("source", help="one match file or a tree of folders")
     load.add_argument("out_dir", help="where the tables and the quarantine are kept")
     load.add_argument("--stop-after", choices=("bronze", "silver"), default="silver")
+    load.add_argument("--infer-schema", action="store_true", help="load every field found, declared or not")
+
+    convert = add_command("convert", _convert)
+    convert.add_argument("out_dir", help="the folder that the tables were loaded into")
+    convert.add_argument("new_format", help="any table format that the session has, such as orc")
+    for tables_command in (load, convert):
+        tables_command.add_argument("--format", default="parquet", help="the format in which the tables are kept")
 
     ingest, follow = add_command("ingest", _ingest), add_command("follow", _follow)
     follow.add_argument("job", choices=FEED_JOBS)
     follow.add_argument("--data-dir", help="the folder with the archive, for enriched_feed")
-    follow.add_argument("--late-limit", help="drop messages later than this, such as '7 days', to bound the state")
     for stream in (ingest, follow):
         stream.add_argument("source", help="the folder in which files arrive")
         stream.add_argument("out_dir", help="where the checkpoint and the output are kept")
@@ -93,18 +99,24 @@ def _run(options: argparse.Namespace) -> None:
 def _load(options: argparse.Namespace) -> None:
     """Bring the bronze and silver tables up to date with a landing folder, resuming after a stop."""
     spark = _session(options)
-    lake = Lake(spark, options.out_dir)
-    settings = LoadSettings(options.source, bronze_table(lake), silver_table(lake), lake.quarantine("match_files"))
+    settings = LoadSettings.in_lake(options.source, Lake(spark, options.out_dir, options.format), options.infer_schema)
     loaded = load_layers(spark, settings, options.stop_after)
     print(f"loaded {' and '.join(loaded)}" if loaded else "up to date")
 
 
+def _convert(options: argparse.Namespace) -> None:
+    """Move the bronze and silver tables to another format under the same names, resuming after a stop."""
+    spark = _session(options)
+    lake = Lake(spark, options.out_dir, options.format)
+    for table in convert_layers(spark, bronze_table(lake), silver_table(lake), options.new_format):
+        print(f"{table.identifier} is in {table.folder}")
+
+
 def _ingest(options: argparse.Namespace) -> None:
     """Append the deliveries of match files as they land, each file once."""
     spark = _session(options)
-    job = MatchIngest(spark, Lake(spark, options.out_dir).folder("live/match_ingest"))
-    job.sweep(options.source)
-    job.start(landing.stream_files(spark, options.source, options.files_per_batch), options.every).awaitTermination()
+    job = MatchIngest(spark, Lake(spark, options.out_dir).folder("live/match_ingest"), options.files_per_batch)
+    job.follow(options.source, options.every)
 
 
 def _follow(options: argparse.Namespace) -> None:
@@ -114,7 +126,7 @@ def _follow(options: argparse.Namespace) -> None:
         raise SystemExit("enriched_feed needs --data-dir, and no other job takes it")
     docs = options.data_dir and tables.match_docs(spark, options.data_dir)
     folder = Lake(spark, options.out_dir).folder(f"live/{options.job}")
-    job = kind(spark, folder, **_given(kind, docs=docs, late_limit=options.late_limit))
+    job = kind(spark, folder, **_given(kind, docs=docs))
     job.start(feed.read_feed(spark, options.source, options.files_per_batch), options.every).awaitTermination()
 
 

@@ -2,6 +2,7 @@
 
 from nestlake.plans.bronze import bronze_load, bronze_load_inferred
 from nestlake.plans.direct import direct_section_load
+from nestlake.plans.evolution import silver_schema_evolution, table_format_migration
 from nestlake.plans.layers import bronze_silver_resume
 from nestlake.plans.silver import silver_load
 from nestlake.plans.typed_balls import ball_csv_typed_load
@@ -13,4 +14,6 @@ __all__ = [
     "bronze_silver_resume",
     "direct_section_load",
     "silver_load",
+    "silver_schema_evolution",
+    "table_format_migration",
 ]

@@ -30,6 +30,11 @@ class TypedLoad:
     rejected: int
 
 
+def valid_balls(rows: DataFrame) -> DataFrame:
+    """The rows that break no rule, trimmed and typed; repeats stay."""
+    return _judge(rows).where(F.col("reason").isNull()).select("typed.*")
+
+
 def load_typed_balls(rows: DataFrame, target: str, quarantine: str) -> TypedLoad:
     """Replace ``target`` by the distinct valid ``rows``, typed and partitioned by season.
 
@@ -42,7 +47,7 @@ def load_typed_balls(rows: DataFrame, target: str, quarantine: str) -> TypedLoad
     judged = _judge(rows.observe(read, F.count("*").alias("rows")))
     rejected = overwrite_folder(judged.where(F.col("reason").isNotNull()).drop("typed"), quarantine)
 
-    accepted = _judge(rows).where(F.col("reason").isNull()).select("typed.*")
+    accepted = valid_balls(rows)
     distinct = accepted.groupBy(accepted.columns).count().repartitionByRange(*_STORED_ORDER)
     counted = distinct.observe(merged, F.sum(F.col("count") - 1).alias("repeats")).drop("count")
     table = overwrite_folder(counted.sortWithinPartitions(*_STORED_ORDER), target, ["season"]).select(accepted.columns)

@@ -1,11 +1,13 @@
 """Databases and tables in the session's catalog."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nestlake.operators.columns import quoted
+from nestlake.operators.profile import content_digest
 from nestlake.session import session_settings
 from nestlake.storage import Location
 
@@ -15,7 +17,8 @@ class Table:
     """A catalog table.
 
     With a ``database_folder`` its files lie in a folder of its name under that one and outlive the
-    catalog entry; without, the catalog manages them. ``file_format`` is any that the session has.
+    catalog entry; without, the catalog manages them. ``file_format`` is any that the session has, and
+    is part of the folder's name unless it is Parquet.
     """
 
     database: str
@@ -29,7 +32,8 @@ class Table:
 
     @property
     def folder(self) -> str | None:
-        return self.database_folder and f"{self.database_folder}/{self.name}"
+        suffix = "" if self.file_format.lower() == "parquet" else f".{self.file_format.lower()}"
+        return self.database_folder and f"{self.database_folder}/{self.name}{suffix}"
 
 
 def create_database(spark: SparkSession, database: str, folder: str | None = None, if_missing: bool = True) -> None:
@@ -58,26 +62,56 @@ def overwrite_table(rows: DataFrame, table: Table, partition_by: Sequence[str] =
     A task writes straight to the files of its partitions, and only has to sort its rows by partition
     once it has ``open_files`` of them.
     """
-    spark = rows.sparkSession
-    create_database(spark, table.database, table.database_folder)
-    writer = rows.write.options(overwriteSchema=True, partitionOverwriteMode="static").partitionBy(*partition_by)
-    if table.folder:
-        writer = writer.option("path", str(Location(spark, table.folder)))
-    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(open_files)}):
-        writer.saveAsTable(table.identifier, format=table.file_format, mode="overwrite")
-    return read_table(spark, table)
+    _save_as(rows, table.identifier, table, partition_by, open_files)
+    return read_table(rows.sparkSession, table)
 
 
 def attach_table(spark: SparkSession, table: Table) -> None:
-    """Enter a table whose files exist into a catalog that lacks it, as a new session's may."""
+    """Make the name of a table whose files exist lead to them; a catalog may lack it, or have it for other files."""
+    folder = str(Location(spark, table.folder))
     if table_exists(spark, table):
-        return
+        entry = describe_table(spark, table)
+        if folder in (str(Location(spark, place)) for place in (entry["Location"], unquote(entry["Location"]))):
+            return
+        if entry["Type"] != "EXTERNAL":
+            raise ValueError(f"{table.identifier} names a managed table, whose files would be lost")
+        drop_table(spark, table)
     create_database(spark, table.database, table.database_folder)
-    spark.catalog.createTable(table.identifier, path=str(Location(spark, table.folder)), source=table.file_format)
+    spark.catalog.createTable(table.identifier, path=folder, source=table.file_format)
     if partition_columns(spark, table):
         spark.catalog.recoverPartitions(table.identifier)
 
 
+def convert_table(spark: SparkSession, table: Table, file_format: str, order: Sequence[str] = ()) -> Table:
+    """Store ``table`` in another format under the same name, with the same columns, partitions and rows.
+
+    The copy is written and checked under a working name, and only then takes the table's. A stop at
+    any point leaves a whole set of rows, and calling again finishes the work. Files that the catalog
+    does not manage stay where they are. Each new file keeps its rows in ``order``.
+    """
+    converted = replace(table, file_format=file_format)
+    working = Table(table.database, f"{table.name}_as_{file_format.lower()}")
+    if table_exists(spark, table) and stored_format(spark, table) != file_format.lower():
+        old, partition_by = read_table(spark, table), partition_columns(spark, table)
+        in_order = old.sortWithinPartitions(*partition_by, *order) if order else old
+        _save_as(in_order, working.identifier, converted, partition_by, open_files=0)
+        new = read_table(spark, working)
+        if (new.dtypes, content_digest(new)) != (old.dtypes, content_digest(old)):
+            raise RuntimeError(f"{file_format} does not hold {table.identifier} unchanged, so it stays as it was")
+        drop_table(spark, table)
+    if not table_exists(spark, table):
+        spark.sql(f"ALTER TABLE {working.identifier} RENAME TO {table.identifier}")
+    if not table.folder and partition_columns(spark, table):
+        # Renaming moves a managed table's files, and a catalog may not follow them with its partitions.
+        spark.sql(f"REPAIR TABLE {table.identifier} SYNC PARTITIONS")
+    return converted
+
+
+def stored_format(spark: SparkSession, table: Table) -> str:
+    """The format that the catalog has for the table's name, in lower case."""
+    return describe_table(spark, table)["Provider"].lower()
+
+
 def read_table(spark: SparkSession, table: Table) -> DataFrame:
     return spark.table(table.identifier)
 
@@ -105,5 +139,16 @@ def drop_table(spark: SparkSession, table: Table) -> None:
     spark.sql(f"DROP TABLE {table.identifier}")
 
 
+def _save_as(rows: DataFrame, identifier: str, table: Table, partition_by: Sequence[str], open_files: int) -> None:
+    """Write the files of ``table``, and enter them in the catalog as ``identifier``."""
+    spark = rows.sparkSession
+    create_database(spark, table.database, table.database_folder)
+    writer = rows.write.options(overwriteSchema=True, partitionOverwriteMode="static").partitionBy(*partition_by)
+    if table.folder:
+        writer = writer.option("path", str(Location(spark, table.folder)))
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(open_files)}):
+        writer.saveAsTable(identifier, format=table.file_format, mode="overwrite")
+
+
 def _text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

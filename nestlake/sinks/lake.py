@@ -1,23 +1,25 @@
 """The layout of a job's outputs under one folder."""
 
-import uuid
+import hashlib
 
 from pyspark.sql import SparkSession
 
 from nestlake.sinks.catalog import Table
+from nestlake.storage import Location
 from nestlake.workspace import scratch_folder
 
 
 class Lake:
     """Names the folders and catalog tables under ``root``.
 
-    Without a root the outputs are a trial: they go to the workspace, in databases with unused
-    names, and last as long as the application.
+    Without a root the outputs are a trial: they go to the workspace and last as long as the
+    application. Databases end in a digest of the root, so two lakes never share a table name.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, file_format: str = "parquet"):
         self.root = str(root or scratch_folder(spark, "lake"))
-        self._database_suffix = "" if root else f"_trial_{uuid.uuid4().hex}"
+        self.file_format = file_format
+        self._digest = hashlib.sha256(Location(spark, self.root).uri.encode()).hexdigest()[:10]
 
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -26,4 +28,4 @@ class Lake:
         return self.folder(f"quarantine/{name}")
 
     def table(self, database: str, name: str) -> Table:
-        return Table(f"{database}{self._database_suffix}", name, self.folder(database))
+        return Table(f"{database}_{self._digest}", name, self.folder(database), self.file_format)

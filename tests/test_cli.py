@@ -44,6 +44,14 @@ def test_load_does_only_what_is_left(source, tmp_path, capsys):
     assert capsys.readouterr().out.splitlines() == ["loaded bronze", "loaded silver", "up to date"]
 
 
+def test_load_can_infer_the_schema_and_choose_a_format_that_convert_changes(spark, tmp_path):
+    source = write_files(tmp_path / "landing", {"1.json": document(weather="wet")})
+    main(["load", source, f"{tmp_path}/lake", "--infer-schema", "--format", "orc"])
+    assert list(tmp_path.glob("lake/silver/matches.orc/season=2015/*.orc"))
+    main(["convert", f"{tmp_path}/lake", "parquet", "--format", "orc"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/lake/silver/matches").select("weather").distinct(), [("wet",)])
+
+
 def test_ingest_appends_each_file_once(spark, source, tmp_path):
     for _ in range(2):
         main(["ingest", source, f"{tmp_path}/lake"])

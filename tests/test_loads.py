@@ -1,14 +1,16 @@
 """The loads into bronze, silver and typed tables: their sources, their layout and their restarts."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from nestlake.crosscheck import sql_for
-from nestlake.plans import bronze_load_inferred, layers
+from nestlake.plans import bronze_load_inferred, bronze_silver_resume, layers, silver_schema_evolution
 from nestlake.plans.bronze import bronze_table, load_bronze, load_inferred_bronze
 from nestlake.plans.direct import load_sections
+from nestlake.plans.evolution import columns_by_season
 from nestlake.plans.silver import FILE_ORDER, load_silver, silver_table
 from nestlake.plans.typed_balls import load_typed_balls
 from nestlake.sinks import catalog
@@ -73,6 +75,46 @@ def test_inferred_bronze_gives_every_field_a_column_of_its_own(spark, tmp_path,
     )
 
 
+def test_inferred_bronze_takes_thousands_of_fields_that_are_sometimes_null(spark, tmp_path, settings):
+    names = [f"f{number:04}" for number in range(2600)]
+    wide = write_files(tmp_path / "wide", {"1.json": dict.fromkeys(names, 1), "2.json": dict.fromkeys(names)})
+    bronze = load_inferred_bronze(spark, wide, settings.bronze, settings.quarantine)
+    assert bronze.columns == ["Match_id", *names]
+    assert_rows(bronze.select("Match_id", names[-1]), [("1", 1), ("2", None)])
+
+
+def test_new_fields_reach_silver_under_names_of_their_own(spark, tmp_path):
+    ball = '{"batter": "Ann", "review": {"by": "Reds"}, "venue": "nets", "extras": {"penalty": null}}'
+    contents = {
+        "1.json": '{"info": {"dates": ["2015-04-01"], "season": "2014/15", "hours lost": 1, "Venue": "x", "odd": "a"}}',
+        "2.json": '{"info": {"season": 2015, "hours lost": 0.5, "odd": 1.50, "city": "\\"2.50, "}}',
+        "3.json": '{"info": {"odd": 1e3}, "innings": [{"overs": [{"deliveries": [%s]}]}]}' % ball,
+        "4.json": "[1.5]",
+    }
+    settings = layers.LoadSettings.in_lake(write_files(tmp_path, contents), Lake(spark), infer_schema=True)
+    layers.load_layers(spark, settings)
+    silver = catalog.read_table(spark, settings.silver)
+    assert_rows(
+        silver.select("season", "info_season", "`hours.lost`", "odd", "city", "venue", "extras_penalty", "review_by"),
+        [
+            (2015, "2014/15", 1.0, "a", None, None, 0, None),
+            (None, "2015", 0.5, "1.50", '"2.50, ', None, 0, None),
+            (None, None, None, "1e3", None, None, 0, "Reds"),
+        ],
+    )
+    assert {"innings_overs_deliveries_venue", "Venue_2", "Team_A", "toss_winner"} <= set(silver.columns)
+    assert_rows(spark.read.parquet(settings.quarantine).select("file_path"), [("4.json",)])
+    assert_rows(
+        columns_by_season(silver).where("column_name IN ('odd', 'review_by', 'extras_penalty') AND season IS NULL"),
+        [(None, "odd", "string", 2, 2), (None, "review_by", "string", 1, 1), (None, "extras_penalty", "bigint", 2, 1)],
+    )
+
+
+def test_the_sample_s_undeclared_fields_arrive_beside_the_declared_ones(spark, sample_dir):
+    types = set(silver_schema_evolution(spark, sample_dir).select("column_name", "data_type").collect())
+    assert {("info_season", "string"), ("review_by", "string"), ("Team_A", "string"), ("over", "bigint")} <= types
+
+
 def test_inferred_bronze_agrees_with_the_declared_one_on_its_columns(spark, tiny_dir):
     shared = ["Match_id", "info_dates", "info_teams", "innings_overs_over", "innings_overs_deliveries_runs_total"]
     inferred = bronze_load_inferred(spark, tiny_dir).select(shared).distinct()
@@ -118,6 +160,35 @@ def test_a_load_that_stops_halfway_through_silver_redoes_only_silver(spark, sett
     assert_rows(summary, [(2014, 21, 264, 264), (2015, 1, 24, 24)])
 
 
+def test_each_lake_keeps_its_own_tables(spark, tmp_path):
+    def load(name: str, database: str | None = None) -> list[str]:
+        lake = Lake(spark, str(tmp_path / name / "lake"))
+        settings = layers.LoadSettings.in_lake(str(tmp_path / name / "landing"), lake)
+        bronze = replace(settings.bronze, database=database or settings.bronze.database)
+        layers.load_layers(spark, replace(settings, bronze=bronze), stop_after="bronze")
+        return [bronze.database, catalog.read_table(spark, bronze).first().Match_id]
+
+    write_files(tmp_path, {f"{name}/landing/{name}.json": document() for name in "ab"})
+    assert load("a")[0] != load("b")[0]
+    assert [load(name, "shared_by_two_lakes")[1] for name in "aba"] == ["a", "b", "a"]
+
+
+def test_a_second_call_keeps_the_complete_tables(spark, tiny_dir, tmp_path):
+    def stored_files() -> set[Path]:
+        bronze_silver_resume(spark, tiny_dir, str(tmp_path))
+        return set(tmp_path.rglob("*.parquet"))
+
+    assert stored_files() == stored_files()
+
+
+def test_converted_layers_stay_in_order_and_count_as_loaded(spark, source):
+    settings = layers.LoadSettings.in_lake(source, Lake(spark, file_format="orc"))
+    layers.load_layers(spark, settings)
+    bronze, silver = layers.convert_layers(spark, settings.bronze, settings.silver, "parquet")
+    assert_files_in_order(silver.folder)
+    assert layers.load_layers(spark, replace(settings, bronze=bronze, silver=silver)) == []
+
+
 def test_new_files_and_lost_files_lead_to_a_new_load(spark, settings):
     assert layers.load_layers(spark, settings, stop_after="bronze") == ["bronze"]
     write_files(Path(settings.source), {"late/99.json": document(innings([delivery()]))})

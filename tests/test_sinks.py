@@ -1,6 +1,6 @@
 """Stored tables: what a write replaces, what it leaves alone, and what a stop leaves behind."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,10 +11,11 @@ from pyspark.sql.types import StructType
 
 from nestlake import workspace
 from nestlake.operators.latest import latest_per_key
-from nestlake.sinks import catalog
+from nestlake.sinks import catalog, folders, merging
 from nestlake.sinks.batches import BatchTable
 from nestlake.sinks.lake import Lake
-from nestlake.sinks.snapshots import MergeTable, SnapshotTable
+from nestlake.sinks.merging import MergeTable
+from nestlake.sinks.snapshots import SnapshotTable
 from tests.support.builders import frame, write_files
 from tests.support.compare import assert_rows
 
@@ -23,6 +24,10 @@ TIMED = StructType().add("key", "string").add("at", "timestamp_ntz").add("value"
 MONDAY, TUESDAY, FRIDAY = (datetime(2016, 5, day) for day in (2, 3, 6))
 
 
+def newest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["key"], ["at", "value"])
+
+
 def test_a_snapshot_replaces_only_the_named_partitions(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), SCHEMA, "season")
     assert_rows(table.read(), [])
@@ -54,20 +59,98 @@ def test_the_current_version_is_found_however_many_there_are(spark, tmp_path):
 
 
 def test_a_merge_rewrites_only_the_periods_of_its_keys(spark, tmp_path):
-    def newest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, ["key"], ["at"])
-
     table = MergeTable(spark, str(tmp_path), TIMED, ["key"], "at", period_days=1)
     table.merge(frame(spark, [("moves", MONDAY, 1), ("beside", MONDAY, 2), ("rests", TUESDAY, 3)], TIMED), newest)
     first_files = set(table.read().inputFiles())
 
     reopened = MergeTable(spark, str(tmp_path), TIMED, ["key"], "at", period_days=365)
     touched = reopened.merge(frame(spark, [("moves", FRIDAY, 4)], TIMED), newest)
-    assert_rows(touched, [("beside", MONDAY, 2), ("moves", FRIDAY, 4)])
+    assert_rows(reopened.read(touched), [("beside", MONDAY, 2), ("moves", FRIDAY, 4)])
     assert_rows(reopened.read(), [("beside", MONDAY, 2), ("moves", FRIDAY, 4), ("rests", TUESDAY, 3)])
     assert len(first_files & set(reopened.read().inputFiles())) == 1
 
 
+def test_a_one_row_merge_reads_and_writes_a_few_files_of_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merging, "ENTRIES_PER_BUCKET", 20)
+    rows = [(f"key {number}", MONDAY + timedelta(days=number // 10), 0) for number in range(200)]
+    table = MergeTable(spark, str(tmp_path), TIMED, ["key"], "at", period_days=1)
+    for some in (rows[:15], rows[15:]):
+        table.merge(frame(spark, some, TIMED), newest)
+    stored, opened, read = set(tmp_path.rglob("*.parquet")), set(), SnapshotTable.read
+
+    def watched_read(*arguments) -> DataFrame:
+        opened.update(read(*arguments).inputFiles())
+        return read(*arguments)
+
+    moved = ("key 7", MONDAY + timedelta(days=99), 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(SnapshotTable, "read", watched_read)
+        table.merge(frame(spark, [moved], TIMED), newest)
+    assert len(stored) >= 40 and len(opened) == 2 and len(set(tmp_path.rglob("*.parquet")) - stored) == 3
+    assert_rows(table.read(), [*rows[:7], moved, *rows[8:]])
+
+
+def test_storage_does_not_grow_with_the_number_of_merges(spark, tmp_path):
+    table, sizes = MergeTable(spark, str(tmp_path), TIMED, ["key"], "at", period_days=1), []
+    table.merge(frame(spark, [("changes", MONDAY, 0), ("rests", FRIDAY, 0)], TIMED), newest)
+    for value in range(1, 8):
+        table.merge(frame(spark, [("changes", MONDAY, value)], TIMED), newest)
+        sizes.append(len(list(tmp_path.rglob("*"))))
+    assert len(set(sizes[3:])) == 1
+    assert_rows(table.read(), [("changes", MONDAY, 7), ("rests", FRIDAY, 0)])
+
+
+@pytest.mark.parametrize("exists", [False, True])
+def test_a_failed_write_does_not_block_the_next_and_a_rival_is_not_mixed_in(spark, tmp_path, monkeypatch, exists):
+    def prepared(name: str) -> str:
+        if exists:
+            write_files(tmp_path / name, {"_temporary/0/_temporary/attempt/part-0": "left by a crash"})
+        return str(tmp_path / name)
+
+    with pytest.raises(Exception, match="stopped by the test"):
+        folders.create_folder(spark.range(3).where("raise_error('stopped by the test') IS NULL"), prepared("crashed"))
+    assert folders.create_folder(spark.range(3), prepared("crashed")).count() == 3
+
+    contested, scratch = prepared("contested"), folders.ScratchFolder.__init__
+
+    def let_a_rival_finish_first(*arguments) -> None:
+        spark.range(5).write.parquet(contested, mode="append")
+        scratch(*arguments)
+
+    monkeypatch.setattr(folders.ScratchFolder, "__init__", let_a_rival_finish_first)
+    with pytest.raises(FileExistsError):
+        folders.create_folder(spark.range(3), contested)
+    assert spark.read.parquet(contested).count() == 5
+    assert {path.name for path in tmp_path.iterdir()} == {"crashed", "contested"}
+
+
+@pytest.mark.parametrize("managed", [False, True])
+def test_a_conversion_that_stops_without_the_old_entry_is_finished_by_the_next(spark, monkeypatch, managed):
+    def drop_and_stop(*arguments) -> None:
+        drop(*arguments)
+        raise InterruptedError
+
+    table, drop = Lake(spark, file_format="orc").table("scores", "rows"), catalog.drop_table
+    table = catalog.Table(table.database, table.name, file_format="orc") if managed else table
+    rows = [("a", 2015), ("a", 2015), (None, None)]
+    catalog.overwrite_table(frame(spark, rows, SCHEMA), table, ["season"])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(catalog, "drop_table", drop_and_stop)
+        catalog.convert_table(spark, table, "parquet")
+    for _ in range(2):
+        catalog.convert_table(spark, table, "parquet")
+    assert (catalog.stored_format(spark, table), catalog.partition_columns(spark, table)) == ("parquet", ["season"])
+    assert_rows(catalog.read_table(spark, table), rows)
+
+
+def test_a_format_that_would_change_rows_is_refused(spark):
+    table = Lake(spark).table("scores", "rows")
+    catalog.overwrite_table(frame(spark, [(" padded ", 2015)], SCHEMA), table)
+    with pytest.raises(RuntimeError, match="unchanged"):
+        catalog.convert_table(spark, table, "csv")
+    assert_rows(catalog.read_table(spark, table), [(" padded ", 2015)])
+
+
 def test_a_numbered_batch_is_merged_once(spark, tmp_path):
     def summed(rows: DataFrame) -> DataFrame:
         return rows.groupBy("key", "at").agg(F.sum("value").alias("value"))
