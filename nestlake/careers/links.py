@@ -5,13 +5,15 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestlake.operators.flatten import explode_numbered
 from nestlake.operators.ordered import scan_groups
 from nestlake.sources import tables
+from nestlake.workspace import stage_and_measure
 
 # A list page's address, from its format, page number and type.
 LINK_TEMPLATE = "https://stats.example/index.html?class=%d;size=200;page=%d;template=results;type=%s"
 
-# Up to this many types are broadcast. More than that spread their links evenly over a shuffle.
+# Up to this many types are numbered in one row and broadcast. More spread their links evenly over a shuffle.
 _BROADCAST_TYPES = 10_000
 
 
@@ -20,8 +22,12 @@ def link_grid(stat_types: DataFrame, formats: int, pages: int, template: str = L
 
     A link's number spells out its three parts, so the grid is a range that any number of tasks make.
     """
-    numbered = scan_groups(stat_types.select("stat_type").distinct(), [], ["stat_type"])
-    type_count = numbered.count()
+    types, type_count = stage_and_measure(stat_types.select("stat_type").distinct(), F.count("*"))
+    if type_count <= _BROADCAST_TYPES:
+        in_order = types.agg(F.sort_array(F.collect_list(F.struct("stat_type")))["stat_type"].alias("types"))
+        numbered = F.broadcast(explode_numbered(in_order, F.col("types"), "position", "stat_type").drop("types"))
+    else:
+        numbered = scan_groups(types, [], ["stat_type"])
     index = F.col("id")
     cells = stat_types.sparkSession.range(type_count * formats * pages).select(
         (index + 1).alias("link_no"),
@@ -30,8 +36,7 @@ def link_grid(stat_types: DataFrame, formats: int, pages: int, template: str = L
         (index % pages + 1).cast("int").alias("page_no"),
     )
     link = F.format_string(template, "format_id", "page_no", "stat_type")
-    named = cells.join(F.broadcast(numbered) if type_count <= _BROADCAST_TYPES else numbered, "position")
-    return named.select("stat_type", "format_id", "page_no", link.alias("link"), "link_no")
+    return cells.join(numbered, "position").select("stat_type", "format_id", "page_no", link.alias("link"), "link_no")
 
 
 def fetch_coverage(pages: DataFrame, template: str = LINK_TEMPLATE) -> DataFrame:

@@ -29,7 +29,7 @@ def nationality_totals(listed: DataFrame, rows: DataFrame) -> DataFrame:
     Both sides are reduced to names before the join, so repeated fetches multiply nothing.
     """
     strikers = (
-        ball_csv.clean_balls(rows.dropna(subset="striker"))
+        ball_csv.clean_balls(rows.dropna(subset="striker"), "season", "striker", "runs_off_bat")
         .groupBy("season", folded_name(F.col("striker")).alias("name"))
         .agg(F.count("*").alias("deliveries"), F.sum("runs_off_bat").alias("runs"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestlake.models.holdout import FIRST_HELD_OUT_SEASON
-from nestlake.operators.joins import repeated_join
+from nestlake.operators.joins import repeated_join, salted_join
 from nestlake.sources import ball_csv, tables
 from nestlake.workspace import stage
 
@@ -18,6 +18,8 @@ MOST_RUNS_PER_BALL = 6.0
 # How many iterations run as one plan before their result is stored.
 _ITERATIONS_PER_STAGE = 3
 
+_PAIR_COLUMNS = ("striker", "bowler", "runs_off_bat")
+
 
 @dataclass(frozen=True)
 class Factors:
@@ -63,7 +65,7 @@ def fit_factors(pairs: DataFrame, iterations: int, prior_runs: float = PRIOR_RUN
 
 def rate_players(rows: DataFrame, iterations: int = 10) -> DataFrame:
     """One row per role and player. A good batter's factor is above 1 and a good bowler's below."""
-    factors = fit_factors(pair_totals(ball_csv.clean_balls(rows)), iterations)
+    factors = fit_factors(pair_totals(ball_csv.clean_balls(rows, *_PAIR_COLUMNS)), iterations)
     both = factors.batting.select(F.lit("batting"), "*").union(factors.bowling.select(F.lit("bowling"), "*"))
     return both.toDF("role", "player", "deliveries", "factor")
 
@@ -74,20 +76,19 @@ def forecast_matchups(rows: DataFrame, first_held_out: int = FIRST_HELD_OUT_SEAS
     Only earlier seasons are learned from; a player who is not in them has the factor 1.
     """
     year = F.regexp_extract("season", r"\A[0-9]{4}", 0).try_cast("int")
-    pairs = pair_totals(ball_csv.clean_balls(rows).withColumn("held_out", year >= first_held_out), "held_out")
+    balls = ball_csv.clean_balls(rows, "season", *_PAIR_COLUMNS)
+    pairs = pair_totals(balls.withColumn("held_out", year >= first_held_out), "held_out")
     factors = fit_factors(pairs.where(~F.col("held_out")), iterations=3, prior_runs=40)
     predicted = factors.mean * F.coalesce("batting", F.lit(1.0)) * F.coalesce("bowling", F.lit(1.0))
-    return (
-        pairs.where("held_out")
-        .join(factors.batting.select("striker", F.col("factor").alias("batting")), "striker", "left")
-        .join(factors.bowling.select("bowler", F.col("factor").alias("bowling")), "bowler", "left")
-        .select(
-            "striker",
-            "bowler",
-            "deliveries",
-            (F.col("runs") / F.col("deliveries")).alias("actual_rate"),
-            F.least(predicted, F.lit(MOST_RUNS_PER_BALL)).alias("predicted_rate"),
-        )
+    met = pairs.where("held_out")
+    for player, role, rated in (("striker", "batting", factors.batting), ("bowler", "bowling", factors.bowling)):
+        met = salted_join(met, rated.select(player, F.col("factor").alias(role)), [player], "left")
+    return met.select(
+        "striker",
+        "bowler",
+        "deliveries",
+        (F.col("runs") / F.col("deliveries")).alias("actual_rate"),
+        F.least(predicted, F.lit(MOST_RUNS_PER_BALL)).alias("predicted_rate"),
     )
 
 

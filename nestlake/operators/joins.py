@@ -26,6 +26,9 @@ _FINEST_SHARE = 1e-6
 # Shards fall on tasks at random, and a few per task are enough to even that out.
 _SHARDS_PER_TASK = 4
 
+# A filter of keys has at most this many words of 64 bits; only those with a bit set are stored.
+_FILTER_WORDS = 1 << 23
+
 
 def salted_join(
     left: DataFrame,
@@ -81,6 +84,17 @@ def repeated_join(
         yield lambda right: shards.join(stored, shards.copied(right).hint("shuffle_hash"))
 
 
+def likely_among(rows: DataFrame, key: str, known: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``known`` and a few others, found without shuffling ``rows``.
+
+    It thins out wide rows ahead of a join. The keys are broadcast as bits of a filter of fixed size.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS * 64))
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
+    words = known.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 class _Shards:
     """Into how many shards each hot key is cut; ``keys`` are the columns on which both sides then meet."""
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestlake.operators.joins import multiplying_join
+from nestlake.operators.joins import multiplying_join, salted_join
 from nestlake.workspace import stage
 
 
@@ -24,13 +24,19 @@ def similar_sets(sets: DataFrame, threshold: float, bands: int = 32, hashes_per_
     def side(rows: DataFrame, suffix: str, *names: str) -> DataFrame:
         return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in names})
 
-    keys = _band_keys(F.col("items"), bands, hashes_per_band)
-    banded = stage(distinct.select("digest", F.explode(keys).alias("band")))
-    proposed = multiplying_join(side(banded, "a", "digest"), side(banded, "b", "digest"), ["band"])
-    candidates = proposed.where(F.col("digest_a") < F.col("digest_b")).select("digest_a", "digest_b").distinct()
+    signed = stage(distinct.select("digest", _band_keys(F.col("items"), bands, hashes_per_band).alias("keys")))
+    numbered = signed.select("digest", "keys", F.posexplode("keys").alias("band_no", "band"))
+    banded = numbered.select("digest", "band", F.slice("keys", 1, F.col("band_no")).alias("earlier"))
+    proposed = multiplying_join(*(side(banded, suffix, "digest", "earlier") for suffix in "ab"), ["band"])
+    # A pair counts only in the first band that it shares, so it is made once.
+    is_first = (F.col("digest_a") < F.col("digest_b")) & ~F.arrays_overlap("earlier_a", "earlier_b")
+    candidates = stage(proposed.where(is_first).select("digest_a", "digest_b"))
 
+    uses = candidates.select(F.explode(F.array("digest_a", "digest_b")).alias("digest")).groupBy("digest").count()
+    needed = stage(distinct.drop("copies").join(uses, "digest"))
     for suffix in "ab":
-        candidates = candidates.join(side(distinct.drop("copies"), suffix, "digest", "items"), f"digest_{suffix}")
+        sets_of_side = side(needed, suffix, "digest", "items")
+        candidates = salted_join(candidates, sets_of_side, [f"digest_{suffix}"], counted_in="count").drop("count")
     common = F.array_size(F.array_intersect("items_a", "items_b"))
     similarity = common / (F.array_size("items_a") + F.array_size("items_b") - common)
     measured = candidates.select("digest_a", "digest_b", similarity.alias("similarity"))

@@ -14,7 +14,7 @@ def reconcile(docs: DataFrame, rows: DataFrame) -> DataFrame:
         "match_id", matches.delivery_count().alias("doc_deliveries"), matches.total_runs().alias("doc_runs")
     )
     exported = (
-        ball_csv.clean_balls(rows.dropna(subset="match_id"))
+        ball_csv.clean_balls(rows.dropna(subset="match_id"), "match_id", "runs_off_bat", "extras")
         .groupBy("match_id")
         .agg(F.count("*").alias("csv_deliveries"), F.sum(F.col("runs_off_bat") + F.col("extras")).alias("csv_runs"))
     )

@@ -110,8 +110,9 @@ def matchups(rows: DataFrame) -> DataFrame:
     """The record of every striker against every bowler they faced; wides are not balls faced."""
     runs, balls = F.sum("runs_off_bat"), F.count_if(F.col("wides") == 0)
     dismissed = (F.col("player_dismissed") == F.col("striker")) & scoring.credits_bowler(F.col("wicket_type"))
+    used = "striker", "bowler", "match_id", "runs_off_bat", "wides", "wicket_type", "player_dismissed"
     return (
-        ball_csv.clean_balls(rows.dropna(subset=["striker", "bowler"]))
+        ball_csv.clean_balls(rows.dropna(subset=["striker", "bowler"]), *used)
         .groupBy("striker", "bowler")
         .agg(
             F.count_distinct("match_id").alias("matches"),

@@ -35,8 +35,9 @@ def roll_up_extras(rows: DataFrame) -> DataFrame:
     """The extras conceded per season and bowling team, per season and in all; ``level`` tells which."""
     figures = ("deliveries", *ball_csv.EXTRA_COLUMNS)
     sums = [F.sum(name).alias(name) for name in figures]
+    balls = ball_csv.clean_balls(rows, "season", "bowling_team", *ball_csv.EXTRA_COLUMNS)
     # A rollup copies each input row for every level, so it is given the teams' totals.
-    teams = ball_csv.clean_balls(rows).withColumn("deliveries", F.lit(1)).groupBy("season", "bowling_team").agg(*sums)
+    teams = balls.withColumn("deliveries", F.lit(1)).groupBy("season", "bowling_team").agg(*sums)
     level = F.when(F.grouping("season") == 1, "all").when(F.grouping("bowling_team") == 1, "season").otherwise("team")
     total = sum(map(F.col, ball_csv.EXTRA_COLUMNS))
     levels = teams.rollup("season", "bowling_team").agg(level.alias("level"), *sums)
@@ -55,7 +56,8 @@ def tabulate_dismissals(rows: DataFrame) -> DataFrame:
     }
     total = sum(F.count_if(kind != scoring.RETIRED_HURT) for kind in kinds)
     counts = {**named, "other": total - sum(named.values()), "total": total}
-    wickets = ball_csv.clean_balls(rows.where(kinds[0].isNotNull() | kinds[1].isNotNull()))
+    with_wicket = rows.where(kinds[0].isNotNull() | kinds[1].isNotNull())
+    wickets = ball_csv.clean_balls(with_wicket, "batting_team", "season", "wicket_type", "other_wicket_type")
     batted = ball_csv.without_headers(rows).select("batting_team", "season")
     teams = wickets.unionByName(batted, allowMissingColumns=True).groupBy("batting_team", "season")
     return teams.agg(*(count.alias(name) for name, count in counts.items()))
@@ -77,7 +79,7 @@ def leader_boards(rows: DataFrame, places: int = 10) -> DataFrame:
         credit("runs", "striker", F.col("runs_off_bat")), credit("wickets", "bowler", takes_wicket.cast("bigint"))
     )
     totals = (
-        ball_csv.clean_balls(eventful)
+        ball_csv.clean_balls(eventful, "season", "striker", "bowler", "runs_off_bat", "wicket_type")
         .select("season", F.inline(credited))
         .where(F.col("player").isNotNull() & (F.col("amount") > 0))
         .groupBy("season", "board", "player")

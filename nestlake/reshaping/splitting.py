@@ -1,21 +1,40 @@
 """A nested table stored as one flat table per list, for tools that cannot read nested columns."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from nestlake.operators.flatten import split_lists
+from nestlake.operators.nested_types import element_type, only_fields
 from nestlake.sinks.folders import overwrite_folder
 from nestlake.sinks.lake import Lake
-from nestlake.sources import tables
+from nestlake.sources import schemas, tables
 
+Reader = Callable[[StructType], DataFrame]
 
-def write_split_tables(rows: DataFrame, keys: Sequence[str], name: str, target: str) -> DataFrame:
+
+def narrowed_splits(read: Reader, schema: StructType, keys: Sequence[str], name: str) -> dict[str, DataFrame]:
+    """The tables of ``split_lists``, each from a ``read`` of only its own fields, which Spark cannot prune itself."""
+    columns = {table_name: table.columns for table_name, table in split_lists(read(schema), keys, name).items()}
+    fields = defaultdict(list)
+    for owner, path in _owned_fields(schema, "", ""):
+        fields[owner].append(path)
+    narrowed = (split_lists(read(only_fields(schema, [*keys, *paths])), keys, name) for paths in fields.values())
+    chosen = {}
+    for table_name, table in (entry for split in narrowed for entry in split.items()):
+        if table.columns == columns[table_name]:
+            chosen.setdefault(table_name, table)
+    return chosen
+
+
+def write_split_tables(split: Mapping[str, DataFrame], target: str) -> DataFrame:
     """Replace the folders of the split tables under ``target``; returns the size of each as stored."""
     sizes = []
-    for table_name, table in split_lists(rows, keys, name).items():
+    for table_name, table in split.items():
         stored = overwrite_folder(table, f"{target}/{table_name}")
         sizes.append(stored.agg(F.lit(table_name), F.count("*"), F.lit(len(stored.columns))))
     return reduce(DataFrame.union, sizes).toDF("table_name", "row_count", "column_count")
@@ -23,5 +42,14 @@ def write_split_tables(rows: DataFrame, keys: Sequence[str], name: str, target:
 
 def nested_table_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the archive as one flat table per list, so that no value is repeated, and list those tables."""
-    target = Lake(spark, out_dir).folder("split_matches")
-    return write_split_tables(tables.match_docs(spark, data_dir), ["match_id"], "matches", target)
+    read = partial(tables.read, spark, data_dir, "match_docs")
+    split = narrowed_splits(read, schemas.MATCH_DOCS, ["match_id"], "matches")
+    return write_split_tables(split, Lake(spark, out_dir).folder("split_matches"))
+
+
+def _owned_fields(struct: StructType, prefix: str, owner: str) -> Iterator[tuple[str, str]]:
+    """The dotted path of every field that is no struct, after that of the innermost list or map that it is in."""
+    for field in struct:
+        path, inner = prefix + field.name, element_type(field.dataType)
+        innermost = path if isinstance(field.dataType, ArrayType | MapType) else owner
+        yield from _owned_fields(inner, f"{path}.", innermost) if isinstance(inner, StructType) else [(innermost, path)]

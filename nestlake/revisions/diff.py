@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nestlake.functions.paths import file_stem
 from nestlake.operators.flatten import explode_numbered
-from nestlake.operators.joins import salted_join
+from nestlake.operators.joins import likely_among, salted_join
 from nestlake.sources import match_json, tables
 
 COMPARED_FIELDS = ("batter", "bowler", "runs.total")
@@ -17,14 +17,15 @@ _FILES_PER_SHARD = 200
 def diff_deliveries(docs: DataFrame, files: DataFrame) -> DataFrame:
     """One row per readable file and place at which a delivery was added, removed or changed.
 
-    Files meet their archived match before they are parsed, so those of new matches cost no parsing.
+    Each side is first cut down to the ids that the other has, and only files with a partner are parsed.
     The two editions are then laid side by side within the row, and no delivery is shuffled alone.
     """
-    archived = docs.select("match_id", _compared(F.col("innings")).alias("old"))
     keyed = files.withColumn("match_id", file_stem(F.col("file_path")))
+    revised = likely_among(keyed, "match_id", docs)
+    archived = likely_among(docs, "match_id", keyed).select("match_id", _compared(F.col("innings")).alias("old"))
     # Parquet hides how large both sides are, so neither may be broadcast on its stored size.
     archived = archived.hint("shuffle_merge")
-    known = salted_join(keyed, archived, ["match_id"], spread_by=["file_path"], rows_per_shard=_FILES_PER_SHARD)
+    known = salted_join(revised, archived, ["match_id"], spread_by=["file_path"], rows_per_shard=_FILES_PER_SHARD)
     pairs = match_json.readable(match_json.parse_files(known)).select(
         "file_path", "match_id", F.struct("old", _compared(F.col("innings")).alias("new")).alias("pair")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestlake.functions.text import matches_whole, number_or_zero
+from nestlake.operators.profile import row_hash
 from nestlake.sinks.folders import CSV_DIALECT, append_csv
 from nestlake.sources import schemas, tables
 from nestlake.workspace import scratch_folder
@@ -35,12 +36,15 @@ def without_headers(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("match_id").eqNullSafe("match_id"))
 
 
-def clean_balls(rows: DataFrame) -> DataFrame:
-    """The deliveries that reports count: no headers, repeated rows once, and runs as numbers.
+def clean_balls(rows: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns`` of the deliveries that reports count: no headers, repeated rows once, and runs as numbers.
 
-    A run column that holds anything but a small whole number counts 0.
+    Repeats are told by 128 bits of hash of the whole row, so no other column is shuffled. A run column
+    that holds anything but a small whole number counts 0.
     """
-    return without_headers(rows).distinct().withColumns({name: number_or_zero(F.col(name)) for name in RUN_COLUMNS})
+    digests = (row_hash(rows.columns, seed).alias(f"_digest_{seed}") for seed in range(2))
+    kept = (number_or_zero(F.col(name)).alias(name) if name in RUN_COLUMNS else name for name in columns)
+    return without_headers(rows).select(*kept, *digests).distinct().select(*columns)
 
 
 def ball_place(ball: Column, number: str = "[0-9]{1,9}") -> tuple[Column, Column]:

@@ -13,28 +13,29 @@ TABLE_NAMES = ("match_docs", "match_files", "ball_rows", "ball_feed", "stat_page
 
 def match_docs(spark: SparkSession, data_dir: str, delivery_fields: Sequence[str] | None = None) -> DataFrame:
     """The archive: one nested document per match, read with only the ``delivery_fields`` if some are named."""
-    return _read(spark, data_dir, "match_docs", schemas.archive_schema(delivery_fields))
+    return read(spark, data_dir, "match_docs", schemas.archive_schema(delivery_fields))
 
 
 def match_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing folder packed into a table: one row per file, with its whole content."""
-    return spread(_read(spark, data_dir, "match_files", schemas.MATCH_FILES), "file_path")
+    return spread(read(spark, data_dir, "match_files", schemas.MATCH_FILES), "file_path")
 
 
 def ball_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ball-by-ball CSV export as read: one row per delivery, every column text."""
-    return _read(spark, data_dir, "ball_rows", schemas.BALL_ROWS)
+    return read(spark, data_dir, "ball_rows", schemas.BALL_ROWS)
 
 
 def ball_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded messages of the live scorers."""
-    return _read(spark, data_dir, "ball_feed", schemas.BALL_FEED)
+    return read(spark, data_dir, "ball_feed", schemas.BALL_FEED)
 
 
 def stat_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetched pages of career lists: one row per fetch."""
-    return spread(_read(spark, data_dir, "stat_pages", schemas.STAT_PAGES), "page_id")
+    return spread(read(spark, data_dir, "stat_pages", schemas.STAT_PAGES), "page_id")
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+def read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    """The fields of a table that ``schema`` names."""
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")

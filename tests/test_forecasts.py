@@ -78,15 +78,23 @@ def test_forecasts_ignore_how_a_match_went_on(spark, tmp_path):
     assert_rows(totals, [("steady", 8, 10, 0, 16, 16.0), ("collapse", 8, 10, 0, 10, 16.0)])
 
 
-def test_forecasts_fall_back_when_there_is_nothing_to_learn_from(spark, tmp_path):
+def test_forecasts_save_a_model_even_with_nothing_to_learn_from(spark, tmp_path):
     docs = docs_frame(spark, only=steady_match(2016, 2, 3))
-    assert_rows(forecast_chases(docs, str(tmp_path)).select("win_probability").distinct(), [(0.5,)])
-    assert_rows(forecast_totals(docs, str(tmp_path)).select("predicted_runs"), [(16.0,)])
+    assert_rows(forecast_chases(docs, f"{tmp_path}/chase").select("win_probability").distinct(), [(0.5,)])
+    assert_rows(forecast_totals(docs, f"{tmp_path}/totals").select("predicted_runs"), [(16.0,)])
+    assert len(list(tmp_path.glob("*/metadata"))) == 2
+
+
+def test_forecasts_learn_from_a_single_match(spark, tmp_path):
+    docs = docs_frame(spark, won=steady_match(2014, 2, 3), later=steady_match(2016, 2, 3))
+    assert all(row.win_probability > 0.5 for row in forecast_chases(docs, f"{tmp_path}/chase").collect())
+    assert_rows(forecast_totals(docs, f"{tmp_path}/totals").select(F.round("predicted_runs", 1)), [(16.0,)])
 
 
 def test_matchup_forecasts_beat_the_overall_mean(spark, large_dir):
     found = models.matchup_runs_forecast(spark, large_dir).toPandas()
-    balls = ball_csv.clean_balls(tables.ball_rows(spark, large_dir).dropna(subset=["striker", "bowler"]))
+    rows = tables.ball_rows(spark, large_dir).dropna(subset=["striker", "bowler"])
+    balls = ball_csv.clean_balls(rows, "season", "runs_off_bat")
     (mean,) = balls.where(F.col("season") < str(FIRST_HELD_OUT_SEASON)).agg(F.avg("runs_off_bat")).first()
     errors = [squared_error(guess, found.actual_rate, found.deliveries) for guess in (found.predicted_rate, mean)]
     assert found.predicted_rate.between(0, 6).all()

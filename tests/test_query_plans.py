@@ -1,11 +1,13 @@
 """The shapes of plan on which the jobs' cost at scale rests."""
 
 import re
+from functools import partial
 
 import pytest
 
 from nestlake.jobs import JOBS
-from nestlake.sources import match_json, tables
+from nestlake.reshaping.splitting import narrowed_splits
+from nestlake.sources import ball_csv, match_json, schemas, tables
 from nestlake.warehouse.deliveries import build_deliveries
 from tests.support.compare import plan_of
 
@@ -67,3 +69,20 @@ def test_filters_on_a_parsed_file_do_not_parse_it_again(spark, tiny_dir):
 
 def test_leaders_are_cut_down_before_a_season_meets_in_one_task(spark, tiny_dir):
     assert re.search(r"rank\(.*\), 10, Partial", plan_of(JOBS["season_leaders"](spark, tiny_dir)))
+
+
+def test_each_split_table_reads_only_its_own_fields(spark, tiny_dir):
+    split = narrowed_splits(partial(tables.read, spark, tiny_dir, "match_docs"), schemas.MATCH_DOCS, ["match_id"], "m")
+    read = {name: "".join(re.findall("ReadSchema: (.*)", plan_of(table))) for name, table in split.items()}
+    assert [name for name, schema in read.items() if "bowler" in schema] == ["innings_overs_deliveries"]
+
+
+def test_repeated_csv_rows_are_dropped_without_shuffling_unused_columns(spark, tiny_dir):
+    plan = plan_of(ball_csv.clean_balls(tables.ball_rows(spark, tiny_dir), "striker", "runs_off_bat"))
+    (shuffled,) = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert shuffled.startswith("[4]")
+
+
+def test_both_sides_of_a_diff_are_thinned_before_they_are_shuffled(spark, tiny_dir):
+    found = operators(plan_of(JOBS["match_revision_diff"](spark, tiny_dir)))
+    assert [name for name in found if "Join" in name] == ["BroadcastHashJoin", "BroadcastHashJoin", "SortMergeJoin"]
