@@ -12,12 +12,23 @@ from nestlake.sources import match_json, tables
 
 
 def build_lineups(files: DataFrame) -> DataFrame:
-    """One row per readable file, team and listed player, with the id from that file's registry."""
+    """One row per readable file, team and listed player, with the id from that file's registry.
+
+    Where an object has a key twice, its last entry counts.
+    """
+    lineups = F.map_entries("info.players")
+
+    def is_last_of_its_team(lineup: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(lineups["key"], index + 2, F.size(lineups)), lineup["key"])
+
     teams = match_json.readable(match_json.parse_files(files)).select(
-        "file_path", "match_id", "info.registry.people", F.explode("info.players").alias("team", "names")
+        "file_path",
+        "match_id",
+        F.reverse(F.map_entries("info.registry.people")).alias("people"),
+        F.inline(F.filter(lineups, is_last_of_its_team)).alias("team", "names"),
     )
     listed = explode_numbered(teams, F.col("names"), "position", "player").where(F.col("player").isNotNull())
-    person_id = F.try_element_at("people", F.col("player"))
+    person_id = F.get("people.value", F.array_position("people.key", F.col("player")).cast("int") - 1)
     return listed.select("file_path", "match_id", "team", "position", "player", person_id.alias("person_id"))
 
 
