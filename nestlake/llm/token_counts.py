@@ -1,119 +1,96 @@
 """Exact token counts from a tokenizer compiled into finite-state transducers; no ids are made."""
 
-import json
-import re
-from collections.abc import Sequence
+import itertools
+import pickle
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from nestlake.llm.corpus import text_or_empty
-from nestlake.llm.transducers import END_MARK, SPECIAL_MARK, Merger, Split, Splitter
+from nestlake.llm.token_counter import TokenCounter, require_byte_level_bpe
 from nestlake.llm.workers import PerWorker, bounded_slices
+from nestlake.operators.partitioning import task_count
+from nestlake.workspace import stage
 
-WINDOW_CHARS = 2 << 20
+CHUNK_SIZE = 1 << 16
 
+_BYTES_PER_STEP = 2 << 20
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` for each row, without a shuffle.
+# Either a short text's count, or one chunk of the long text that has the number ``text_no``.
+_PARTS = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "n_bytes": pa.int64(),
+        "n_tokens": pa.int64(),
+        "text_no": pa.int64(),
+        "chunk_no": pa.int32(),
+        "chunk": pa.binary(),
+    }
+)
+
+
+def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+    """``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` for each row.
 
     The counts are those of the ``tokenizers`` library for a byte-level BPE file, with no special
     tokens added; the string of one inside a text counts 1. Other kinds of file raise ``ValueError``.
 
-    A null text is empty and counts 0. A text of any length is read whole, a window at a time. Null ids
-    and repeated rows pass through, other columns are ignored, and an empty table gives no rows.
+    Texts of up to ``chunk_size`` bytes are counted where they are read. A longer one is cut anywhere,
+    even within a word, into chunks that any task turns into a state map: for each state in which the
+    chunk could be entered, the state in which it is left and the tokens emitted. A prefix scan then
+    composes the text's maps.
+
+    A null text is empty and counts 0. Null ids and repeated rows pass through, other columns are
+    ignored, and an empty table gives no rows.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    _require_byte_level_bpe(json.loads(definition))
+    require_byte_level_bpe(definition)
     counter = PerWorker(docs.sparkSession, TokenCounter, definition)
 
+    def count_or_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text_numbers = itertools.count(TaskContext.get().partitionId() << 32)
+        for batch in batches:
+            is_long = pc.greater(batch["n_bytes"], chunk_size)
+            short = batch.filter(pc.invert(is_long))
+            for rows in bounded_slices(short["n_bytes"].to_numpy() + 1, _BYTES_PER_STEP):
+                yield _parts(short[rows], n_tokens=counter.get().count(short["text"][rows].to_pylist()))
+            for row in np.flatnonzero(is_long):
+                chunks = counter.get().cut(batch["text"][row].as_py(), chunk_size)
+                owner = batch.drop_columns(["text"]).take([row] * len(chunks))
+                text_no = [next(text_numbers)] * len(chunks)
+                yield _parts(owner, text_no=text_no, chunk_no=range(len(chunks)), chunk=chunks)
+
+    @F.arrow_udf("binary")
+    def state_map(chunks: pa.Array) -> pa.Array:
+        return pa.array([pickle.dumps(counter.get().state_map(chunk.as_py())) for chunk in chunks], pa.binary())
+
     @F.arrow_udf("bigint")
-    def n_tokens(texts: pa.Array) -> pa.Array:
-        counts = np.zeros(len(texts), np.int64)
-        for rows in bounded_slices(pc.binary_length(texts).to_numpy() + 1, WINDOW_CHARS):
-            counts[rows] = counter.get().count(texts[rows].to_pylist())
-        return pa.array(counts)
-
-    counted = docs.select(
-        "doc_id",
+    def total(texts: pa.Array) -> pa.Array:
+        running = (counter.get().running_counts(map(pickle.loads, maps.as_py())) for maps in texts)
+        return pa.array([counts[-1] for counts in running], pa.int64())
+
+    texts = docs.select(
+        F.col("doc_id").cast("bigint"),
         F.octet_length(text_or_empty()).cast("bigint").alias("n_bytes"),
-        n_tokens(F.make_valid_utf8(text_or_empty())).alias("n_tokens"),
+        F.make_valid_utf8(text_or_empty()).alias("text"),
     )
+    parts = stage(texts.mapInArrow(count_or_cut, from_arrow_schema(_PARTS)))
+    chunks = parts.dropna(subset="chunk_no").repartition(task_count(docs.sparkSession), "text_no", "chunk_no")
+    mapped = chunks.withColumn("map", state_map("chunk")).groupBy("text_no", "doc_id", "n_bytes")
+    in_order = mapped.agg(F.sort_array(F.collect_list(F.struct("chunk_no", "map")))["map"].alias("maps"))
+    short_counts = parts.dropna(subset="n_tokens").select("doc_id", "n_bytes", "n_tokens")
+    counted = short_counts.union(in_order.select("doc_id", "n_bytes", total("maps")))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-class TokenCounter:
-    """Runs texts through the splitter and the merger as one stream, in which marks end them."""
-
-    def __init__(self, definition: str, window_chars: int = WINDOW_CHARS):
-        spec = json.loads(definition)
-        specials = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
-        self._special = re.compile("|".join(map(re.escape, specials or [SPECIAL_MARK])))
-        self._splitter = Splitter()
-        self._merger = Merger(merges_as_bytes(spec))
-        self._window_chars = window_chars
-
-    def count(self, texts: Sequence[str]) -> np.ndarray:
-        stream = self._special.sub(SPECIAL_MARK, END_MARK.join([*texts, END_MARK]))
-        states, emitted, totals = (Split.START, Merger.START), 0, [np.zeros(1, np.int64)]
-        for start in range(0, len(stream) - 1, self._window_chars):
-            states, first_chars, counts = self._read(stream[start : start + self._window_chars + 1], *states)
-            running = emitted + np.cumsum(counts)
-            totals.append(running[first_chars == ord(END_MARK)])
-            emitted = running[-1]
-        return np.diff(np.concatenate(totals))
-
-    def _read(self, window: str, split_state: int, merge_state: int) -> tuple[tuple[int, int], np.ndarray, np.ndarray]:
-        """The states after all of ``window`` but its last character, and each piece's first character and count."""
-        code_points = np.frombuffer(window.encode("utf-32-le", "surrogatepass"), "<u4")
-        starts, split_state = self._splitter.piece_starts(code_points, split_state)
-        merge_state = Merger.START if starts[0] else merge_state
-        starts[0] = True
-        pieces = _cut(window[:-1].encode("utf-8", "surrogatepass"), starts)
-
-        # The merger starts afresh at each piece, so equal pieces need one run between them.
-        distinct = pc.dictionary_encode(pieces[1:-1])
-        counts = np.empty(len(pieces), np.int64)
-        merge_state, counts[0] = self._merger.run(pieces[0].as_py(), merge_state)
-        if len(pieces) > 1:
-            each = np.array([self._merger.run(piece)[1] for piece in distinct.dictionary.to_numpy(False)], np.int64)
-            counts[1:-1] = each[distinct.indices.to_numpy()]
-            merge_state, counts[-1] = self._merger.run(pieces[-1].as_py())
-
-        first_chars = code_points[:-1][starts]
-        counts[first_chars == ord(END_MARK)] = 0
-        counts[first_chars == ord(SPECIAL_MARK)] = 1
-        return (split_state, merge_state), first_chars, counts
-
-
-def merges_as_bytes(spec: dict) -> list[tuple[bytes, bytes]]:
-    """The file's merges. It writes a printable byte as itself, and the others in turn from U+0100."""
-    alphabet = set(map(ord, ByteLevel.alphabet()))
-    unprintable = dict(enumerate((byte for byte in range(256) if byte not in alphabet), 0x100))
-    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
-    return [tuple(part.translate(unprintable).encode("latin-1") for part in pair) for pair in pairs]
-
-
-def _cut(utf8: bytes, starts: np.ndarray) -> pa.Array:
-    """``utf8`` cut before each of the characters that ``starts`` flags, without a copy."""
-    char_offsets = np.flatnonzero(np.frombuffer(utf8, np.uint8) & 0xC0 != 0x80)
-    offsets = np.append(char_offsets[starts], len(utf8)).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(utf8)])
-
-
-def _require_byte_level_bpe(spec: dict) -> None:
-    model, splitter = spec["model"], spec["pre_tokenizer"] or {}
-    model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    if (
-        (model["type"], splitter.get("type"), spec["normalizer"]) != ("BPE", "ByteLevel", None)
-        or splitter["add_prefix_space"]
-        or not splitter.get("use_regex", True)
-        or any(model.get(option) for option in model_options)
-        or any(token[option] for token in spec["added_tokens"] for option in ("single_word", "lstrip", "rstrip"))
-    ):
-        raise ValueError("only plain byte-level BPE without a normalizer can be compiled")
+def _parts(texts: pa.RecordBatch, **values: object) -> pa.RecordBatch:
+    """A row of ``_PARTS`` for each of ``texts``, null where no value is given."""
+    given = {"doc_id": texts["doc_id"], "n_bytes": texts["n_bytes"]} | values
+    return pa.record_batch([given.get(field.name, pa.nulls(len(texts), field.type)) for field in _PARTS], schema=_PARTS)

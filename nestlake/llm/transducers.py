@@ -6,7 +6,7 @@ merger reads a piece's bytes, and each of its transitions carries the number of
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from enum import IntEnum
 
 import numpy as np
@@ -33,6 +33,9 @@ _NAMED_CHARS = {
 }
 _UNCLASSIFIED = 255
 
+# See ``Merger``: the last token, and guesses of bytes read, tokens allowed and count.
+MergerState = tuple[bytes, tuple[tuple[bytes, int, int], ...]]
+
 
 def _split_step(state: Split, char: Char) -> tuple[Split, int]:
     """One transition for the pattern: contractions, then runs of one class with an optional leading space."""
@@ -61,7 +64,7 @@ def _split_step(state: Split, char: Char) -> tuple[Split, int]:
     return (state, 0) if state == run else (opened, _HERE)
 
 
-def prefix_scan(maps: np.ndarray, compose: np.ndarray) -> np.ndarray:
+def prefix_scan(maps: np.ndarray, compose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Each map composed with all before it, in linear work and logarithmically many vector steps.
 
     Neighbouring chunks merge pairwise into chunks of twice the length, whose scan then tells how each
@@ -70,8 +73,8 @@ def prefix_scan(maps: np.ndarray, compose: np.ndarray) -> np.ndarray:
     if len(maps) < 2:
         return maps
     scanned = maps.copy()
-    scanned[1::2] = prefix_scan(compose[maps[:-1:2], maps[1::2]], compose)
-    scanned[2::2] = compose[scanned[1:-1:2], maps[2::2]]
+    scanned[1::2] = prefix_scan(compose(maps[:-1:2], maps[1::2]), compose)
+    scanned[2::2] = compose(scanned[1:-1:2], maps[2::2])
     return scanned
 
 
@@ -94,13 +97,14 @@ class Splitter:
         self._compose = np.array([[maps.index(self._then(a, b)) for b in maps] for a in maps], np.uint8)
         self._classes = np.full(0x110000, _UNCLASSIFIED, np.uint8)
 
-    def piece_starts(self, code_points: np.ndarray, entry: int) -> tuple[np.ndarray, int]:
-        """Whether a piece starts at each character but the last, which is lookahead, and the state before that one."""
+    def piece_starts(self, code_points: np.ndarray, entries: Iterable[int]) -> Iterator[tuple[np.ndarray, int]]:
+        """For each entry state: at which characters a piece starts, and the exit state. The last one is lookahead."""
         chars = self._classify(code_points)
-        states = np.full(len(chars), entry, np.uint8)
-        states[1:] = self._exits[:, entry][prefix_scan(self._char_maps[chars[:-1]], self._compose)]
-        outputs = self._outputs[states, chars]
-        return (outputs[:-1] & _HERE | outputs[1:] & _BEFORE) > 0, int(states[-1])
+        scanned = prefix_scan(self._char_maps[chars[:-1]], lambda earlier, later: self._compose[earlier, later])
+        for entry in entries:
+            states = np.append(np.uint8(entry), self._exits[:, entry][scanned])
+            outputs = self._outputs[states, chars]
+            yield (outputs[:-1] & _HERE | outputs[1:] & _BEFORE) > 0, int(states[-1])
 
     def _classify(self, code_points: np.ndarray) -> np.ndarray:
         chars = self._classes[code_points]
@@ -198,7 +202,7 @@ class Merger:
     taken. Beyond ``max_transitions`` the table starts afresh, which costs time and changes no count.
     """
 
-    START = 0
+    START: MergerState = (b"", ())
 
     def __init__(self, merges: Sequence[tuple[bytes, bytes]], max_transitions: int = 600_000):
         self._followers = Followers(merges)
@@ -209,8 +213,15 @@ class Merger:
                 self._ranges.setdefault(token[:length], [token[:length], number, 0])[2] += 1
         self._forget()
 
-    def run(self, piece: bytes, state: int = START) -> tuple[int, int]:
-        """The state after ``piece``, valid as the start of the next run only, and the tokens emitted on the way."""
+    def count(self, piece: bytes) -> int:
+        return self._walk(piece, 0)[1]
+
+    def run(self, piece: bytes, state: MergerState) -> tuple[MergerState, int]:
+        """The state after more of a ``piece``, which any worker can carry on from, and the tokens emitted."""
+        number, emitted = self._walk(piece, self._number_of(*state))
+        return self._meanings[number >> 8], emitted
+
+    def _walk(self, piece: bytes, state: int) -> tuple[int, int]:
         transitions, total = self._transitions, 0
         for byte in piece:
             step = transitions.get(state | byte)
@@ -225,7 +236,7 @@ class Merger:
         last_token, guesses = self._meanings[state >> 8]
         if len(self._transitions) >= self._max_transitions:
             self._forget()
-            state = self._state_of(last_token, guesses)
+            state = self._number_of(last_token, guesses)
         tokens, alive = self._followers.tokens, []
         for read, allowed, count in (*guesses, (b"", self._followers.of(last_token), 0)):
             if longer := self._ranges.get(read + bytes([byte])):
@@ -238,12 +249,12 @@ class Merger:
                 if allowed:
                     alive.append((prefix, allowed, count))
         carried = tuple((read, allowed, count - emitted) for read, allowed, count in alive)
-        step = self._state_of(last_token, carried), emitted
+        step = self._number_of(last_token, carried), emitted
         self._transitions[state | byte] = step
         return step
 
-    def _state_of(self, last_token: bytes, guesses: tuple) -> int:
-        """States are multiples of 256, so that a state and a byte make one key."""
+    def _number_of(self, last_token: bytes, guesses: tuple) -> int:
+        """States are numbered from 0 in steps of 256, so that a state and a byte make one key."""
         meaning = last_token, guesses
         state = self._states.setdefault(meaning, len(self._meanings) << 8)
         if len(self._states) > len(self._meanings):
@@ -254,4 +265,4 @@ class Merger:
         self._transitions: dict[int, tuple[int, int]] = {}
         self._states: dict[tuple, int] = {}
         self._meanings: list[tuple] = []
-        self._state_of(b"", ())
+        self._number_of(*self.START)
