@@ -2,11 +2,11 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import SparkSession
 
-from nestlake.jobs import JOBS, PACKAGES
+from nestlake.jobs import JOBS, PACKAGES, Job
 from nestlake.plans.bronze import bronze_table
 from nestlake.plans.layers import LoadSettings, convert_layers, load_layers
 from nestlake.plans.silver import silver_table
@@ -36,6 +36,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
+def add_run_options(parser: argparse.ArgumentParser, jobs: Collection[str]) -> None:
+    parser.add_argument("job", choices=jobs, metavar="job", help="the name of a job")
+    parser.add_argument("data_dir", help="the folder with the raw tables")
+    parser.add_argument("--out-dir", help="where the job keeps its tables; without this they last only for the run")
+    parser.add_argument("--save", metavar="FOLDER", help="store the result in this unused folder, as Parquet")
+    parser.add_argument("--explain", action="store_true", help="also print the plan of the result")
+
+
+def run_job(job: Job, options: argparse.Namespace) -> None:
+    result = job(_session(options), options.data_dir, **_given(job, out_dir=options.out_dir))
+    if options.explain:
+        result.explain("formatted")
+    (create_folder(result, options.save) if options.save else result).show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="nestlake", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
@@ -47,13 +62,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add_command("list", _list)
-
-    run = add_command("run", _run)
-    run.add_argument("job", choices=JOBS, metavar="job", help="a name from 'list'")
-    run.add_argument("data_dir", help="the folder with the raw tables")
-    run.add_argument("--out-dir", help="where the job keeps its tables; without this they last only for the run")
-    run.add_argument("--save", metavar="FOLDER", help="store the result in this unused folder, as Parquet")
-    run.add_argument("--explain", action="store_true", help="also print the plan of the result")
+    add_run_options(add_command("run", _run), JOBS)
 
     load = add_command("load", _load)
     load.add_argument("source", help="one match file or a tree of folders")
@@ -88,12 +97,7 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run one job on a data folder and show the first rows of its result."""
-    job = JOBS[options.job]
-    given = _given(job, out_dir=options.out_dir)
-    result = job(_session(options), options.data_dir, **given)
-    if options.explain:
-        result.explain("formatted")
-    (create_folder(result, options.save) if options.save else result).show()
+    run_job(JOBS[options.job], options)
 
 
 def _load(options: argparse.Namespace) -> None:

@@ -20,11 +20,11 @@ from nestlake.workspace import stage_and_measure
 
 DELIVERY_FIELDS = ("batter", "bowler", "runs.batter", "runs.total", "wickets.kind")
 
-# The key of the one member of each dimension to which null and unresolved references point.
+# The key of the one member of each dimension that stands for null and unresolved values.
 UNKNOWN_KEY = b""
 
 # Each key of a fact, its dimension, and the names that the member's attributes have in that role.
-REFERENCES = {
+FOREIGN_KEYS = {
     "batting_team_key": ("teams", {"team": "batting_team"}),
     "bowling_team_key": ("teams", {"team": "bowling_team"}),
     "venue_key": ("venues", {"venue": "venue"}),
@@ -90,7 +90,7 @@ def join_star(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFram
     That check counts the facts of every member, which also tells the joins which teams and grounds are hot.
     """
     joined = facts
-    for key, (dimension, names) in REFERENCES.items():
+    for key, (dimension, names) in FOREIGN_KEYS.items():
         uses = facts.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("facts"))
         members = dimensions[dimension].groupBy("key").agg(
             F.count("*").alias("members"), *(F.first(name).alias(alias) for name, alias in names.items())
