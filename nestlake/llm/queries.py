@@ -67,7 +67,7 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return read_warc(spark, folder).select(
         headers["page-id"].cast("bigint").alias("page_id"),
         F.coalesce(stated_bytes, F.length("payload")).alias("payload_bytes"),
-        F.substring_index(headers["warc-payload-digest"], ":", -1).alias("payload_digest"),
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
         headers["warc-type"].alias("record_type"),
         headers["refers-to-page-id"].cast("bigint").alias("refers_to"),
     )

@@ -36,6 +36,7 @@ _RECORD_SCHEMA = pa.schema(
         "headers": pa.map_(pa.string(), pa.string()),
         "http_headers": pa.map_(pa.string(), pa.string()),
         "payload": pa.binary(),
+        "payload_digest": pa.string(),
     }
 )
 
@@ -79,9 +80,10 @@ def write_warc(
 def read_warc(spark: SparkSession, folder: str, bytes_per_split: int = BYTES_PER_SPLIT) -> DataFrame:
     """Every record of the ``.warc.gz`` files under ``folder``, which need no index to be read by many tasks.
 
-    Gives ``file_path``, ``offset``, the WARC ``headers`` and ``http_headers`` by lower-case name, and the
-    ``payload`` as stored. A record that is no HTTP message has its whole block as payload. A folder
-    without records gives no rows; a damaged file fails the job, so nothing is lost unnoticed.
+    Gives ``file_path``, ``offset``, the WARC ``headers`` and ``http_headers`` by lower-case name, the
+    ``payload`` as stored, and the ``payload_digest`` of what was read or, for a revisit, of what it
+    stands for. A record that is no HTTP message has its whole block as payload. A folder without
+    records gives no rows; a damaged file fails the job, so nothing is lost unnoticed.
     """
     folder_uri = Location(spark, folder).uri
 
@@ -121,14 +123,14 @@ def _member(page: dict, date: str) -> bytes:
     }
     if not original:
         return compressed_record(headers, _HTTP_HEAD % len(payload) + payload)
-    reference = {
+    revisit_headers = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original, digest),
         "WARC-Refers-To-Target-URI": _target(original),
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-Id": original["page_id"],
     }
-    return compressed_record(headers | reference, _HTTP_HEAD % len(payload))
+    return compressed_record(headers | revisit_headers, _HTTP_HEAD % len(payload))
 
 
 def _target(page: dict) -> str:
@@ -147,7 +149,8 @@ def _batches(file_path: str, records: Iterable[Record]) -> Iterator[pa.RecordBat
     for offset, end, headers, block in records:
         is_http = headers.get("content-type", "").startswith("application/http")
         http_headers, payload = split_message(block) if is_http else ({}, block)
-        rows.append(dict(zip(_RECORD_SCHEMA.names, (file_path, offset, headers, http_headers, payload))))
+        digest = headers.get("warc-payload-digest") if headers.get("warc-type") == "revisit" else digest_of(payload)
+        rows.append(dict(zip(_RECORD_SCHEMA.names, (file_path, offset, headers, http_headers, payload, digest))))
         held += end - offset + len(block)
         if held >= _BYTES_PER_BATCH:
             yield pa.RecordBatch.from_pylist(rows, _RECORD_SCHEMA)

@@ -59,7 +59,7 @@ def test_damage_is_never_passed_over(split):
             blocks_read(damaged, split)
 
 
-def test_payloads_and_references_survive_small_files_and_splits(spark, tmp_path):
+def test_payloads_and_revisits_survive_small_files_and_splits(spark, tmp_path):
     htmls = [*ODD_TEXTS, prose(1, 200_000), *(prose(seed % 20) for seed in range(60)), "one", "one"]
     pages = table(spark, [(n, f"http://a.example/{n} é\r\nX: y", html) for n, html in enumerate(htmls)], PAGE_COLUMNS)
     files = write_warc(pages, str(tmp_path), min_revisit_bytes=4, bytes_per_file=9000)
