@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from nestlake.functions.arrays import count_where
 from nestlake.llm.expressions import constant, record
 from nestlake.llm.offsets import with_offset
-from nestlake.operators.joins import repeated_join, salted_join
+from nestlake.operators.joins import ROWS_PER_SHARD, repeated_join, salted_join
 from nestlake.operators.partitioning import task_count
 from nestlake.workspace import stage, stage_and_measure
 
@@ -23,6 +23,7 @@ from nestlake.workspace import stage, stage_and_measure
 _MOVE_CLASSES = 1 << 16
 _GAIN_LEVELS = 4
 _PARTS_PER_TASK = 4
+_FEW_LINKS = 32
 
 
 def links_by_key(docs: DataFrame, key: str) -> DataFrame:
@@ -50,7 +51,7 @@ def assign_shards(
     rows = docs.drop("shard", "slot").select(F.col("doc_id").alias("node"), size, F.struct("*").alias("row"))
     src, dst = F.col("src"), F.col("dst")
     both_ways = F.array(record(node=src, peer=dst), record(node=dst, peer=src))
-    edges = stage(links.where(src != dst).select(F.inline(both_ways)))
+    edges, edge_count = stage_and_measure(links.where(src != dst).select(F.inline(both_ways)), F.count("*"))
 
     ends = edges.select("node", F.lit(True).alias("linked")).distinct()
     sized = rows.drop("row").unionByName(ends, allowMissingColumns=True)
@@ -60,7 +61,10 @@ def assign_shards(
 
     start = _pour(nodes.where("linked").select("node", "size"), linked_total, [1] * n_shards)
     capacity = max(total, (1 + slack) * linked_total) / n_shards
-    labels, loads = _propagate(stage(start), edges, n_shards, capacity, max_steps)
+    # A hub is split as soon as it has more than one task's share of the links.
+    share = max(edge_count // task_count(docs.sparkSession), _FEW_LINKS)
+    with repeated_join(edges, ["peer"], min(share, ROWS_PER_SHARD)) as neighbours_of:
+        labels, loads = _propagate(stage(start), neighbours_of, n_shards, capacity, max_steps)
 
     # Rows without an id stay out of the join, where they would all meet in one task.
     named = rows.dropna(subset="node").join(labels.drop("size"), "node", "left")
@@ -88,21 +92,20 @@ def _part(rows: DataFrame, groups: int) -> Column:
 
 
 def _propagate(
-    labels: DataFrame, edges: DataFrame, n_shards: int, capacity: float, max_steps: int
+    labels: DataFrame, neighbours_of: Callable[[DataFrame], DataFrame], n_shards: int, capacity: float, max_steps: int
 ) -> tuple[DataFrame, list[int]]:
     """The improved ``labels`` (``node``, ``size``, ``shard``) and the load that they put on each shard."""
     if max_steps < 1:
         raise ValueError("at least one step is needed")
-    with repeated_join(edges, ["peer"]) as neighbours_of:
-        for step in range(max_steps):
-            wishes, restless = stage_and_measure(_wishes(labels, neighbours_of, n_shards, step), F.bool_or("restless"))
-            demand = wishes.groupBy("shard", "target", "priority").agg(F.sum("size").alias("size")).collect()
-            cutoffs, loads = _quotas(demand, n_shards, capacity)
-            cutoff = F.get(F.get(constant(cutoffs, "array<array<int>>"), F.col("shard")), F.col("target"))
-            shard = F.when(F.col("priority") >= cutoff, F.col("target")).otherwise(F.col("shard"))
-            labels = wishes.select("node", "size", shard.alias("shard"))
-            if not restless:
-                break
+    for step in range(max_steps):
+        wishes, restless = stage_and_measure(_wishes(labels, neighbours_of, n_shards, step), F.bool_or("restless"))
+        demand = wishes.groupBy("shard", "target", "priority").agg(F.sum("size").alias("size")).collect()
+        cutoffs, loads = _quotas(demand, n_shards, capacity)
+        cutoff = F.get(F.get(constant(cutoffs, "array<array<int>>"), F.col("shard")), F.col("target"))
+        shard = F.when(F.col("priority") >= cutoff, F.col("target")).otherwise(F.col("shard"))
+        labels = wishes.select("node", "size", shard.alias("shard"))
+        if not restless:
+            break
     return labels, loads
 
 
