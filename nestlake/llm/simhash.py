@@ -69,9 +69,14 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``, that of smallest id, with its columns as they are."""
     groups = near_duplicate_groups(docs.select(row_identity().alias("doc_id"), "text"), shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("identity"))
-    rows = docs.select(row_identity().alias("identity"), F.struct("*").alias("row")).dropDuplicates(["identity"])
-    return rows.join(firsts.distinct(), "identity", "left_semi").select("row.*")
+    verdicts = groups.groupBy(F.col("doc_id").alias("identity"), F.expr("doc_id = component_id").alias("stays")).count()
+    # Only the rows that go or are repeated are named, which are often few enough to spare the texts a shuffle.
+    named, any_repeated = stage_and_measure(verdicts.where("NOT stays OR count > 1"), F.bool_or("stays"))
+    rows = docs.select(row_identity().alias("identity"), F.struct("*").alias("row"))
+    kept = rows.join(named, "identity", "left_anti")
+    if any_repeated:
+        kept = kept.union(rows.join(named.where("stays"), "identity", "left_semi").dropDuplicates(["identity"]))
+    return kept.select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
