@@ -16,7 +16,7 @@ from nestlake.llm.workers import PerWorker, bounded_slices
 # A column of ``ids`` is binary, holding values of this type.
 ID_TYPE = np.dtype("<u4")
 
-_BYTES_PER_STEP = 8 << 20
+_BYTES_PER_STEP = 4 << 20
 _CACHE_BYTES = 32 << 20
 _ID_LISTS = pa.list_(pa.uint32())
 
@@ -57,6 +57,7 @@ class Encoder:
             offsets = encoded.offsets.to_numpy()
             ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id).astype(ID_TYPE, copy=False)
             yield rows, ids, np.diff(offsets).astype(np.int64) + 1
+            pa.default_memory_pool().release_unused()
 
     def _whole(self, texts: pa.Array) -> pa.ListArray:
         # The library's results are far larger than the ids in them, so few are held at a time.
@@ -67,17 +68,26 @@ class Encoder:
         return pa.concat_arrays(parts)
 
     def _word_by_word(self, texts: pa.Array) -> pa.ListArray:
+        words = pc.ascii_split_whitespace(texts)
+        numbered = pc.dictionary_encode(words.values)
+        places = self._cached(numbered.dictionary)
+        per_word = self._word_ids.take(places).take(numbered.indices)
+        return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
+
+    def _cached(self, distinct: pa.Array) -> np.ndarray:
+        """Where each word lies in the cache, to which the new ones are added."""
         if self._words.nbytes + self._word_ids.nbytes > _CACHE_BYTES:
             # The words that were seen first are mostly the frequent ones.
             kept = slice(len(self._words) // 2)
             self._words, self._word_ids = self._words[kept], self._word_ids[kept]
-        words = pc.ascii_split_whitespace(texts)
-        known = len(self._words)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words.values]))
-        self._words = numbered.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, self._whole(self._words[known:])])
-        per_word = self._word_ids.take(numbered.indices[known:])
-        return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
+        met = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._words) + np.arange(len(unknown))
+        self._words = pa.concat_arrays([self._words, distinct.take(unknown)])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._whole(distinct.take(unknown))])
+        return places
 
     def _drops_white_space(self, definition: dict) -> bool:
         """Whether the pre-tokenizer cuts at all ASCII white space and keeps none, and no added token spans any."""
