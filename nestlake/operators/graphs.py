@@ -10,7 +10,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nestlake.operators.joins import ROWS_PER_SHARD, repeated_join, salted_join
+from nestlake.operators.joins import repeated_join, salted_join
 from nestlake.workspace import scratch_folder, stage, stage_and_measure
 
 _STEPS_BY_ID = 3
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     roots, _ = merges.pop()
     for merged, edge_count in reversed(merges):
-        roots = _renamed(merged, "root", roots, edge_count)
+        roots = _renamed(merged, "root", roots, 2 * edge_count)
     return roots
 
 
@@ -81,21 +81,21 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     nodes, node_count = stage_and_measure(degrees.withColumn("inflow", F.lit(0.0)), F.count("*"))
     sums = [F.sum(name).alias(name) for name in ("weight_in", "weight_out", "inflow")]
     score = F.lit(1 / max(node_count, 1))
+    steps = scratch_folder(edges.sparkSession, "ranks")
     with repeated_join(edges, ["src"]) as along_edges:
-        for _ in range(iterations if node_count else 0):
+        for step in range(iterations if node_count else 0):
             shares = nodes.select(F.col("node").alias("src"), F.try_divide(score, "weight_out").alias("share"))
             flows = along_edges(shares).select("dst", zero, zero, F.col("weight") * F.col("share"))
             summed = nodes.withColumn("inflow", F.lit(0.0)).union(flows).groupBy("node").agg(*sums)
-            nodes, flowed = stage_and_measure(summed, F.sum("inflow"))
+            nodes, flowed = stage_and_measure(summed, F.sum("inflow"), f"{steps}/{step}")
+            (steps / str(step - 1)).remove()
             score = (1 - damping * flowed) / node_count + damping * F.col("inflow")
     return nodes.select("node", "weight_in", "weight_out", score.alias("score"))
 
 
-def _renamed(rows: DataFrame, column: str, roots: DataFrame, edge_count: int) -> DataFrame:
-    """``rows`` with each node of ``column`` replaced by its root, if it has one. A small graph has no hot node."""
-    names = roots.toDF(column, "_root")
-    may_be_hot = edge_count > ROWS_PER_SHARD
-    joined = salted_join(rows, names, [column], "left") if may_be_hot else rows.join(names, column, "left")
+def _renamed(rows: DataFrame, column: str, roots: DataFrame, most_rows: int) -> DataFrame:
+    """``rows`` with each node of ``column`` replaced by its root, if it has one."""
+    joined = salted_join(rows, roots.toDF(column, "_root"), [column], "left", left_rows=most_rows)
     return joined.withColumn(column, F.coalesce("_root", column)).select(rows.columns)
 
 

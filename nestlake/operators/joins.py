@@ -5,6 +5,7 @@ a retried task repeats exactly, and its right rows are copied to every shard. Th
 the plain join, which is what runs when no key is hot.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Literal
@@ -38,13 +39,17 @@ def salted_join(
     spread_by: Sequence[str] | None = None,
     rows_per_shard: int = ROWS_PER_SHARD,
     counted_in: str | None = None,
+    left_rows: float = math.inf,
 ) -> DataFrame:
     """Join ``left``, in which a key may be hot, to ``right``, which has few rows per key.
 
     Hot rows are dealt out by the columns ``spread_by``, by default all. The keys of ``left`` are read
     twice, so they should be cheap to compute. If the column ``counted_in`` of ``right`` already tells
-    how many left rows each key has, ``right`` is read twice instead.
+    how many left rows each key has, ``right`` is read twice instead. Neither is if the caller knows that
+    there are too few ``left_rows`` for any key to be hot.
     """
+    if left_rows <= rows_per_shard:
+        return left.join(right, list(keys), how)
     if counted_in:
         sizes = _rows_per_key(right.where(F.col(counted_in) > rows_per_shard), keys, F.col(counted_in))
     else:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestlake.operators.joins import multiplying_join, salted_join
-from nestlake.workspace import stage
+from nestlake.workspace import stage, stage_and_measure
 
 
 def similar_sets(sets: DataFrame, threshold: float, bands: int = 32, hashes_per_band: int = 7) -> DataFrame:
@@ -30,13 +30,11 @@ def similar_sets(sets: DataFrame, threshold: float, bands: int = 32, hashes_per_
     proposed = multiplying_join(*(side(banded, suffix, "digest", "earlier") for suffix in "ab"), ["band"])
     # A pair counts only in the first band that it shares, so it is made once.
     is_first = (F.col("digest_a") < F.col("digest_b")) & ~F.arrays_overlap("earlier_a", "earlier_b")
-    candidates = stage(proposed.where(is_first).select("digest_a", "digest_b"))
+    candidates, count = stage_and_measure(proposed.where(is_first).select("digest_a", "digest_b"), F.count("*"))
 
-    uses = candidates.select(F.explode(F.array("digest_a", "digest_b")).alias("digest")).groupBy("digest").count()
-    needed = stage(distinct.drop("copies").join(uses, "digest"))
     for suffix in "ab":
-        sets_of_side = side(needed, suffix, "digest", "items")
-        candidates = salted_join(candidates, sets_of_side, [f"digest_{suffix}"], counted_in="count").drop("count")
+        sets_of_side = side(distinct.drop("copies"), suffix, "digest", "items")
+        candidates = salted_join(candidates, sets_of_side, [f"digest_{suffix}"], left_rows=count)
     common = F.array_size(F.array_intersect("items_a", "items_b"))
     similarity = common / (F.array_size("items_a") + F.array_size("items_b") - common)
     measured = candidates.select("digest_a", "digest_b", similarity.alias("similarity"))
