@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from nestlake.functions.arrays import count_where
-from nestlake.llm.expressions import constant, record
+from nestlake.llm.expressions import constant, constant_table, record
 from nestlake.llm.offsets import with_offset
 from nestlake.operators.joins import ROWS_PER_SHARD, repeated_join, salted_join
 from nestlake.operators.partitioning import task_count
@@ -22,6 +22,10 @@ from nestlake.workspace import stage, stage_and_measure
 # collected: at most this many, or a few for each pair of shards if that is more.
 _MOVE_CLASSES = 1 << 16
 _GAIN_LEVELS = 4
+
+# Documents above this share of a shard are placed one by one; there are fewer than 100 per shard.
+_BULKY_SHARE = 0.01
+
 _PARTS_PER_TASK = 4
 _FEW_LINKS = 32
 
@@ -38,9 +42,9 @@ def assign_shards(
 ) -> DataFrame:
     """Give every row (``doc_id``, ``size``) a ``shard`` and a ``slot`` there, which runs from 0 without gaps.
 
-    No shard exceeds the mean size by more than one document, so a group that is larger than a shard is
-    split. Only if nearly all documents are linked may shards differ by the share ``slack`` as well,
-    since nothing could move otherwise. The result does not depend on the order of the rows.
+    Shards are even to about 1% where documents without links suffice to level them, and otherwise
+    exceed the mean by at most a document and the share ``slack``, without which nothing could move. So a
+    group that is larger than a shard is split. The result does not depend on the order of the rows.
 
     A null size is 0. Rows that share a linked id move together, and rows without an id have no links.
     Links to oneself or to unknown ids are ignored, and a repeated link pulls harder. A document that
@@ -52,12 +56,7 @@ def assign_shards(
     src, dst = F.col("src"), F.col("dst")
     both_ways = F.array(record(node=src, peer=dst), record(node=dst, peer=src))
     edges, edge_count = stage_and_measure(links.where(src != dst).select(F.inline(both_ways)), F.count("*"))
-
-    ends = edges.select("node", F.lit(True).alias("linked")).distinct()
-    sized = rows.drop("row").unionByName(ends, allowMissingColumns=True)
-    merged = sized.groupBy("node").agg(F.sum("size").alias("size"), F.bool_or("linked").alias("linked"))
-    totals = F.array(*(F.coalesce(F.sum(each), F.lit(0)) for each in ("size", F.when(F.col("linked"), F.col("size")))))
-    nodes, (total, linked_total) = stage_and_measure(merged.dropna(subset="size"), totals)
+    nodes, (total, linked_total) = _nodes(rows, edges)
 
     start = _pour(nodes.where("linked").select("node", "size"), linked_total, [1] * n_shards)
     capacity = max(total, (1 + slack) * linked_total) / n_shards
@@ -66,15 +65,40 @@ def assign_shards(
     with repeated_join(edges, ["peer"], min(share, ROWS_PER_SHARD)) as neighbours_of:
         labels, loads = _propagate(stage(start), neighbours_of, n_shards, capacity, max_steps)
 
+    bulky, loads = _place_bulky(nodes.where("linked IS NULL AND node IS NOT NULL"), loads, total)
+    placed = stage(_fill_up(rows, labels.drop("size").unionByName(bulky), loads, total))
+    slotted = with_offset(placed, "slot", F.lit(1), F.col("shard"), _part(placed, n_shards), ["node", "size"])
+    return slotted.select("row.*", "shard", "slot")
+
+
+def _nodes(rows: DataFrame, edges: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Each id with its ``size`` and whether it is ``linked``, and the total size of all and of the linked."""
+    ends = edges.select("node", F.lit(True).alias("linked"))
+    sized = rows.drop("row").unionByName(ends, allowMissingColumns=True)
+    merged = sized.groupBy("node").agg(F.sum("size").alias("size"), F.bool_or("linked").alias("linked"))
+    totals = F.array(*(F.coalesce(F.sum(each), F.lit(0)) for each in ("size", F.when(F.col("linked"), F.col("size")))))
+    return stage_and_measure(merged.dropna(subset="size"), totals)
+
+
+def _place_bulky(free: DataFrame, loads: Sequence[int], total: int) -> tuple[DataFrame, list[int]]:
+    """Labels for the few nodes that would spoil a shard's size, each in the emptiest so far, and the new loads."""
+    loads, labels = list(loads), []
+    bulky = free.where(F.col("size") > _BULKY_SHARE * total / len(loads)).select("size", "node")
+    for size, node in sorted(bulky.collect(), reverse=True):
+        shard = loads.index(min(loads))
+        loads[shard] += size
+        labels.append({"node": node, "shard": shard})
+    return constant_table(free.sparkSession, labels, f"node: {dict(free.dtypes)['node']}, shard: int"), loads
+
+
+def _fill_up(rows: DataFrame, labels: DataFrame, loads: Sequence[int], total: int) -> DataFrame:
+    """Every row with its ``shard``; those without a label level the ``loads``."""
     # Rows without an id stay out of the join, where they would all meet in one task.
-    named = rows.dropna(subset="node").join(labels.drop("size"), "node", "left")
+    named = rows.dropna(subset="node").join(labels, "node", "left")
     labelled = stage(named.unionByName(rows.where("node IS NULL"), allowMissingColumns=True))
-    rooms = [max(total / n_shards - load, 0) for load in loads]
-    filling = _pour(labelled.where("shard IS NULL").drop("shard"), total - linked_total, rooms)
-    placed = stage(labelled.dropna(subset="shard").unionByName(filling))
-    part = _part(placed, n_shards)
-    slotted = with_offset(placed, "slot", F.lit(1), F.col("shard"), part, ["node", "size"])
-    return slotted.select("row.*", "shard", "slot")
+    rooms = [max(total / len(loads) - load, 0) for load in loads]
+    filling = _pour(labelled.where("shard IS NULL").drop("shard"), total - sum(loads), rooms)
+    return labelled.dropna(subset="shard").unionByName(filling)
 
 
 def _pour(rows: DataFrame, total: int, rooms: Sequence[float]) -> DataFrame:

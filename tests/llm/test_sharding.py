@@ -63,6 +63,13 @@ def test_odd_rows_and_links_in_any_order(spark):
     assert_rows(assign_shards(table(spark, rows[::-1], COLUMNS), links, n_shards=3), map(tuple, found))
 
 
+def test_bulky_documents_do_not_spoil_the_balance(spark):
+    sizes = [900, 800, 700, 400, 300, 300] + [1] * 600
+    docs = table(spark, [(doc_id, size, None) for doc_id, size in enumerate(sizes)], COLUMNS)
+    sharded = assign_shards(docs, links_by_key(docs, "key"), n_shards=4)
+    assert_rows(sharded.groupBy("shard").sum("size"), [(shard, 1000) for shard in range(4)])
+
+
 def test_an_empty_table(spark):
     docs = table(spark, [], COLUMNS)
     assert_rows(assign_shards(docs, links_by_key(docs, "key")), [])
