@@ -1,6 +1,5 @@
 """Texts to token ids with a vocabulary file of the ``tokenizers`` library."""
 
-import json
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -45,7 +44,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.largest_id = max(self._tokenizer.get_vocab().values())
-        self._by_word = self._drops_white_space(json.loads(definition))
+        self._by_word = self._drops_white_space()
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], _ID_LISTS)
 
@@ -89,10 +88,10 @@ class Encoder:
         self._word_ids = pa.concat_arrays([self._word_ids, self._whole(distinct.take(unknown))])
         return places
 
-    def _drops_white_space(self, definition: dict) -> bool:
+    def _drops_white_space(self) -> bool:
         """Whether the pre-tokenizer cuts at all ASCII white space and keeps none, and no added token spans any."""
-        splitter = self._tokenizer.pre_tokenizer
-        if splitter is None or any([t["content"]] != t["content"].split() for t in definition["added_tokens"]):
+        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
+        if splitter is None or any(token.content.split() != [token.content] for token in added):
             return False
         words = ["a", "b", "1", "2", "?", "!", "c"]
         probes = (f"{gap}{gap.join(words)}{gap}" for gap in (*" \t\n\v\f\r", "  "))
