@@ -18,7 +18,7 @@ MIN_DELIVERIES = 60
 def scoring_shares(rows: DataFrame) -> DataFrame:
     """One row per striker with enough deliveries, with the share of each kind of outcome."""
     shares = (F.avg(F.col("runs_off_bat").isin(*runs).cast("int")).alias(name) for name, runs in SHARES.items())
-    strikers = ball_csv.clean_balls(rows.dropna(subset="striker")).groupBy("striker")
+    strikers = ball_csv.clean_balls(rows.dropna(subset="striker"), "striker", "runs_off_bat").groupBy("striker")
     return strikers.agg(F.count("*").alias("deliveries"), *shares).where(F.col("deliveries") >= MIN_DELIVERIES)
 
 
