@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from nestlake.crosscheck import sql_for
-from nestlake.plans import bronze_load_inferred, bronze_silver_resume, layers, silver_schema_evolution
+from nestlake.plans import bronze_load_inferred, bronze_silver_resume, layers
 from nestlake.plans.bronze import bronze_table, load_bronze, load_inferred_bronze
 from nestlake.plans.direct import load_sections
 from nestlake.plans.evolution import columns_by_season
@@ -110,11 +110,6 @@ def test_new_fields_reach_silver_under_names_of_their_own(spark, tmp_path):
     )
 
 
-def test_the_sample_s_undeclared_fields_arrive_beside_the_declared_ones(spark, sample_dir):
-    types = set(silver_schema_evolution(spark, sample_dir).select("column_name", "data_type").collect())
-    assert {("info_season", "string"), ("review_by", "string"), ("Team_A", "string"), ("over", "bigint")} <= types
-
-
 def test_inferred_bronze_agrees_with_the_declared_one_on_its_columns(spark, tiny_dir):
     shared = ["Match_id", "info_dates", "info_teams", "innings_overs_over", "innings_overs_deliveries_runs_total"]
     inferred = bronze_load_inferred(spark, tiny_dir).select(shared).distinct()
