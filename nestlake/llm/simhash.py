@@ -53,15 +53,9 @@ def near_duplicate_groups(
         return pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
     prints = stage(docs.select("doc_id", fingerprints(text_or_empty().cast("binary")).alias("fingerprint")))
-    sizes = F.min("doc_id").alias("doc_id"), F.sum("n_docs").alias("n_docs")
-    distinct = stage(prints.withColumn("n_docs", F.lit(1)).groupBy("fingerprint").agg(*sizes))
+    distinct = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_docs")))
     links = spanning_links(distinct.select("fingerprint"), max_distance, longest_list)
-    rooted = distinct.join(connected_components(links).toDF("fingerprint", "root"), "fingerprint", "left")
-    rooted = stage(rooted.where(F.col("root").isNotNull() | (F.col("n_docs") > 1)))
-    roots = rooted.dropna(subset="root").groupBy("root").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    own_root = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    named = salted_join(own_root, roots, ["root"], "left", counted_in="n")
-    groups = stage(named.select("fingerprint", "n_docs", F.coalesce("first", "doc_id").alias("first")))
+    groups = _first_of_each_group(distinct, connected_components(links))
     placed = salted_join(prints, groups, ["fingerprint"], "left", counted_in="n_docs")
     return placed.select("doc_id", "fingerprint", F.coalesce("first", "doc_id").alias("component_id"))
 
@@ -116,6 +110,17 @@ def spanning_links(distinct: DataFrame, max_distance: int, longest_list: int = L
     return lists.where(F.size("members") > 1).select("members").mapInArrow(link, "src bigint, dst bigint")
 
 
+def _first_of_each_group(distinct: DataFrame, components: DataFrame) -> DataFrame:
+    """For each ``fingerprint`` that is linked or shared, its ``n_docs`` and the ``first`` id of its group."""
+    rooted = distinct.join(components.toDF("fingerprint", "root"), "fingerprint", "left")
+    grouped = stage(rooted.where(F.col("root").isNotNull() | (F.col("n_docs") > 1)))
+    firsts = grouped.dropna(subset="root").groupBy("root").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    # Unlinked fingerprints stand in for their missing root, or they would all meet in one task.
+    members = grouped.withColumn("root", F.coalesce("root", "fingerprint"))
+    named = salted_join(members, firsts, ["root"], "left", counted_in="n")
+    return stage(named.select("fingerprint", "n_docs", F.coalesce("first", "doc_id").alias("first")))
+
+
 def _short_posting_lists(distinct: DataFrame, max_distance: int, longest_list: int) -> DataFrame:
     """Postings of each ``fingerprint`` under its ``bytes`` at the positions of a ``mask``, and a ``tile``."""
     needed = _BYTES - max_distance
