@@ -2,6 +2,10 @@
 
 A seed hashes the words under the ones of a mask and ignores those under its zeros, so it survives
 substitutions there. Hits of equal seeds are then verified word by word.
+
+A seed that is frequent in the benchmark, as in an instruction that opens every item, would make each hit
+meet all of those items. Such a seed is extended instead, on both sides, to every phrase that could be a
+whole overlap, and only equal phrases meet.
 """
 
 import itertools
@@ -13,20 +17,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestlake.llm.corpus import row_identity, text_or_empty
-from nestlake.llm.expressions import indexes, let, matches
+from nestlake.llm.expressions import constant, indexes, let, matches
 from nestlake.llm.offsets import with_offset
+from nestlake.operators.joins import likely_among, multiplying_join
 from nestlake.operators.partitioning import task_count
 from nestlake.workspace import stage, stage_and_measure
 
 # A block of the benchmark holds at most this many words and one item more; its seeds are broadcast.
 WORDS_PER_BLOCK = 1_000_000
 
+# A hit is verified against at most this many places of a block. It changes the work, never the result.
+PLACES_PER_SEED = 32
+
 # Texts are searched in stretches of this many words, so that no step copies a long text for each seed.
 _STRETCH = 512
 
 # Kana and Han are written without spaces, so each of their characters is a word.
 _WORD = r"[\p{L}\p{M}\p{N}&&[^\x{3040}-\x{9FFF}]]+|[\x{3040}-\x{9FFF}]"
 
+_ITEM = ("item", "item_id", "item_words")
+
 
 def _ones(mask: str) -> list[int]:
     return [offset for offset, bit in enumerate(mask) if bit == "1"]
@@ -41,6 +51,8 @@ class SeedFamily:
     substitutions: int = 2
 
     def __post_init__(self):
+        if self.window > 63 or any(mask != mask.strip("0") for mask in self.masks):
+            raise ValueError("a window has at most 63 words, and a mask begins and ends with a one")
         placed = [
             {shift + offset for offset in _ones(mask)}
             for mask in self.masks
@@ -55,9 +67,32 @@ class SeedFamily:
         """How many words before a seed the window around it may begin."""
         return self.window - min(map(len, self.masks))
 
+    @property
+    def needed(self) -> int:
+        return self.window - self.substitutions
+
+    def phrase_shapes(self) -> list[list[dict]]:
+        """Every layout of just enough equal words, short items included, listed under the first mask that it holds.
+
+        A layout has its words' ``offsets``, the same as ``bits``, and the ``shift`` at which the mask lies in it.
+        """
+        layouts = [(0, *rest) for rest in itertools.combinations(range(1, self.window), self.needed - 1)]
+        layouts += [tuple(range(size)) for size in range(1, self.needed)]
+        shapes = [[] for _ in self.masks]
+        for offsets in layouts:
+            for (number, mask), shift in itertools.product(enumerate(self.masks), offsets):
+                if all(shift + one in offsets for one in _ones(mask)):
+                    shapes[number].append({"offsets": offsets, "bits": sum(1 << at for at in offsets), "shift": shift})
+                    break
+        return shapes
+
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, seeds: SeedFamily = SeedFamily(), words_per_block: int = WORDS_PER_BLOCK
+    docs: DataFrame,
+    benchmark: DataFrame,
+    seeds: SeedFamily = SeedFamily(),
+    words_per_block: int = WORDS_PER_BLOCK,
+    places_per_seed: int = PLACES_PER_SEED,
 ) -> DataFrame:
     """One row for each document and benchmark item that overlap; clean documents have none.
 
@@ -66,58 +101,131 @@ def find_leaks(
     shorter than every mask is no evidence. ``matched_words`` of the item's ``item_words`` lie in
     overlaps, which reach from the document's ``first_word`` to its ``last_word``, counted from 0.
 
-    The corpus is never shuffled, so a frequent seed overloads no task: each block of the benchmark is
-    broadcast against all of it, and only verified hits move.
+    The corpus is never shuffled: each block of the benchmark is broadcast against all of it, and little
+    but verified hits moves. A block with seeds in more than ``places_per_seed`` places takes a second pass.
 
     Null and empty texts overlap nothing, and long ones are searched whole. Rows that share a
     ``doc_id``, null included, are reported together; a repeated item counts once. Other columns are
     ignored, and an empty table on either side gives no rows.
     """
+
+    def summarise(matched: DataFrame) -> DataFrame:
+        leaks = matched.groupBy("doc_id", *_ITEM).agg(
+            F.count_distinct("item_word").cast("int").alias("matched_words"),
+            F.min("first_word").alias("first_word"),
+            F.max("last_word").alias("last_word"),
+        )
+        return leaks.drop("item")
+
+    return _block_by_block(
+        benchmark, words_per_block, lambda items: summarise(_matched_words(docs, items, seeds, places_per_seed))
+    )
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SeedFamily = SeedFamily()) -> DataFrame:
+    """The rows in which ``find_leaks`` finds nothing, each judged by its own text, with their columns as they are.
+
+    One item is proof enough, so a passage that many items share is not paired with each of them.
+    """
+    texts = docs.select(row_identity().alias("doc_id"), "text")
+
+    def contaminated_by(items: DataFrame) -> DataFrame:
+        matched = _matched_words(texts, items, seeds, PLACES_PER_SEED, every_place=False)
+        return matched.select(F.col("doc_id").alias("identity")).distinct()
+
+    contaminated = stage(_block_by_block(benchmark, WORDS_PER_BLOCK, contaminated_by))
+    rows = docs.select(row_identity().alias("identity"), F.struct("*").alias("row"))
+    return rows.join(contaminated, "identity", "left_anti").select("row.*")
+
+
+def _block_by_block(benchmark: DataFrame, words_per_block: int, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """All that ``search`` finds for the blocks of distinct items, which are broadcast one at a time."""
     named = benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("item")).distinct()
     split = named.select("item", "item_id", _words().alias("words")).withColumn("item_words", F.size("words"))
     items, total_words = stage_and_measure(split, F.coalesce(F.sum("item_words"), F.lit(0)))
-    texts = docs.select("doc_id", _words().alias("words"))
     if total_words <= words_per_block:
-        return _leaks_of_block(texts, items, seeds)
-    part = F.pmod("item", F.lit(task_count(docs.sparkSession)))
+        return search(items)
+    part = F.pmod("item", F.lit(task_count(benchmark.sparkSession)))
     lined_up = stage(with_offset(items, "words_before", F.col("item_words"), F.lit(0), part, ["item"]))
     block = F.floor(F.col("words_before") / words_per_block)
     blocks = (lined_up.where(block == number) for number in range(total_words // words_per_block + 1))
-    return reduce(DataFrame.union, (stage(_leaks_of_block(texts, some, seeds)) for some in blocks))
+    return reduce(DataFrame.union, (stage(search(some)) for some in blocks))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SeedFamily = SeedFamily()) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, each judged by its own text, with their columns as they are."""
-    leaks = find_leaks(docs.select(row_identity().alias("doc_id"), "text"), benchmark, seeds)
-    contaminated = stage(leaks.select(F.col("doc_id").alias("identity")).distinct())
-    rows = docs.select(row_identity().alias("identity"), F.struct("*").alias("row"))
-    return rows.join(contaminated, "identity", "left_anti").select("row.*")
-
+def _matched_words(
+    docs: DataFrame, items: DataFrame, seeds: SeedFamily, places_per_seed: int, every_place: bool = True
+) -> DataFrame:
+    """Each ``item_word`` that lies in an overlap, with a ``first_word`` and a ``last_word`` of the document that do.
 
-def _leaks_of_block(texts: DataFrame, items: DataFrame, seeds: SeedFamily) -> DataFrame:
+    Unless ``every_place`` is asked for, a phrase around a frequent seed is matched to one of its places only.
+    """
+    text_seeds = _seeds(_stretches(docs.select("doc_id", _words().alias("words")), seeds), seeds)
     item_stretches = _stretches(items, seeds)
-    test_seeds = _seeds(item_stretches, seeds, lambda span: F.col("base") + F.col("at") + span <= F.col("item_words"))
-    index = test_seeds.select("seed", "item", F.col("base").alias("item_base"), F.col("at").alias("item_at"))
-    test_words = item_stretches.withColumnsRenamed({"base": "item_base", "stretch": "item_stretch"})
-    hits = _seeds(_stretches(texts, seeds), seeds).join(F.broadcast(index), "seed")
+    item_seeds = _whole_seeds(item_stretches, seeds)
+    crowded = item_seeds.groupBy("seed").count().where(F.col("count") > places_per_seed).select("seed")
+    frequent, any_frequent = stage_and_measure(crowded, F.count("*"))
+    if not any_frequent:
+        return _verified_hits(text_seeds, item_seeds, item_stretches, seeds)
+    rare = item_seeds.join(F.broadcast(frequent), "seed", "left_anti")
+    # A block is small enough to be read by one task, but its phrases are many.
+    dealt = _whole_seeds(item_stretches.repartition(task_count(docs.sparkSession), "item", "base"), seeds)
+    phrases = (_phrases(side.join(F.broadcast(frequent), "seed"), seeds) for side in (text_seeds, dealt))
+    equal = _equal_phrases(*phrases, seeds, every_place)
+    return _verified_hits(text_seeds, rare, item_stretches, seeds).unionByName(equal)
+
+
+def _verified_hits(
+    text_seeds: DataFrame, item_seeds: DataFrame, item_stretches: DataFrame, seeds: SeedFamily
+) -> DataFrame:
+    index = item_seeds.select("seed", "item", F.col("base").alias("item_base"), F.col("at").alias("item_at"))
+    item_words = item_stretches.withColumnsRenamed({"base": "item_base", "stretch": "item_stretch"})
+    hits = text_seeds.join(F.broadcast(index), "seed")
     length = seeds.reach + seeds.window
-    aligned = hits.join(F.broadcast(test_words), ["item", "item_base"]).select(
+    aligned = hits.join(F.broadcast(item_words), ["item", "item_base"]).select(
         "doc_id",
-        "item",
-        "item_id",
-        "item_words",
+        *_ITEM,
         (F.col("base") + F.col("at") - seeds.reach).alias("from"),
         (F.col("item_base") + F.col("item_at") - seeds.reach).alias("item_from"),
         F.slice("stretch", F.col("at") + 1, length).alias("around"),
         F.slice("item_stretch", F.col("item_at") + 1, length).alias("item_around"),
     )
-    verified = aligned.withColumn("offset", F.explode(_offsets_in_overlaps(seeds)))
-    leaks = verified.groupBy("doc_id", "item", "item_id", "item_words").agg(
-        F.count_distinct(F.col("item_from") + F.col("offset")).cast("int").alias("matched_words"),
-        F.min(F.col("from") + F.col("offset")).alias("first_word"),
-        F.max(F.col("from") + F.col("offset")).alias("last_word"),
+    word = F.col("from") + F.col("offset")
+    return aligned.withColumn("offset", F.explode(_offsets_in_overlaps(seeds))).select(
+        "doc_id",
+        *_ITEM,
+        (F.col("item_from") + F.col("offset")).alias("item_word"),
+        word.alias("first_word"),
+        word.alias("last_word"),
+    )
+
+
+def _phrases(hits: DataFrame, seeds: SeedFamily) -> DataFrame:
+    """Each ``phrase``, a layout and its words, that a hit stands for, with its ``first_word`` and ``last_word``."""
+    shapes = constant(seeds.phrase_shapes(), "array<array<struct<offsets: array<int>, bits: bigint, shift: int>>>")
+    start = F.col("at") - F.col("shift")
+    words = (F.get("stretch", start + seeds.reach + F.get("offsets", number)) for number in range(seeds.needed))
+    return hits.select("*", F.inline(F.get(shapes, F.col("mask")))).select(
+        "*",
+        F.concat_ws(" ", "bits", *words).alias("phrase"),
+        (F.col("base") + start).alias("first_word"),
+        (F.col("base") + start + F.element_at("offsets", -1)).alias("last_word"),
+    )
+
+
+def _equal_phrases(of_texts: DataFrame, of_items: DataFrame, seeds: SeedFamily, every_place: bool) -> DataFrame:
+    """A document's repeats of a phrase fold into one row before they meet its places in the items."""
+    is_whole = (F.col("first_word") >= 0) & (F.col("last_word") < F.col("item_words"))
+    enough = of_items.where(is_whole & (F.size("offsets") == F.least("item_words", F.lit(seeds.needed))))
+    places = enough.select("phrase", *_ITEM, "bits", F.col("first_word").alias("item_from"))
+    known = stage(places if every_place else places.dropDuplicates(["phrase"]))
+    extent = F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word")
+    found = stage(likely_among(of_texts, "phrase", known).groupBy("doc_id", "phrase").agg(*extent))
+    starts = multiplying_join(found, known, ["phrase"]).groupBy("doc_id", *_ITEM, "item_from")
+    covered = starts.agg(F.bit_or("bits").alias("bits"), *extent)
+    offsets = F.filter(indexes(F.lit(seeds.window)), lambda offset: F.getbit("bits", offset) == 1)
+    return covered.withColumn("offset", F.explode(offsets)).select(
+        "doc_id", *_ITEM, (F.col("item_from") + F.col("offset")).alias("item_word"), "first_word", "last_word"
     )
-    return leaks.drop("item")
 
 
 def _words() -> Column:
@@ -144,7 +252,7 @@ def _stretches(texts: DataFrame, seeds: SeedFamily) -> DataFrame:
 
 
 def _seeds(stretches: DataFrame, seeds: SeedFamily, fits: Callable[[int], Column] | None = None) -> DataFrame:
-    """A ``seed`` for each mask ``at`` each start of a stretch, or only where a mask of that length ``fits``."""
+    """A ``seed`` for each ``mask`` ``at`` each start of a stretch, or only where a mask of that length ``fits``."""
 
     def seed(number: int, mask: str) -> Column:
         words = (F.get("stretch", F.col("at") + (seeds.reach + offset)) for offset in _ones(mask))
@@ -152,12 +260,18 @@ def _seeds(stretches: DataFrame, seeds: SeedFamily, fits: Callable[[int], Column
         return F.when(fits(len(mask)), hashed) if fits else hashed
 
     starts = stretches.withColumn("at", F.explode(indexes(F.col("n_starts"))))
-    return starts.withColumn("seed", F.explode(F.array(*itertools.starmap(seed, enumerate(seeds.masks)))))
+    by_mask = F.array(*itertools.starmap(seed, enumerate(seeds.masks)))
+    return starts.select("*", F.posexplode(by_mask).alias("mask", "seed"))
+
+
+def _whole_seeds(item_stretches: DataFrame, seeds: SeedFamily) -> DataFrame:
+    fitting = _seeds(item_stretches, seeds, lambda span: F.col("base") + F.col("at") + span <= F.col("item_words"))
+    return fitting.dropna(subset="seed")
 
 
 def _offsets_in_overlaps(seeds: SeedFamily) -> Column:
     """Where the words around a hit are equal, as far as enough of those fall within one window."""
-    needed = F.least("item_words", F.lit(seeds.window - seeds.substitutions))
+    needed = F.least("item_words", F.lit(seeds.needed))
     equal = F.zip_with("around", "item_around", lambda word, other: word == other)
 
     def in_windows(offsets: Column) -> Column:

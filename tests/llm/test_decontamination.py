@@ -27,8 +27,8 @@ def plain_overlap(doc: list[str], item: list[str]) -> tuple[int, int, int, int]
     return len(item), len(set(places)), min(positions), max(positions)
 
 
-@pytest.mark.parametrize("words_per_block", [1_000_000, 60])
-def test_substitutions_anywhere_and_excerpts(spark, words_per_block):
+@pytest.mark.parametrize("settings", [{}, {"words_per_block": 60}, {"places_per_seed": 0}], ids=str)
+def test_substitutions_anywhere_and_excerpts(spark, settings):
     chance = random.Random(13)
     items = [[f"w{chance.randrange(400)}" for _ in range(size)] for size in (5, 6, 10, 11, 12, 13, 14, 30, 70)]
     docs = []
@@ -40,11 +40,33 @@ def test_substitutions_anywhere_and_excerpts(spark, words_per_block):
     overlaps = {(n, m): plain_overlap(doc, item) for n, doc in enumerate(docs) for m, item in enumerate(items)}
     expected = [(*pair, *overlap) for pair, overlap in overlaps.items() if overlap]
     benchmark = table(spark, enumerate(map(" ".join, items)), ITEM_COLUMNS)
-    leaks = find_leaks(table(spark, enumerate(map(" ".join, docs))), benchmark, words_per_block=words_per_block)
+    leaks = find_leaks(table(spark, enumerate(map(" ".join, docs))), benchmark, **settings)
     assert 100 < len(expected) < 400
     assert_rows(leaks, expected)
 
 
+def test_frequent_and_rare_seeds_side_by_side(spark):
+    chance = random.Random(14)
+    opening = [f"task{n}" for n in range(12)]
+    items = [opening[: chance.randint(6, 12)] + chance.choices("abc", k=chance.randrange(9)) for _ in range(90)]
+    docs = [opening[chance.randrange(4) : chance.randint(6, 12)] + chance.choices("abc", k=9) for _ in range(150)]
+    overlaps = {(n, m): plain_overlap(doc, item) for n, doc in enumerate(docs) for m, item in enumerate(items)}
+    expected = [(*pair, *overlap) for pair, overlap in overlaps.items() if overlap]
+    clean = set(range(len(docs))) - {row[0] for row in expected}
+    assert 10 < len(clean) < 140
+    texts = table(spark, enumerate(map(" ".join, docs)))
+    benchmark = table(spark, enumerate(map(" ".join, items)), ITEM_COLUMNS)
+    leaks = find_leaks(texts, benchmark)
+    assert_native(leaks)
+    assert_rows(leaks, expected)
+    assert_rows(drop_contaminated(texts, benchmark).select("doc_id"), [(n,) for n in clean])
+
+
+def test_one_word_repeated_on_both_sides(spark):
+    leaks = find_leaks(table(spark, [(None, "x " + "0 " * 20_000)]), table(spark, [(9, "0 " * 2000)], ITEM_COLUMNS))
+    assert_rows(leaks, [(None, 9, 2000, 2000, 1, 20_000)])
+
+
 def test_a_long_item_is_matched_from_end_to_end(spark):
     text = " ".join(f"w{n}" for n in range(1500))
     leaks = find_leaks(table(spark, [(1, f"a b c {text} z")]), table(spark, [(9, text)], ITEM_COLUMNS))
@@ -54,6 +76,8 @@ def test_a_long_item_is_matched_from_end_to_end(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         SeedFamily(masks=("111111",))
+    with pytest.raises(ValueError, match="begins and ends"):
+        SeedFamily(masks=("0111",))
 
 
 def test_odd_rows_are_each_judged_by_their_own_text(spark):
