@@ -39,7 +39,7 @@ def templates_in(folder: str | Path) -> list[Template]:
 
 
 def standard_templates() -> list[Template]:
-    """Short licences in full, the standard notices of long ones, and statements of one sentence."""
+    """Shorter licences in full, the standard notices of long ones, and statements of one sentence."""
     cited = ((licence, name) for licence, names in _NAMES.items() for name in names)
     return [
         *templates_in(Path(__file__).parent / "licence_texts"),

@@ -1,13 +1,13 @@
 """Recognising licences by the Dice coefficient of word bigrams, in built-in functions only."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestlake.functions.arrays import count_where
 from nestlake.llm.corpus import text_or_empty
-from nestlake.llm.expressions import constant_table, indexes, let, matches
+from nestlake.llm.expressions import accumulate, constant, constant_table, indexes, let, matches
 from nestlake.llm.licence_templates import Template, standard_templates
 from nestlake.workspace import stage_and_measure
 
@@ -19,6 +19,10 @@ _SENTENCE_END = r"\n|[.!?]\s"
 # A sentence reads like a licence if at least this share of its bigrams occurs in some template.
 _FAMILIAR_SHARE = 1 / 3
 
+# A template of at least this many words is also looked for wherever its first few stand.
+_NOTICE_WORDS = 20
+_OPENING_WORDS = 8
+
 # Sizes meet in the join by class, four to each doubling, before the exact bound is applied.
 _CLASSES_PER_DOUBLING = 4
 _ROUNDING = 1e-9
@@ -29,9 +33,10 @@ def find_licences(docs: DataFrame, templates: Sequence[Template] | None = None,
 
     Case, punctuation, comment marks and the spelling of "licence" are ignored. A licence is seldom a
     whole document, so the passages compared are each line or sentence that reads like one, each unbroken
-    run of those, and the whole text that has any. A passage counts for its closest template, ties going
-    to the first listed. Sets of a and b bigrams cannot score above 2 min(a, b) / (a + b), so a passage
-    meets only the templates of about its size. The corpus is not shuffled.
+    run of those, and the whole text that has any. Amid other legal text, a notice is cut out from its
+    opening words on. A passage counts for its closest template, ties going to the first listed. Sets of
+    a and b bigrams cannot score above 2 min(a, b) / (a + b), so a passage meets only the templates of
+    about its size. The corpus is not shuffled.
 
     Null and empty texts have no licence, and long ones are read whole. Rows that share a ``doc_id``,
     null included, are reported together. Other columns are ignored, and an empty table gives no rows.
@@ -43,14 +48,17 @@ def find_licences(docs: DataFrame, templates: Sequence[Template] | None = None,
         raise ValueError("the templates are too large to broadcast; scan for them in several calls")
     numbered = (template._asdict() | {"number": number} for number, template in enumerate(templates))
     texts = constant_table(docs.sparkSession, numbered, "licence: string, text: string, number: int")
-    wording = F.array_distinct(_bigrams(F.flatten(_sentences()))).alias("wording")
+    split = texts.withColumn("words", F.flatten(_sentences()))
+    wording = F.array_distinct(_bigrams(F.col("words"))).alias("wording")
     vocabulary = F.array_distinct(F.flatten(F.collect_list("wording")))
-    known, familiar = stage_and_measure(texts.select("licence", "number", wording), vocabulary)
+    known, familiar = stage_and_measure(split.select("licence", "number", wording), vocabulary)
+    notices = split.where(F.size("words") >= _NOTICE_WORDS).groupBy(_opening(F.col("words"), F.lit(0)))
+    notice_lengths = dict(notices.agg(F.collect_set(F.size("words"))).collect())
 
     least_ratio = min_dice / (2 - min_dice) - _ROUNDING
     a, b = F.size("passage"), F.size("wording")
     classes = F.explode(F.sequence(_size_class(b * least_ratio), _size_class(b / least_ratio)))
-    passages = docs.select("doc_id", F.explode(_passages(familiar)).alias("passage"))
+    passages = docs.select("doc_id", F.explode(_passages(familiar, notice_lengths)).alias("passage"))
     sized = passages.withColumn("size_class", _size_class(a))
     met = sized.join(F.broadcast(known.withColumn("size_class", classes)), "size_class")
     candidates = met.where(F.least(a, b) >= least_ratio * F.greatest(a, b))
@@ -74,7 +82,7 @@ def _bigrams(words: Column) -> Column:
     return let(words, pairs)
 
 
-def _passages(familiar: Sequence[str]) -> Column:
+def _passages(familiar: Sequence[str], notice_lengths: Mapping[str, Sequence[int]]) -> Column:
     """The distinct bigrams of each passage of ``text``. Sentences of under two words neither begin nor end a run."""
 
     def reads_like_a_licence(words: Column) -> Column:
@@ -82,12 +90,43 @@ def _passages(familiar: Sequence[str]) -> Column:
         return F.when(F.size(words) > 1, hits >= _FAMILIAR_SHARE * (F.size(words) - 1))
 
     def of_sentences(sentences: Column) -> Column:
-        def bigram_set(span: Column) -> Column:
-            return F.array_distinct(_bigrams(F.flatten(F.slice(sentences, span[0] + 1, span[1] - span[0] + 1))))
+        def words_of(span: Column) -> Column:
+            return F.flatten(F.slice(sentences, span[0] + 1, span[1] - span[0] + 1))
+
+        def with_notices(spans: Column) -> Column:
+            notices = let(F.flatten(sentences), lambda words: _notices(sentences, words, notice_lengths))
+            return F.when(spans.isNotNull(), F.concat(F.transform(spans, words_of), notices))
+
+        return let(let(F.transform(sentences, reads_like_a_licence), _spans), with_notices)
+
+    return F.transform(let(_sentences(), of_sentences), lambda words: F.array_distinct(_bigrams(words)))
+
+
+def _opening(words: Column, at: Column) -> Column:
+    return F.concat_ws(" ", *(F.get(words, at + offset) for offset in range(_OPENING_WORDS)))
+
+
+def _notices(sentences: Column, words: Column, notice_lengths: Mapping[str, Sequence[int]]) -> Column:
+    """The words from each opening through the sentence where its notice would end, or up to the next opening."""
+    first_words = sorted({opening.split()[0] for opening in notice_lengths})
+
+    def opens(at: Column) -> Column:
+        return F.get(words, at).isin(first_words) & _opening(words, at).isin(list(notice_lengths))
+
+    def cut_at(starts: Column, sentence_ends: Column) -> Column:
+        def cut(start: Column, following: Column) -> Column:
+            def end(length: Column) -> Column:
+                return F.least(F.get(sentence_ends, start + length - 1), following, F.size(words))
+
+            lengths = constant(notice_lengths, "map<string, array<int>>")[_opening(words, start)]
+            return F.transform(lengths, lambda length: F.slice(words, start + 1, end(length) - start))
 
-        return F.transform(let(F.transform(sentences, reads_like_a_licence), _spans), bigram_set)
+        return F.flatten(F.zip_with(starts, F.slice(starts, 2, F.size(starts)), cut))
 
-    return let(_sentences(), of_sentences)
+    totals = accumulate(sentences, F.lit(0), lambda total, sentence: total + F.size(sentence))
+    per_word = F.zip_with(sentences, F.slice(totals, 2, F.size(sentences)), lambda it, n: F.array_repeat(n, F.size(it)))
+    found = F.filter(indexes(F.size(words)), opens)
+    return let(found, lambda starts: let(F.flatten(per_word), lambda sentence_ends: cut_at(starts, sentence_ends)))
 
 
 def _spans(flags: Column) -> Column:

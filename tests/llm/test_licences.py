@@ -53,6 +53,12 @@ def test_neighbouring_statements_and_an_edited_licence(spark):
     assert_rows(found, [(0, "LicenseRef-All-Rights-Reserved"), (0, "MIT"), (1, "MIT")])
 
 
+def test_licences_that_follow_one_another_are_each_found(spark):
+    notices = [template for template in standard_templates() if len(template.text.split()) >= 30]
+    found = find_licences(table(spark, [(1, "".join(notice.text for notice in notices))]), min_dice=1.0)
+    assert_rows(found, {(1, notice.licence, 1.0) for notice in notices})
+
+
 def test_a_tie_goes_to_the_first_template(spark):
     templates = [Template("Z", "free for all"), Template("A", "Free, for ALL"), Template("empty", "")]
     assert_rows(find_licences(table(spark, [(1, "free for all")]), templates), [(1, "Z", 1.0)])
