@@ -4,8 +4,13 @@ import re
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from nestlake import workspace
+from nestlake.careers.links import link_grid
 from nestlake.jobs import JOBS
+from nestlake.operators.similarity import similar_sets
 from nestlake.reshaping.splitting import narrowed_splits
 from nestlake.sources import ball_csv, match_json, schemas, tables
 from nestlake.warehouse.deliveries import build_deliveries
@@ -38,6 +43,19 @@ def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+@pytest.fixture
+def staged(monkeypatch) -> list[DataFrame]:
+    """Every frame that is written as a working table during the test; a result's own plan begins after these."""
+    frames, write_and_read = [], workspace._write_and_read
+
+    def recording(spark, rows, path):
+        frames.append(rows)
+        return write_and_read(spark, rows, path)
+
+    monkeypatch.setattr(workspace, "_write_and_read", recording)
+    return frames
+
+
 @pytest.mark.parametrize("name", SHUFFLES)
 def test_reports_stay_in_the_jvm_without_joins_or_spare_shuffles(spark, tiny_dir, name):
     found = operators(plan_of(JOBS[name](spark, tiny_dir)))
@@ -86,3 +104,24 @@ def test_repeated_csv_rows_are_dropped_without_shuffling_unused_columns(spark, t
 def test_both_sides_of_a_diff_are_thinned_before_they_are_shuffled(spark, tiny_dir):
     found = operators(plan_of(JOBS["match_revision_diff"](spark, tiny_dir)))
     assert [name for name in found if "Join" in name] == ["BroadcastHashJoin", "BroadcastHashJoin", "SortMergeJoin"]
+
+
+def test_sets_that_share_many_bands_are_proposed_once_without_an_aggregation(spark, staged):
+    items = F.sort_array(F.transform(F.sequence("id", F.col("id") + 199), lambda item: F.xxhash64(item)))
+    assert similar_sets(spark.range(5).select("id", items.alias("items")), 0.8).count() == 10
+    (candidates,) = (rows for rows in staged if rows.columns == ["digest_a", "digest_b"])
+    assert candidates.count() == 10
+    assert not [name for name in operators(plan_of(candidates)) if "Aggregate" in name]
+
+
+def test_silver_stores_its_info_once_and_probes_for_hot_matches_once(spark, tiny_dir, staged):
+    JOBS["silver_load"](spark, tiny_dir)
+    assert sum("venue" in rows.columns for rows in staged) == 1
+    assert sum(rows.columns == ["key", "rows"] for rows in staged) == 1
+
+
+def test_the_links_of_few_types_are_never_shuffled(spark, staged):
+    plan = plan_of(link_grid(spark.createDataFrame([("batting",), ("bowling",)], "stat_type string"), 3, 1000))
+    assert [rows.columns for rows in staged] == [["stat_type"]]
+    assert [name for name in operators(plan) if "Join" in name] == ["BroadcastHashJoin"]
+    assert not re.search("(hash|range)partitioning", plan)
