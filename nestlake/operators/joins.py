@@ -8,6 +8,7 @@ the plain join, which is what runs when no key is hot.
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,7 @@ _SHARDS_PER_TASK = 4
 
 # A filter of keys has at most this many words of 64 bits; only those with a bit set are stored.
 _FILTER_WORDS = 1 << 23
+_BITS_PER_KEY = 4
 
 
 def salted_join(
@@ -92,12 +94,16 @@ def repeated_join(
 def likely_among(rows: DataFrame, key: str, known: DataFrame) -> DataFrame:
     """The ``rows`` whose ``key`` is in ``known`` and a few others, found without shuffling ``rows``.
 
-    It thins out wide rows ahead of a join. The keys are broadcast as bits of a filter of fixed size.
+    It thins out wide rows ahead of a join. The keys are broadcast as a Bloom filter of fixed size, each
+    with a few bits in one word. With 50 million known keys, under 2% of the others get through.
     """
-    place = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS * 64))
-    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
-    words = known.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+    hashed, one = {"_hash": F.xxhash64(key)}, F.lit(1).cast("bigint")
+    word = F.shiftright("_hash", 6 * _BITS_PER_KEY).bitwiseAND(_FILTER_WORDS - 1)
+    places = (F.shiftright("_hash", 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
+    words = known.withColumns(hashed).groupBy(word.alias("_word")).agg(F.bitwise_not(F.bit_or(bits)).alias("_unset"))
+    all_set = (word == F.col("_word")) & (F.col("_unset").bitwiseAND(bits) == 0)
+    return rows.withColumns(hashed).join(F.broadcast(words), all_set).drop("_hash", "_word", "_unset")
 
 
 class _Shards:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestlake.operators.joins import multiplying_join, repeated_join, salted_join
+from nestlake.operators.joins import likely_among, multiplying_join, repeated_join, salted_join
 from nestlake.operators.ordered import count_preceding, scan_groups
 from nestlake.operators.partitioning import task_count
 from nestlake.session import session_settings
@@ -108,3 +108,13 @@ def test_every_one_of_hundreds_of_hot_keys_is_split(spark):
     joined = salted_join(many, spark.range(300).toDF("key"), ["key"], rows_per_shard=4)
     tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task"), F.count("*"))
     assert [(spread > 1, rows) for _, spread, rows in tasks.collect()] == [(True, 64)] * 300
+
+
+def test_a_filter_of_keys_loses_none_and_lets_few_others_through(spark, monkeypatch):
+    # Six keys to a word, as in a filter of full size with 50 million keys.
+    monkeypatch.setattr("nestlake.operators.joins._FILTER_WORDS", 1024)
+    known = 6 * 1024
+    passed = likely_among(spark.range(known + 100_000), "id", spark.range(known))
+    assert passed.columns == ["id"]
+    found, others = passed.agg(F.count_if(F.col("id") < known), F.count_if(F.col("id") >= known)).first()
+    assert found == known and others < 100_000 / 50
