@@ -23,17 +23,17 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     ]
 
 
-def connect(data_dir: str):
-    """A DuckDB connection with the raw tables of ``data_dir`` as views."""
+def connect(data_dir: str, tables: Iterable[str] = TABLE_NAMES):
+    """A DuckDB connection with the raw ``tables`` of ``data_dir`` as views."""
     database = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in tables:
         database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
     return database
 
 
-def assert_equals_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_equals_sql(result: DataFrame, sql: str, data_dir: str, tables: Iterable[str] = TABLE_NAMES) -> None:
     """The same columns, types and rows, each as often, as ``sql`` gives on the raw tables."""
-    with connect(data_dir) as database:
+    with connect(data_dir, tables) as database:
         database.register("found", result.toArrow())
         database.execute(f"CREATE TABLE expected AS {sql}")
         described = (f"SELECT column_name, column_type FROM (DESCRIBE {table})" for table in ("found", "expected"))
