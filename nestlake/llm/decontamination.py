@@ -6,6 +6,9 @@ substitutions there. Hits of equal seeds are then verified word by word.
 A seed that is frequent in the benchmark, as in an instruction that opens every item, would make each hit
 meet all of those items. Such a seed is extended instead, on both sides, to every phrase that could be a
 whole overlap, and only equal phrases meet.
+
+A small benchmark is broadcast. Of a large one only a filter of its seeds is, and the seeds that pass it
+meet the benchmark's in a shuffle, each with the few words around it.
 """
 
 import itertools
@@ -19,12 +22,15 @@ from pyspark.sql import functions as F
 from nestlake.llm.corpus import row_identity, text_or_empty
 from nestlake.llm.expressions import constant, indexes, let, matches
 from nestlake.llm.offsets import with_offset
-from nestlake.operators.joins import likely_among, multiplying_join
+from nestlake.operators.joins import likely_among, multiplying_join, salted_join
 from nestlake.operators.partitioning import task_count
 from nestlake.workspace import stage, stage_and_measure
 
-# A block of the benchmark holds at most this many words and one item more; its seeds are broadcast.
-WORDS_PER_BLOCK = 1_000_000
+# A benchmark of at most this many words is broadcast.
+BROADCAST_WORDS = 1_000_000
+
+# A block of the benchmark holds at most this many words and one item more; more would clog its filter.
+WORDS_PER_BLOCK = 25_000_000
 
 # A hit is verified against at most this many places of a block. It changes the work, never the result.
 PLACES_PER_SEED = 32
@@ -36,6 +42,7 @@ _STRETCH = 512
 _WORD = r"[\p{L}\p{M}\p{N}&&[^\x{3040}-\x{9FFF}]]+|[\x{3040}-\x{9FFF}]"
 
 _ITEM = ("item", "item_id", "item_words")
+_ITEM_PLACE = {"base": "item_base", "at": "item_at", "stretch": "item_stretch"}
 
 
 def _ones(mask: str) -> list[int]:
@@ -93,6 +100,7 @@ def find_leaks(
     seeds: SeedFamily = SeedFamily(),
     words_per_block: int = WORDS_PER_BLOCK,
     places_per_seed: int = PLACES_PER_SEED,
+    broadcast_words: int = BROADCAST_WORDS,
 ) -> DataFrame:
     """One row for each document and benchmark item that overlap; clean documents have none.
 
@@ -101,15 +109,16 @@ def find_leaks(
     shorter than every mask is no evidence. ``matched_words`` of the item's ``item_words`` lie in
     overlaps, which reach from the document's ``first_word`` to its ``last_word``, counted from 0.
 
-    The corpus is never shuffled: each block of the benchmark is broadcast against all of it, and little
-    but verified hits moves. A block with seeds in more than ``places_per_seed`` places takes a second pass.
+    The corpus is read once for each block of the benchmark, and only its hits are shuffled. A benchmark
+    that is broadcast takes a second pass if it has seeds in more than ``places_per_seed`` places.
 
     Null and empty texts overlap nothing, and long ones are searched whole. Rows that share a
     ``doc_id``, null included, are reported together; a repeated item counts once. Other columns are
     ignored, and an empty table on either side gives no rows.
     """
 
-    def summarise(matched: DataFrame) -> DataFrame:
+    def leaks_of(items: DataFrame, most_words: int) -> DataFrame:
+        matched = _matched_words(docs, items, seeds, places_per_seed, small=most_words <= broadcast_words)
         leaks = matched.groupBy("doc_id", *_ITEM).agg(
             F.count_distinct("item_word").cast("int").alias("matched_words"),
             F.min("first_word").alias("first_word"),
@@ -117,9 +126,7 @@ def find_leaks(
         )
         return leaks.drop("item")
 
-    return _block_by_block(
-        benchmark, words_per_block, lambda items: summarise(_matched_words(docs, items, seeds, places_per_seed))
-    )
+    return _block_by_block(benchmark, words_per_block, leaks_of)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SeedFamily = SeedFamily()) -> DataFrame:
@@ -129,8 +136,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SeedFamily =
     """
     texts = docs.select(row_identity().alias("doc_id"), "text")
 
-    def contaminated_by(items: DataFrame) -> DataFrame:
-        matched = _matched_words(texts, items, seeds, PLACES_PER_SEED, every_place=False)
+    def contaminated_by(items: DataFrame, most_words: int) -> DataFrame:
+        small = most_words <= BROADCAST_WORDS
+        matched = _matched_words(texts, items, seeds, PLACES_PER_SEED, small, every_place=False)
         return matched.select(F.col("doc_id").alias("identity")).distinct()
 
     contaminated = stage(_block_by_block(benchmark, WORDS_PER_BLOCK, contaminated_by))
@@ -138,50 +146,68 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SeedFamily =
     return rows.join(contaminated, "identity", "left_anti").select("row.*")
 
 
-def _block_by_block(benchmark: DataFrame, words_per_block: int, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """All that ``search`` finds for the blocks of distinct items, which are broadcast one at a time."""
+def _block_by_block(
+    benchmark: DataFrame, words_per_block: int, search: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
+    """All that ``search`` finds when given each block of distinct items in turn, with a bound on its words."""
     named = benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("item")).distinct()
     split = named.select("item", "item_id", _words().alias("words")).withColumn("item_words", F.size("words"))
     items, total_words = stage_and_measure(split, F.coalesce(F.sum("item_words"), F.lit(0)))
     if total_words <= words_per_block:
-        return search(items)
+        return search(items, total_words)
     part = F.pmod("item", F.lit(task_count(benchmark.sparkSession)))
     lined_up = stage(with_offset(items, "words_before", F.col("item_words"), F.lit(0), part, ["item"]))
     block = F.floor(F.col("words_before") / words_per_block)
     blocks = (lined_up.where(block == number) for number in range(total_words // words_per_block + 1))
-    return reduce(DataFrame.union, (stage(search(some)) for some in blocks))
+    return reduce(DataFrame.union, (stage(search(some, total_words)) for some in blocks))
 
 
 def _matched_words(
-    docs: DataFrame, items: DataFrame, seeds: SeedFamily, places_per_seed: int, every_place: bool = True
+    docs: DataFrame, items: DataFrame, seeds: SeedFamily, places_per_seed: int, small: bool, every_place: bool = True
 ) -> DataFrame:
     """Each ``item_word`` that lies in an overlap, with a ``first_word`` and a ``last_word`` of the document that do.
 
-    Unless ``every_place`` is asked for, a phrase around a frequent seed is matched to one of its places only.
+    The ``items`` are broadcast only if they are ``small``. Unless ``every_place`` is asked for, a phrase
+    around a frequent seed is matched to one of its places only.
     """
     text_seeds = _seeds(_stretches(docs.select("doc_id", _words().alias("words")), seeds), seeds)
-    item_stretches = _stretches(items, seeds)
+    # A block may be small enough to be read by one task, but its seeds and phrases are many.
+    item_stretches = _stretches(items, seeds).repartition(task_count(docs.sparkSession), "item", "base")
     item_seeds = _whole_seeds(item_stretches, seeds)
+    if not small:
+        text_seeds = stage(_cut_out(likely_among(text_seeds, "seed", item_seeds), seeds))
+
+    def verified(places: DataFrame) -> DataFrame:
+        if small:
+            return _verified_hits(_broadcast_hits(text_seeds, places, item_stretches), seeds)
+        wide = _cut_out(places, seeds).drop("mask").withColumnsRenamed(_ITEM_PLACE)
+        return _verified_hits(salted_join(text_seeds, wide, ["seed"], spread_by=["doc_id", "base"]), seeds)
+
     crowded = item_seeds.groupBy("seed").count().where(F.col("count") > places_per_seed).select("seed")
     frequent, any_frequent = stage_and_measure(crowded, F.count("*"))
     if not any_frequent:
-        return _verified_hits(text_seeds, item_seeds, item_stretches, seeds)
+        return verified(item_seeds)
     rare = item_seeds.join(F.broadcast(frequent), "seed", "left_anti")
-    # A block is small enough to be read by one task, but its phrases are many.
-    dealt = _whole_seeds(item_stretches.repartition(task_count(docs.sparkSession), "item", "base"), seeds)
-    phrases = (_phrases(side.join(F.broadcast(frequent), "seed"), seeds) for side in (text_seeds, dealt))
-    equal = _equal_phrases(*phrases, seeds, every_place)
-    return _verified_hits(text_seeds, rare, item_stretches, seeds).unionByName(equal)
+    phrases = (_phrases(side.join(F.broadcast(frequent), "seed"), seeds) for side in (text_seeds, item_seeds))
+    return verified(rare).unionByName(_equal_phrases(*phrases, seeds, every_place))
 
 
-def _verified_hits(
-    text_seeds: DataFrame, item_seeds: DataFrame, item_stretches: DataFrame, seeds: SeedFamily
-) -> DataFrame:
-    index = item_seeds.select("seed", "item", F.col("base").alias("item_base"), F.col("at").alias("item_at"))
-    item_words = item_stretches.withColumnsRenamed({"base": "item_base", "stretch": "item_stretch"})
-    hits = text_seeds.join(F.broadcast(index), "seed")
+def _cut_out(some_seeds: DataFrame, seeds: SeedFamily) -> DataFrame:
+    """Each seed in a stretch of its own, just long enough for every window around it."""
+    around = F.slice("stretch", F.col("at") + 1, seeds.reach + seeds.window)
+    return some_seeds.withColumns({"stretch": around, "base": F.col("base") + F.col("at"), "at": F.lit(0)})
+
+
+def _broadcast_hits(text_seeds: DataFrame, item_seeds: DataFrame, item_stretches: DataFrame) -> DataFrame:
+    """Seeds and stretches are broadcast apart, so that each word is held once and not with every seed near it."""
+    index = item_seeds.select("seed", "item", "base", "at").withColumnsRenamed(_ITEM_PLACE)
+    words = item_stretches.withColumnsRenamed(_ITEM_PLACE)
+    return text_seeds.join(F.broadcast(index), "seed").join(F.broadcast(words), ["item", "item_base"])
+
+
+def _verified_hits(hits: DataFrame, seeds: SeedFamily) -> DataFrame:
     length = seeds.reach + seeds.window
-    aligned = hits.join(F.broadcast(item_words), ["item", "item_base"]).select(
+    aligned = hits.select(
         "doc_id",
         *_ITEM,
         (F.col("base") + F.col("at") - seeds.reach).alias("from"),

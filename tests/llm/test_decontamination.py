@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from nestlake import llm
-from nestlake.llm.decontamination import SeedFamily, drop_contaminated, find_leaks
+from nestlake.llm.decontamination import BROADCAST_WORDS, SeedFamily, drop_contaminated, find_leaks
 from tests.llm.support import assert_native, odd_rows, prose, table
 from tests.support.compare import assert_rows
 
@@ -27,7 +27,9 @@ def plain_overlap(doc: list[str], item: list[str]) -> tuple[int, int, int, int]
     return len(item), len(set(places)), min(positions), max(positions)
 
 
-@pytest.mark.parametrize("settings", [{}, {"words_per_block": 60}, {"places_per_seed": 0}], ids=str)
+@pytest.mark.parametrize(
+    "settings", [{}, {"words_per_block": 60}, {"places_per_seed": 0}, {"broadcast_words": 0}], ids=str
+)
 def test_substitutions_anywhere_and_excerpts(spark, settings):
     chance = random.Random(13)
     items = [[f"w{chance.randrange(400)}" for _ in range(size)] for size in (5, 6, 10, 11, 12, 13, 14, 30, 70)]
@@ -45,7 +47,9 @@ def test_substitutions_anywhere_and_excerpts(spark, settings):
     assert_rows(leaks, expected)
 
 
-def test_frequent_and_rare_seeds_side_by_side(spark):
+@pytest.mark.parametrize("broadcast_words", [BROADCAST_WORDS, 0])
+def test_frequent_and_rare_seeds_side_by_side(spark, monkeypatch, broadcast_words):
+    monkeypatch.setattr("nestlake.llm.decontamination.BROADCAST_WORDS", broadcast_words)
     chance = random.Random(14)
     opening = [f"task{n}" for n in range(12)]
     items = [opening[: chance.randint(6, 12)] + chance.choices("abc", k=chance.randrange(9)) for _ in range(90)]
@@ -56,7 +60,7 @@ def test_frequent_and_rare_seeds_side_by_side(spark):
     assert 10 < len(clean) < 140
     texts = table(spark, enumerate(map(" ".join, docs)))
     benchmark = table(spark, enumerate(map(" ".join, items)), ITEM_COLUMNS)
-    leaks = find_leaks(texts, benchmark)
+    leaks = find_leaks(texts, benchmark, broadcast_words=broadcast_words)
     assert_native(leaks)
     assert_rows(leaks, expected)
     assert_rows(drop_contaminated(texts, benchmark).select("doc_id"), [(n,) for n in clean])
@@ -80,13 +84,15 @@ def test_masks_that_could_miss_an_overlap_are_refused():
         SeedFamily(masks=("0111",))
 
 
-def test_odd_rows_are_each_judged_by_their_own_text(spark):
+@pytest.mark.parametrize("broadcast_words", [BROADCAST_WORDS, 0])
+def test_odd_rows_are_each_judged_by_their_own_text(spark, monkeypatch, broadcast_words):
+    monkeypatch.setattr("nestlake.llm.decontamination.BROADCAST_WORDS", broadcast_words)
     item = "Straße: " + prose(900, 12)
     leaked = [(104, item.upper().replace(" ", ",\n")), (None, item), *[(7, prose(5, 50_000) + " " + item)] * 2]
     leaked.append((8, "前置き。これは試験のために作った問題です。"))
     items = [(1, item), (1, item), (None, "これは試験のために作った問題です"), (3, None), (4, "")]
     docs, benchmark = table(spark, odd_rows() + leaked), table(spark, items, ITEM_COLUMNS)
-    leaks = find_leaks(docs, benchmark)
+    leaks = find_leaks(docs, benchmark, broadcast_words=broadcast_words)
     assert_native(leaks)
     found = leaks.select("doc_id", "item_id", "matched_words")
     assert_rows(found, [(104, 1, 13), (None, 1, 13), (7, 1, 13), (8, None, 16)])
