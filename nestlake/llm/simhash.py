@@ -125,11 +125,11 @@ def _short_posting_lists(distinct: DataFrame, max_distance: int, longest_list: i
     """Postings of each ``fingerprint`` under its ``bytes`` at the positions of a ``mask``, and a ``tile``."""
     needed = _BYTES - max_distance
     everything = distinct.select("fingerprint", F.lit(0).cast("bigint").alias("mask"), F.lit(-1).alias("position"))
-    postings = _by_next_byte(everything, 0, max_distance)
-    shared = min(2, needed)
-    if shared == 2:
-        # The list of one byte holds a 256th of any corpus, so it is split without being measured.
-        postings = _by_next_byte(postings, 1, max_distance)
+    postings, shared, count = everything, 0, distinct.count()
+    # Each byte leaves a 256th of a list. Lists that are bound to be long are split without being measured or stored.
+    while shared < needed and (shared < 2 or count >= longest_list * 256**shared):
+        postings = _by_next_byte(postings, shared, max_distance)
+        shared += 1
     short = []
     while True:
         lengths = postings.groupBy(*_LIST).agg(F.count("*").alias("length"))

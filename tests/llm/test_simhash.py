@@ -61,6 +61,16 @@ def test_no_link_is_lost_however_lists_are_split(spark, distance, longest_list):
     assert components(prints, links) == components(prints, close_pairs(prints, distance))
 
 
+def test_so_many_fingerprints_that_lists_of_two_bytes_are_never_made(spark):
+    chance = random.Random(5)
+    prints = [chance.getrandbits(64) for _ in range(200)]
+    planted = [(value, value ^ sum(1 << 8 * byte for byte in chance.sample(range(8), 2))) for value in prints]
+    pairs = spark.createDataFrame([(signed(value),) for pair in planted for value in pair], "fingerprint bigint")
+    distinct = spark.range(4 * 256**2).selectExpr("xxhash64(id) AS fingerprint").union(pairs)
+    links = spanning_links(distinct, max_distance=2, longest_list=4).collect()
+    assert {frozenset((a % 2**64, b % 2**64)) for a, b in links} == set(map(frozenset, planted))
+
+
 def test_odd_rows_and_a_drifting_text(spark):
     words = prose(1, 400).split()
     drift = [(200 + step, " ".join(words[: 400 - 4 * step]).upper()) for step in range(40)]
