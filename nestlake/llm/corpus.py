@@ -3,17 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestlake.operators.partitioning import spread
-
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training texts: ``doc_id``, ``text`` and whatever else is known of them."""
-    return spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
+    return _on_all_cores(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
 
 
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw web pages: ``page_id``, ``url`` and ``html``."""
-    return spread(spark.read.parquet(f"{data_dir}/pages.parquet"), "page_id")
+    return _on_all_cores(spark.read.parquet(f"{data_dir}/pages.parquet"), "page_id")
 
 
 def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +27,14 @@ def row_identity() -> Column:
     """A key that tells documents apart even where ``doc_id`` is null or repeated; it sorts by id, nulls last."""
     doc_id = F.col("doc_id")
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64("text").alias("text_hash"))
+
+
+def _on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Deal out a table that would leave most cores idle; one with a file for each core is never shuffled.
+
+    A row group goes whole to one of its file's splits, so only the splits that get rows count. That reads no column.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if len(scan.inputFiles()) >= cores or 2 * scan.select(F.spark_partition_id()).distinct().count() >= cores:
+        return scan
+    return scan.repartition(cores, key)
