@@ -171,9 +171,10 @@ def _matched_words(
     around a frequent seed is matched to one of its places only.
     """
     text_seeds = _seeds(_stretches(docs.select("doc_id", _words().alias("words")), seeds), seeds)
-    # A block may be small enough to be read by one task, but its seeds and phrases are many.
-    item_stretches = _stretches(items, seeds).repartition(task_count(docs.sparkSession), "item", "base")
-    item_seeds = _whole_seeds(item_stretches, seeds)
+    item_stretches = _stretches(items, seeds)
+    # A block may be small enough to be read by one task, but its phrases, or its seeds if it is large, are many.
+    dealt = _whole_seeds(item_stretches.repartition(task_count(docs.sparkSession), "item", "base"), seeds)
+    item_seeds = _whole_seeds(item_stretches, seeds) if small else dealt
     if not small:
         text_seeds = stage(_cut_out(likely_among(text_seeds, "seed", item_seeds), seeds))
 
@@ -188,7 +189,7 @@ def _matched_words(
     if not any_frequent:
         return verified(item_seeds)
     rare = item_seeds.join(F.broadcast(frequent), "seed", "left_anti")
-    phrases = (_phrases(side.join(F.broadcast(frequent), "seed"), seeds) for side in (text_seeds, item_seeds))
+    phrases = (_phrases(side.join(F.broadcast(frequent), "seed"), seeds) for side in (text_seeds, dealt))
     return verified(rare).unionByName(_equal_phrases(*phrases, seeds, every_place))
 
 
