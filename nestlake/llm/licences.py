@@ -1,13 +1,13 @@
 """Recognising licences by the Dice coefficient of word bigrams, in built-in functions only."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestlake.functions.arrays import count_where
 from nestlake.llm.corpus import text_or_empty
-from nestlake.llm.expressions import accumulate, constant, constant_table, indexes, let, matches
+from nestlake.llm.expressions import accumulate, constant, constant_table, indexes, let, matches, record
 from nestlake.llm.licence_templates import Template, standard_templates
 from nestlake.workspace import stage_and_measure
 
@@ -19,7 +19,8 @@ _SENTENCE_END = r"\n|[.!?]\s"
 # A sentence reads like a licence if at least this share of its bigrams occurs in some template.
 _FAMILIAR_SHARE = 1 / 3
 
-# A template of at least this many words is also looked for wherever its first few stand.
+# A template of at least this many words, a notice, is also looked for wherever its first few stand.
+# A shorter one, a statement, is looked for wherever its first two do.
 _NOTICE_WORDS = 20
 _OPENING_WORDS = 8
 
@@ -38,6 +39,11 @@ def find_licences(docs: DataFrame, templates: Sequence[Template] | None = None,
     a and b bigrams cannot score above 2 min(a, b) / (a + b), so a passage meets only the templates of
     about its size. The corpus is not shuffled.
 
+    A short statement is also compared with a window of its own length wherever its first two words stand,
+    in a sentence of any length or across lines. The window must hold the statement's numbers, or it would
+    pass for another version of the licence. Each such place counts for its closest statement, ties going
+    to the longest.
+
     Null and empty texts have no licence, and long ones are read whole. Rows that share a ``doc_id``,
     null included, are reported together. Other columns are ignored, and an empty table gives no rows.
     """
@@ -51,20 +57,31 @@ def find_licences(docs: DataFrame, templates: Sequence[Template] | None = None,
     split = texts.withColumn("words", F.flatten(_sentences()))
     wording = F.array_distinct(_bigrams(F.col("words"))).alias("wording")
     vocabulary = F.array_distinct(F.flatten(F.collect_list("wording")))
-    known, familiar = stage_and_measure(split.select("licence", "number", wording), vocabulary)
+    known, familiar = stage_and_measure(split.select("licence", "number", "words", wording), vocabulary)
     notices = split.where(F.size("words") >= _NOTICE_WORDS).groupBy(_opening(F.col("words"), F.lit(0)))
     notice_lengths = dict(notices.agg(F.collect_set(F.size("words"))).collect())
+    statements = known.where(F.size("words").between(2, _NOTICE_WORDS - 1)).select(
+        "*",
+        _opening(F.col("words"), F.lit(0), 2).alias("key"),
+        (F.size("words") - 1).alias("width"),
+        F.filter("words", lambda word: word.rlike(r"\A\p{N}+\z")).alias("version"),
+    )
+    openings = [row.key for row in statements.select("key").distinct().collect()]
 
     least_ratio = min_dice / (2 - min_dice) - _ROUNDING
-    a, b = F.size("passage"), F.size("wording")
+    a, b = F.size("window"), F.size("wording")
     classes = F.explode(F.sequence(_size_class(b * least_ratio), _size_class(b / least_ratio)))
-    passages = docs.select("doc_id", F.explode(_passages(familiar, notice_lengths)).alias("passage"))
-    sized = passages.withColumn("size_class", _size_class(a))
-    met = sized.join(F.broadcast(known.withColumn("size_class", classes)), "size_class")
-    candidates = met.where(F.least(a, b) >= least_ratio * F.greatest(a, b))
-    scored = candidates.withColumn("dice", 2 * F.size(F.array_intersect("passage", "wording")) / (a + b))
-    close = scored.where(F.col("dice") >= min_dice).groupBy("doc_id", F.xxhash64("passage"))
-    closest = close.agg(F.max(F.struct("dice", -F.col("number"), "licence")).alias("best"))
+    sized = known.withColumn("key", classes).withColumn("key", F.col("key").cast("string"))
+    keyed = sized.unionByName(statements, allowMissingColumns=True).drop("words")
+    passages = docs.select("doc_id", F.inline(_passages(familiar, notice_lengths, openings)))
+    whole = F.col("width").isNull()
+    window = F.when(whole, F.col("passage")).otherwise(F.array_distinct(F.slice("passage", 1, F.col("width"))))
+    met = passages.join(F.broadcast(keyed), "key").withColumn("window", window)
+    same_version = F.size(F.array_except("version", F.split(F.array_join("window", " "), " "))) == 0
+    candidates = met.where((F.least(a, b) >= least_ratio * F.greatest(a, b)) & (whole | same_version))
+    scored = candidates.withColumn("dice", 2 * F.size(F.array_intersect("window", "wording")) / (a + b))
+    close = scored.where(F.col("dice") >= min_dice).groupBy("doc_id", F.xxhash64("key", "passage"))
+    closest = close.agg(F.max(F.struct("dice", "width", -F.col("number"), "licence")).alias("best"))
     return closest.groupBy("doc_id", "best.licence").agg(F.max("best.dice").alias("dice"))
 
 
@@ -82,8 +99,15 @@ def _bigrams(words: Column) -> Column:
     return let(words, pairs)
 
 
-def _passages(familiar: Sequence[str], notice_lengths: Mapping[str, Sequence[int]]) -> Column:
-    """The distinct bigrams of each passage of ``text``. Sentences of under two words neither begin nor end a run."""
+def _passages(familiar: Sequence[str], notice_lengths: Mapping[str, Sequence[int]], openings: Sequence[str]) -> Column:
+    """The bigrams of each ``passage`` of ``text``, and as its ``key`` its size class or the opening of a statement.
+
+    Sentences of under two words neither begin nor end a run.
+    """
+
+    def by_size(words: Column) -> Column:
+        distinct = F.array_distinct(_bigrams(words))
+        return let(distinct, lambda it: record(key=_size_class(F.size(it)).cast("string"), passage=it))
 
     def reads_like_a_licence(words: Column) -> Column:
         hits = count_where(_bigrams(words), lambda bigram: bigram.isin(familiar))
@@ -97,21 +121,42 @@ def _passages(familiar: Sequence[str], notice_lengths: Mapping[str, Sequence[int
             notices = let(F.flatten(sentences), lambda words: _notices(sentences, words, notice_lengths))
             return F.when(spans.isNotNull(), F.concat(F.transform(spans, words_of), notices))
 
-        return let(let(F.transform(sentences, reads_like_a_licence), _spans), with_notices)
+        legal = let(let(F.transform(sentences, reads_like_a_licence), _spans), with_notices)
+        stated = let(F.flatten(sentences), lambda words: _statements(words, openings))
+        return F.flatten(F.array_compact(F.array(F.transform(legal, by_size), stated)))
 
-    return F.transform(let(_sentences(), of_sentences), lambda words: F.array_distinct(_bigrams(words)))
+    return let(_sentences(), of_sentences)
 
 
-def _opening(words: Column, at: Column) -> Column:
-    return F.concat_ws(" ", *(F.get(words, at + offset) for offset in range(_OPENING_WORDS)))
+def _opening(words: Column, at: Column, length: int = _OPENING_WORDS) -> Column:
+    return F.concat_ws(" ", *(F.get(words, at + offset) for offset in range(length)))
 
 
-def _notices(sentences: Column, words: Column, notice_lengths: Mapping[str, Sequence[int]]) -> Column:
-    """The words from each opening through the sentence where its notice would end, or up to the next opening."""
-    first_words = sorted({opening.split()[0] for opening in notice_lengths})
+def _starts(words: Column, openings: Collection[str], length: int = _OPENING_WORDS) -> Column:
+    """Each index at which one of the ``openings``, of ``length`` words each, stands."""
+    first_words = sorted({opening.split()[0] for opening in openings})
 
     def opens(at: Column) -> Column:
-        return F.get(words, at).isin(first_words) & _opening(words, at).isin(list(notice_lengths))
+        return F.get(words, at).isin(first_words) & _opening(words, at, length).isin(list(openings))
+
+    return F.filter(indexes(F.size(words)), opens)
+
+
+def _statements(words: Column, openings: Sequence[str]) -> Column:
+    """The bigrams from each opening on, in order and enough for any statement; null if there is no opening."""
+
+    def cut_at(starts: Column) -> Column:
+        def cut(bigrams: Column, at: Column) -> Column:
+            return record(key=F.get(bigrams, at), passage=F.slice(bigrams, at + 1, _NOTICE_WORDS))
+
+        found = let(_bigrams(words), lambda bigrams: F.transform(starts, lambda at: cut(bigrams, at)))
+        return F.when(F.size(starts) > 0, found)
+
+    return let(_starts(words, openings, 2), cut_at)
+
+
+def _notices(sentences: Column, words: Column, notice_lengths: Mapping[str, Sequence[int]]) -> Column:
+    """The words from each opening through the sentence where its notice would end, or up to the next opening."""
 
     def cut_at(starts: Column, sentence_ends: Column) -> Column:
         def cut(start: Column, following: Column) -> Column:
@@ -125,7 +170,7 @@ def _notices(sentences: Column, words: Column, notice_lengths: Mapping[str, Sequ
 
     totals = accumulate(sentences, F.lit(0), lambda total, sentence: total + F.size(sentence))
     per_word = F.zip_with(sentences, F.slice(totals, 2, F.size(sentences)), lambda it, n: F.array_repeat(n, F.size(it)))
-    found = F.filter(indexes(F.size(words)), opens)
+    found = _starts(words, notice_lengths)
     return let(found, lambda starts: let(F.flatten(per_word), lambda sentence_ends: cut_at(starts, sentence_ends)))
 
 

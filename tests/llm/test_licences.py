@@ -28,20 +28,47 @@ def test_size_bounds_lose_no_match(spark, min_dice):
     def bigrams(words: list[str]) -> set:
         return set(zip(words, words[1:]))
 
+    def best_dice(text: list[str], words: list[str]) -> float:
+        windows = [text, text[: len(words)]] if len(words) < 20 else [text]
+        return max(2 * len(bigrams(it) & bigrams(words)) / (len(it) + len(words) - 2) for it in windows)
+
     chance = random.Random(11)
     wordings = [[f"w{size}x{n}" for n in range(size)] for size in (4, 7, 13, 31, 61, 200)]
     texts = [words[: chance.randint(2, len(words))] for words in wordings for _ in range(25)]
     texts += [words + [f"z{n}" for n in range(chance.randrange(len(words)))] for words in wordings for _ in range(25)]
-    scores = [
-        (doc_id, words[0], 2 * len(bigrams(text) & bigrams(words)) / (len(text) + len(words) - 2))
-        for doc_id, text in enumerate(texts)
-        for words in wordings
-    ]
+    scores = [(doc_id, words[0], best_dice(text, words)) for doc_id, text in enumerate(texts) for words in wordings]
     templates = [Template(words[0], " ".join(words)) for words in wordings]
     found = find_licences(table(spark, enumerate(map(" ".join, texts))), templates, min_dice)
     assert_rows(found, [score for score in scores if score[2] >= min_dice])
 
 
+def test_every_statement_is_found_inside_a_long_sentence(spark):
+    statements = [template for template in standard_templates() if "\n" not in template.text]
+    texts = [f"{prose(1, 28)} {statement.text.rstrip('.')} {prose(2, 28)}" for statement in statements]
+    expected = [(number, statement.licence, 1.0) for number, statement in enumerate(statements)]
+    assert_rows(find_licences(table(spark, enumerate(texts))), expected)
+
+
+def test_statements_in_sentences_may_be_wrapped_or_edited_but_keep_their_version(spark):
+    texts = [
+        "This project is licensed under the MIT License.",
+        "Copyright 2020 Nobody and friends, all rights reserved worldwide.",
+        "Our code is released under the\n# MIT License and our photos are licensed under CC BY-NC-SA 4.0 too.",
+        "Our maps are licensed under a Creative Commons Attribution 4.0 International Public License since May.",
+        "Our little parser was once licensed under the GNU Lesser General Public License, version 2.1, we hear.",
+        "Our little pub is licensed under the town's rules, and this work is hard.",
+    ]
+    expected = [(0, "MIT", 1.0), (1, "LicenseRef-All-Rights-Reserved", 1.0), (2, "MIT", 1.0)]
+    expected += [(2, "CC-BY-NC-SA-4.0", 1.0), (3, "CC-BY-4.0", 8 / 9)]
+    assert_rows(find_licences(table(spark, enumerate(texts))), expected)
+
+
+def test_the_longest_statement_at_one_place_wins(spark):
+    templates = [Template("short", "free for all"), Template("long", "free for all but traders")]
+    docs = table(spark, [(1, f"{prose(1, 28)} free for all but traders {prose(2, 28)}")])
+    assert_rows(find_licences(docs, templates), [(1, "long", 1.0)])
+
+
 def test_neighbouring_statements_and_an_edited_licence(spark):
     mit = max((template.text for template in standard_templates() if template.licence == "MIT"), key=len)
     texts = [
