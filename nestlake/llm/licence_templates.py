@@ -39,7 +39,10 @@ def templates_in(folder: str | Path) -> list[Template]:
 
 
 def standard_templates() -> list[Template]:
-    """Shorter licences in full, the standard notices of long ones, and statements of one sentence."""
+    """The terms of licences without their optional appendices, their standard notices, and one-sentence statements.
+
+    The terms of AGPL-3.0 are reconstructed from those of GPL-3.0. They serve for matching and are no verified copy.
+    """
     cited = ((licence, name) for licence, names in _NAMES.items() for name in names)
     return [
         *templates_in(Path(__file__).parent / "licence_texts"),

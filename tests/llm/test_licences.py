@@ -86,6 +86,16 @@ def test_licences_that_follow_one_another_are_each_found(spark):
     assert_rows(found, {(1, notice.licence, 1.0) for notice in notices})
 
 
+def test_long_licences_are_found_without_their_appendix(spark):
+    names = ["Apache-2.0", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "AGPL-3.0"]
+    names += ["MPL-1.1", "MPL-2.0", "GFDL-1.2", "GFDL-1.3"]
+    terms = [max((it.text for it in standard_templates() if it.licence == name), key=len) for name in names]
+    assert all(len(text.split()) > 1000 and "how to apply" not in text.lower() for text in terms)
+    untitled = [text.partition("\n\n")[2] for text in terms]
+    found = find_licences(table(spark, enumerate(terms + untitled)))
+    assert_rows(found.drop("dice"), enumerate(names * 2))
+
+
 def test_a_tie_goes_to_the_first_template(spark):
     templates = [Template("Z", "free for all"), Template("A", "Free, for ALL"), Template("empty", "")]
     assert_rows(find_licences(table(spark, [(1, "free for all")]), templates), [(1, "Z", 1.0)])
