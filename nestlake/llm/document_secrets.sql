@@ -20,7 +20,7 @@ WITH texts AS MATERIALIZED (
            regexp_extract_all(body, pattern) AS wholes, regexp_extract_all(body, pattern, part) AS runs
     FROM texts JOIN kinds ON regexp_matches(body, pattern)
 ), located AS MATERIALIZED (
-    SELECT row_no, precedence, kind, min_length, min_bits, unless, run,
+    SELECT row_no, precedence, kind, min_length, min_bits, unless, whole, run,
            sum(length(gap) + length(whole)) OVER (PARTITION BY row_no, precedence ORDER BY place) AS stop
     FROM (SELECT * EXCLUDE (gaps, wholes, runs), unnest(gaps) AS gap, unnest(wholes) AS whole, unnest(runs) AS run,
                  generate_subscripts(gaps, 1) AS place
@@ -37,7 +37,7 @@ WITH texts AS MATERIALIZED (
     FROM (SELECT run, min_length, unnest(range(1, length(run) - min_length + 2)) AS place FROM suspects)
     GROUP BY run, min_length
 ), found AS (
-    SELECT row_no, precedence, kind, min_bits, stop - length(run) AS start, concat_ws(':', kind, start, stop) AS span
+    SELECT row_no, precedence, kind, min_bits, stop - length(whole) AS start, concat_ws(':', kind, start, stop) AS span
     FROM located LEFT JOIN peaks USING (run, min_length)
     WHERE min_bits IS NULL OR round(bits, 9) >= min_bits
 )
