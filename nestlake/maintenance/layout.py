@@ -2,33 +2,47 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestlake.operators.columns import quoted
+from nestlake.operators.repeats import fold_rare_repeats
+from nestlake.session import session_settings
 from nestlake.sinks import catalog
 from nestlake.sinks.folders import read_folder
 from nestlake.sinks.lake import Lake
 from nestlake.sources import tables
+from nestlake.workspace import brief_workspace, scratch_folder
+
+# Up to this many files are each joined from stored pieces, at the cost of one scan in the plan per file.
+_FEW_FILES = 64
 
 
 def rewrite_as_files(rows: DataFrame, path: str, files: int, even: bool = True) -> DataFrame:
     """Replace ``path`` by ``rows`` in a given number of files, and return them as read back.
 
-    For ``even`` files the rows are dealt out in turn, whatever their keys. Otherwise the input's
-    partitions are only joined, which saves the shuffle but cannot give more files than there are
-    partitions and leaves the whole read to that many tasks.
+    ``even`` files get equal shares of the rows, whatever their keys. One task writes each file, so the
+    large shares of a few files reach it as Parquet, which is many times smaller than shuffled rows.
+    Otherwise the input's partitions are only joined, which saves a pass but cannot give more files
+    than there are partitions and leaves the whole read to that many tasks.
     """
-    laid_out = rows.repartition(files) if even else rows.coalesce(files)
-    laid_out.write.option("maxRecordsPerFile", 0).parquet(path, mode="overwrite")
-    return read_folder(rows.sparkSession, path, rows.schema)
+    spark = rows.sparkSession
+    # By default Spark would merge a union of single partitions into one.
+    with brief_workspace(spark), session_settings(spark, {"spark.sql.unionOutputPartitioning": "false"}):
+        if even:
+            laid_out = _in_equal_shares(rows, files) if files <= _FEW_FILES else rows.repartition(files)
+        else:
+            laid_out = rows.coalesce(files)
+        laid_out.write.option("maxRecordsPerFile", 0).parquet(path, mode="overwrite")
+    return read_folder(spark, path, rows.schema)
 
 
 def measure_files(stored: DataFrame) -> DataFrame:
     """One row on a scan: its rows, distinct rows and files, and the rows of its least and largest file."""
     per_file = stored.groupBy("_metadata.file_path").agg(F.count("*").alias("rows")).select("rows")
-    distinct = stored.distinct().agg(F.count("*").alias("distinct_rows"))
+    distinct = fold_rare_repeats(stored).agg(F.count("*").alias("distinct_rows"))
     return per_file.unionByName(distinct, allowMissingColumns=True).agg(
         F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
         F.sum("distinct_rows").alias("distinct_rows"),
@@ -74,3 +88,20 @@ def table_detail(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     table = Lake(spark, out_dir).table("bronze", "ball_rows")
     catalog.overwrite_table(tables.ball_rows(spark, data_dir), table, ["season"])
     return describe_partitions(spark, table)
+
+
+def _in_equal_shares(rows: DataFrame, shares: int) -> DataFrame:
+    """``rows`` as one partition per share. All tasks cut and store the pieces; neighbouring rows stay together."""
+    spark = rows.sparkSession
+    counted = dict(rows.groupBy(F.spark_partition_id()).count().collect())
+    *starts, total = accumulate((counted.get(task, 0) for task in range(max(counted, default=0) + 1)), initial=0)
+    start = F.get(F.from_json(F.lit(str(starts)), "array<bigint>"), F.spark_partition_id())
+    position = F.coalesce(start, F.lit(0)) + F.monotonically_increasing_id() % (1 << 33)
+    # The remainder gives every row a share even if the input is not split as it was for the count.
+    share = (F.floor(position * shares / max(total, 1)) % shares).cast("int")
+    cut, folder = rows.withColumn("_share", share), str(scratch_folder(spark, "shares"))
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(shares + 1)}):
+        cut.write.parquet(folder, partitionBy="_share", compression="zstd")
+    pieces = read_folder(spark, folder, cut.schema)
+    joined = (pieces.where(F.col("_share") == number).drop("_share").coalesce(1) for number in range(shares))
+    return reduce(DataFrame.union, joined)

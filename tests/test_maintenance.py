@@ -4,13 +4,16 @@ from collections import Counter
 from urllib.parse import unquote
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from nestlake.maintenance import ball_csv_repartition, catalog_lifecycle, table_detail
-from nestlake.maintenance.layout import rewrite_as_files
+from nestlake.maintenance.layout import measure_files, rewrite_as_files
 from nestlake.sinks import catalog
 from nestlake.sinks.snapshots import NULL_PARTITION
 from tests.support.builders import ball_row, read_table, write_tables
 from tests.support.compare import assert_rows
+from tests.support.traffic import traffic_of
 
 
 def test_layouts_keep_every_row_and_are_even_although_half_the_rows_are_equal(spark, tmp_path):
@@ -28,6 +31,25 @@ def test_layouts_keep_every_row_and_are_even_although_half_the_rows_are_equal(sp
     assert_rows(report, expected)
 
 
+def test_the_task_of_a_large_file_reads_no_more_than_that_file_holds(spark, tmp_path):
+    rows = spark.range(400_000, numPartitions=3).selectExpr("string(id DIV 300) AS match", "hash(id) % 50 AS runs")
+    with traffic_of(spark) as traffic:
+        stored = rewrite_as_files(rows, str(tmp_path), 2)
+    assert traffic["most_read"] < 1.5 * max(file.stat().st_size for file in tmp_path.glob("part-*"))
+    assert_rows(measure_files(stored), [(400_000, rows.distinct().count(), 2, 200_000, 200_000)])
+
+
+@pytest.mark.parametrize(("rows", "expected"), [(0, (0, 0, 0, None, None)), (3, (3, 3, 3, 1, 1))])
+def test_fewer_rows_than_files(spark, tmp_path, rows, expected):
+    assert_rows(measure_files(rewrite_as_files(spark.range(rows), str(tmp_path), 5)), [expected])
+
+
+def test_rows_that_share_a_hash_still_count_as_distinct(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("nestlake.operators.repeats.row_hash", lambda _: F.least("value", F.lit(5)))
+    stored = rewrite_as_files(spark.range(12).selectExpr("id % 10 AS value"), str(tmp_path), 2)
+    assert_rows(measure_files(stored), [(12, 10, 2, 6, 6)])
+
+
 def test_joining_partitions_cannot_add_files(spark, tmp_path):
     rows = spark.range(100, numPartitions=4)
     written = [len(rewrite_as_files(rows, str(tmp_path), files, even=False).inputFiles()) for files in (2, 9)]
