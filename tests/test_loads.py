@@ -47,6 +47,12 @@ def assert_files_in_order(folder: str) -> None:
         assert keys == sorted(keys)
 
 
+def column_chunks(folder: str) -> list[pq.ColumnChunkMetaData]:
+    footers = map(pq.read_metadata, Path(folder.removeprefix("file:")).rglob("part-*.parquet"))
+    groups = (footer.row_group(number) for footer in footers for number in range(footer.num_row_groups))
+    return [group.column(number) for group in groups for number in range(group.num_columns)]
+
+
 def test_bronze_takes_a_folder_or_one_file_and_replaces_what_was_there(spark, source, settings):
     catalog.overwrite_table(spark.range(3), settings.bronze)
     season = load_bronze(spark, f"{source}/2014", settings.bronze, settings.quarantine)
@@ -127,6 +133,13 @@ def test_silver_is_partitioned_by_season_and_ordered_within_files(spark, setting
     assert_files_in_order(settings.silver.folder)
 
 
+def test_the_layers_keep_statistics_only_for_the_match_key(spark, settings):
+    layers.load_layers(spark, settings)
+    for table in (settings.bronze, settings.silver):
+        chunks = column_chunks(table.folder)
+        assert {it.path_in_schema for it in chunks if it.is_stats_set and it.statistics.has_min_max} == {"Match_id"}
+
+
 def test_the_direct_load_is_ordered_and_never_overwrites(spark, source, tmp_path):
     target, quarantine = str(tmp_path / "balls"), str(tmp_path / "quarantine")
     assert load_sections(spark, source, target, quarantine).count() == 20 * 6 + 12
