@@ -197,6 +197,15 @@ def test_converted_layers_stay_in_order_and_count_as_loaded(spark, source):
     assert layers.load_layers(spark, replace(settings, bronze=bronze, silver=silver)) == []
 
 
+def test_a_conversion_keeps_each_file_and_its_order_without_sorting(spark):
+    table = Lake(spark, file_format="orc").table("scores", "rows")
+    rows = spark.range(400, numPartitions=40).selectExpr("-id AS value", "2015 AS season")
+    catalog.overwrite_table(rows, table, ["season"])
+    folder = Path(catalog.convert_table(spark, table, "parquet").folder.removeprefix("file:"))
+    found = [pq.ParquetFile(file).read()["value"].to_pylist() for file in folder.rglob("part-*.parquet")]
+    assert sorted(found, reverse=True) == [list(range(start, start - 10, -1)) for start in range(0, -400, -10)]
+
+
 def test_new_files_and_lost_files_lead_to_a_new_load(spark, settings):
     assert layers.load_layers(spark, settings, stop_after="bronze") == ["bronze"]
     write_files(Path(settings.source), {"late/99.json": document(innings([delivery()]))})
