@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from nestlake.functions.dates import iso_date
 from nestlake.functions.text import small_number, trimmed_or_null
 from nestlake.operators.partitioning import with_column_once
+from nestlake.operators.repeats import REPEATS, fold_rare_repeats
 from nestlake.sinks.folders import overwrite_folder
 from nestlake.sinks.lake import Lake
 from nestlake.sources import ball_csv, schemas
+from nestlake.workspace import stage
 
 _REQUIRED_TEXT = ("match_id", "batting_team", "striker", "bowler")
 _REQUIRED_NUMBERS = ("innings", "runs_off_bat", "extras")
@@ -47,9 +49,9 @@ def load_typed_balls(rows: DataFrame, target: str, quarantine: str) -> TypedLoad
     judged = _judge(rows.observe(read, F.count("*").alias("rows")))
     rejected = overwrite_folder(judged.where(F.col("reason").isNotNull()).drop("typed"), quarantine)
 
-    accepted = valid_balls(rows)
-    distinct = accepted.groupBy(accepted.columns).count().repartitionByRange(*_STORED_ORDER)
-    counted = distinct.observe(merged, F.sum(F.col("count") - 1).alias("repeats")).drop("count")
+    accepted = stage(valid_balls(rows))
+    distinct = fold_rare_repeats(accepted).repartitionByRange(*_STORED_ORDER)
+    counted = distinct.observe(merged, F.sum(F.col(REPEATS) - 1).alias("repeats")).drop(REPEATS)
     table = overwrite_folder(counted.sortWithinPartitions(*_STORED_ORDER), target, ["season"]).select(accepted.columns)
 
     load = TypedLoad(table, read.get["rows"], table.count(), merged.get["repeats"] or 0, rejected.count())

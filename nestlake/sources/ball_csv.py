@@ -25,9 +25,12 @@ def read_ball_csv(spark: SparkSession, source: str, quoted_line_breaks: bool = F
 
 
 def exported_ball_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore a data folder's ball rows as CSV files in the workspace, and read those."""
+    """Restore a data folder's ball rows as CSV files in the workspace, and read those.
+
+    Each file is read by one task in any case, so compressing it costs no parallelism.
+    """
     folder = str(scratch_folder(spark, "ball-csv"))
-    append_csv(tables.ball_rows(spark, data_dir), folder)
+    append_csv(tables.ball_rows(spark, data_dir), folder, compression="snappy")
     return read_ball_csv(spark, folder, quoted_line_breaks=True)
 
 
