@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from nestlake.functions import arrays
 from nestlake.operators.flatten import explode_numbered
-from nestlake.operators.joins import salted_join
+from nestlake.operators.joins import likely_among, salted_join, surely_not_among
 from nestlake.plans.typed_balls import valid_balls
 from nestlake.sinks.folders import overwrite_folder
 from nestlake.sinks.lake import Lake
@@ -30,7 +30,8 @@ _BALL_COLUMNS = (
 def consolidate(docs: DataFrame, rows: DataFrame, feed: DataFrame) -> DataFrame:
     """Each ball once. An over comes whole from the most trusted ``source`` that has any ball of it.
 
-    Of a source's rivals for one ball, that with the smallest values wins, nulls last.
+    Of a source's rivals for one ball, that with the smallest values wins, nulls last. The balls of a match
+    that is archived once have no rivals and always count, so they are not shuffled.
     """
     exported = valid_balls(rows).select(
         *("match_id", "innings", "over_no", "ball_no"),
@@ -42,12 +43,18 @@ def consolidate(docs: DataFrame, rows: DataFrame, feed: DataFrame) -> DataFrame:
         balls.toDF(*schema.names).to(schema).withColumn("rank", F.lit(rank))
         for rank, balls in enumerate([_archived_balls(docs), exported, reported])
     )
-    nulls_last = (part for name in _VALUES for part in (F.col(name).isNull(), name))
-    rivals = reduce(DataFrame.union, ranked).groupBy(*_OVER, "ball_no")
-    winners = rivals.agg(F.min(F.struct("rank", *nulls_last)).alias("best"))
-    best = stage(winners.select(*_OVER, "ball_no", *(f"best.{name}" for name in ("rank", *_VALUES))))
-    overs = stage(best.groupBy(*_OVER).agg(F.min("rank").alias("rank"), F.count("*").alias("balls")))
-    trusted = salted_join(best, overs, [*_OVER, "rank"], spread_by=["ball_no"], counted_in="balls")
+    # The rivals for one ball, however many, are dealt out by the task that read them.
+    named = reduce(DataFrame.union, ranked).withColumn("task", F.spark_partition_id())
+    balls = stage(named).dropna(subset=_OVER)
+    is_archived = F.col("rank") == 0
+    counted = balls.groupBy(*_OVER).agg(F.min("rank").alias("trusted"), F.count_if(~is_archived).alias("balls"))
+    overs = stage(counted.where(F.col("balls") > 0))
+    offered = salted_join(balls.where(~is_archived), overs, _OVER, spread_by=["ball_no", "task"], counted_in="balls")
+    fills = _winners(offered.where(F.col("rank") == F.col("trusted")))
+
+    archived, repeated = balls.where(is_archived), stage(docs.groupBy("match_id").count().where(F.col("count") > 1))
+    unrivalled = surely_not_among(archived, "match_id", repeated).select(fills.columns)
+    trusted = unrivalled.union(_winners(likely_among(archived, "match_id", repeated))).union(fills)
     return trusted.select(*_OVER, "ball_no", F.get(F.lit(list(SOURCES)), F.col("rank")).alias("source"), *_VALUES)
 
 
@@ -58,6 +65,12 @@ def delivery_consolidation(spark: SparkSession, data_dir: str, out_dir: str | No
     return overwrite_folder(balls, Lake(spark, out_dir).folder("all_balls"))
 
 
+def _winners(balls: DataFrame) -> DataFrame:
+    nulls_last = (part for name in _VALUES for part in (F.col(name).isNull(), name))
+    best = balls.groupBy(*_OVER, "rank", "ball_no").agg(F.min(F.struct(*nulls_last)).alias("best"))
+    return best.select(*_OVER, "rank", "ball_no", *(f"best.{name}" for name in _VALUES))
+
+
 def _archived_balls(docs: DataFrame) -> DataFrame:
     """The balls of the numbered overs; of an over that was entered twice, the first entry with any counts."""
 
