@@ -10,7 +10,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def traffic_of(spark: SparkSession) -> Iterator[Counter]:
-    """After the block: the bytes ``shuffled``, the ``shuffled_rows``, and the ``most_read`` bytes of any task."""
+    """After the block: the bytes ``shuffled``, the ``shuffled_rows``, and the ``most_read`` bytes of any task.
+
+    The ``written_rows`` are those that Spark's own writers stored one by one.
+    """
     context, tag, traffic = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -25,5 +28,6 @@ def traffic_of(spark: SparkSession) -> Iterator[Counter]:
         for metrics in (tasks.apply(number).taskMetrics().get() for number in range(tasks.size())):
             traffic["shuffled"] += metrics.shuffleWriteMetrics().bytesWritten()
             traffic["shuffled_rows"] += metrics.shuffleWriteMetrics().recordsWritten()
+            traffic["written_rows"] += metrics.outputMetrics().recordsWritten()
             read = metrics.inputMetrics().bytesRead() + metrics.shuffleReadMetrics().localBytesRead()
             traffic["most_read"] = max(traffic["most_read"], read)
