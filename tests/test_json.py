@@ -52,6 +52,18 @@ def test_a_file_is_ok_only_if_it_is_one_object_of_the_declared_types(spark):
     assert {json.loads(path): status for path, status in found} == expected
 
 
+def test_numbers_stay_as_written_after_any_layout_and_any_escapes(spark):
+    texts = ["", "1.50, ", 'a "2.50", b', "\\", '\\", 3.0]', "é😀 {[:,]}", "x" * 100_000 + '"', '"' * 100_000]
+    layouts = ["", " \t\r\n", " " * 100_000]
+    contents = {
+        f"{number} {len(gap)}": gap.join(["{", '"on":[true,null,-7],', '"t":', json.dumps(text), ',"n":', "-1.50", "}"])
+        for number, text in enumerate(texts)
+        for gap in layouts
+    }
+    parsed = parse_files(files_frame(spark, contents), StructType.fromDDL("t string, n string"), any_as_text=True)
+    assert_rows(parsed.select("document.*"), [(text, "-1.50") for text in texts] * len(layouts))
+
+
 def test_leaves_are_named_by_their_keys_and_placed_by_their_indexes(spark):
     text = '{"a\\u00a0b": [[1, null], [], ["\\u00e9"]], "o": {"": true, "none": {}}, "x": 2.5}'
     leaves = leaf_values(files_frame(spark, {"f": text, "list": "[1]", "blank": None}), "content", ["file_path"])
