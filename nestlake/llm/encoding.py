@@ -19,6 +19,11 @@ _BYTES_PER_STEP = 4 << 20
 _CACHE_BYTES = 32 << 20
 _ID_LISTS = pa.list_(pa.uint32())
 
+# The library is fastest per word on texts of about this length.
+_JOINED_BYTES = 1 << 10
+# Characters that seldom stand alone in a text.
+_DIVIDERS = "\x01^~|"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -34,7 +39,8 @@ class Encoder:
     """Gives the library's ids, without added special tokens, truncation or padding.
 
     If the vocabulary drops white space, a text's ids are those of its words in turn. Each distinct
-    word is then encoded once and kept in a cache of bounded size, which is several times faster.
+    word is then encoded once and kept in a cache of bounded size, which is several times faster. New
+    words reach the library joined into texts, since setting up a text costs about as much as a word.
     """
 
     def __init__(self, definition: str):
@@ -45,6 +51,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self.largest_id = max(self._tokenizer.get_vocab().values())
         self._by_word = self._drops_white_space()
+        self._divider = self._find_divider() if self._by_word else None
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], _ID_LISTS)
 
@@ -84,10 +91,38 @@ class Encoder:
         places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
-        self._words = pa.concat_arrays([self._words, distinct.take(unknown)])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._whole(distinct.take(unknown))])
+        new = distinct.take(unknown)
+        self._words = pa.concat_arrays([self._words, new])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._joined(new) if self._divider else self._whole(new)])
         return places
 
+    def _joined(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word, cut out of those of texts in which the divider follows every word."""
+        divider, divider_id = self._divider
+        marked = pc.binary_join_element_wise(words, divider, " ")
+        groups = bounded_slices(pc.binary_length(marked).to_numpy(), _JOINED_BYTES)
+        edges = np.array([0, *(rows.stop for rows in groups)])
+        encoded = self._whole(pc.binary_join(pa.ListArray.from_arrays(edges, marked), " "))
+        ids = encoded.values.to_numpy()
+        cuts = np.flatnonzero(ids == divider_id)
+        parts = pa.ListArray.from_arrays(np.append(0, cuts - np.arange(len(cuts))), np.delete(ids, cuts))
+        # A word may give the divider's id itself. Its text then has spare cuts, and is encoded again word by word.
+        spare = np.searchsorted(cuts, encoded.offsets.to_numpy()) - edges
+        places = np.arange(len(words)) + np.repeat(spare[:-1], np.diff(edges))
+        unclear = np.flatnonzero(np.repeat(np.diff(spare), np.diff(edges)))
+        places[unclear] = len(parts) + np.arange(len(unclear))
+        return pa.concat_arrays([parts, self._whole(words.take(unclear))]).take(places)
+
+    def _find_divider(self) -> tuple[str, int] | None:
+        """A rare word that the vocabulary knows and gives exactly one id, and that id."""
+        for word in _DIVIDERS:
+            pieces = self._tokenizer.pre_tokenizer.pre_tokenize_str(word)
+            if all(self._tokenizer.token_to_id(piece) is not None for piece, _ in pieces):
+                ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+                if len(ids) == 1:
+                    return word, ids[0]
+        return None
+
     def _drops_white_space(self) -> bool:
         """Whether the pre-tokenizer cuts at all ASCII white space and keeps none, and no added token spans any."""
         splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
